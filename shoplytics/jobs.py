@@ -11,9 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import marts
-from shoplytics.schemas import ORDER_DATA, PRODUCT_CATEGORY, VIEW_DATA
-from shoplytics.sources.tables import TableFolder
+from shoplytics.plans import loads, marts
+from shoplytics.schemas import (
+    LOAD_CURSORS,
+    ORDER_DATA,
+    ORDER_ENVELOPE,
+    PRODUCT_CATEGORY,
+    VIEW_DATA,
+    VIEW_ENVELOPE,
+)
+from shoplytics.session import new_run_dir
+from shoplytics.sources.tables import TableFolder, Warehouse
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableFolder:
@@ -81,3 +89,99 @@ def category_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multi_category_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.multi_category_products(_tables(spark, tables_dir).read("product_category", PRODUCT_CATEGORY))
+
+
+# -- landing and loads -------------------------------------------------------
+def _warehouse(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, job), seed=_tables(spark, tables_dir))
+
+
+def _landing(spark, tables_dir, feed: loads.Feed) -> DataFrame:
+    schema = ORDER_ENVELOPE if feed is loads.ORDERS else VIEW_ENVELOPE
+    return _tables(spark, tables_dir).read(feed.landing, schema)
+
+
+def latest_order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.latest_landing(_landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
+
+
+def latest_view_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.latest_landing(_landing(spark, tables_dir, loads.VIEWS), loads.VIEWS)
+
+
+def _rebuild(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, job)
+    wh.replace(feed.facts, loads.flatten_all(_landing(spark, tables_dir, feed), feed))
+    return wh.read(feed.facts, feed.fact_schema)
+
+
+def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rebuild(spark, tables_dir, loads.ORDERS, "flatten_orders")
+
+
+def flatten_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rebuild(spark, tables_dir, loads.VIEWS, "flatten_views")
+
+
+def _rejects(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, job)
+    rejects = loads.load_rejects(_landing(spark, tables_dir, feed), feed)
+    wh.replace(feed.rejects, rejects)
+    return spark.read.schema(rejects.schema).parquet(wh.snapshot_path(feed.rejects))
+
+
+def order_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rejects(spark, tables_dir, loads.ORDERS, "order_load_rejects")
+
+
+def view_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rejects(spark, tables_dir, loads.VIEWS, "view_load_rejects")
+
+
+def next_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cursors = _tables(spark, tables_dir).read("load_cursors", LOAD_CURSORS)
+    per_feed = [loads.next_cursor(spark, _landing(spark, tables_dir, f), cursors, f) for f in (loads.ORDERS, loads.VIEWS)]
+    return per_feed[0].unionByName(per_feed[1])
+
+
+def _load(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, job)
+    result = loads.incremental_load(wh, _landing(spark, tables_dir, feed), feed)
+    appended = wh.read_batches(feed.facts, feed.fact_schema, result.batch)
+    return appended if appended is not None else spark.createDataFrame([], feed.fact_schema)
+
+
+def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, loads.ORDERS, "load_orders")
+
+
+def load_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load(spark, tables_dir, loads.VIEWS, "load_views")
+
+
+def replay_loads_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "replay_loads_orders")
+    runs = loads.replay_load(wh, _landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
+    return runs.withColumnRenamed("rows", "lines")
+
+
+def replay_loads_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "replay_loads_views")
+    return loads.replay_load(wh, _landing(spark, tables_dir, loads.VIEWS), loads.VIEWS)
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "refresh_marts")
+    t = _tables(spark, tables_dir)
+    return loads.refresh_marts(
+        wh, _landing(spark, tables_dir, loads.ORDERS), _landing(spark, tables_dir, loads.VIEWS),
+        t.read("product_category", PRODUCT_CATEGORY),
+    )
+
+
+def dedupe_order_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_order_data"), loads.ORDERS)
+
+
+def dedupe_view_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_view_data"), loads.VIEWS)

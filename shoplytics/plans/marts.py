@@ -26,9 +26,18 @@ from shoplytics.schemas import ORDER_DATA_COLUMNS, VIEW_DATA_COLUMNS
 ENRICHED_VIEW_COLUMNS = ["event", "messageid", "userid", "productid", "source", "categoryid", "timestamp"]
 ENRICHED_ORDER_COLUMNS = ["event", "messageid", "userid", "orderid", "productid", "quantity", "categoryid", "timestamp"]
 
-_BY_VIEWS = [F.col("view_count").desc(), F.col("productid").asc_nulls_last()]
-_BY_LINES = [F.col("_lines").desc(), F.col("productid").asc_nulls_last()]
-_BY_UNITS = [F.col("total_bought").desc_nulls_last(), F.col("productid").asc_nulls_last()]
+
+
+def _by_views():
+    return [F.col("view_count").desc(), F.col("productid").asc_nulls_last()]
+
+
+def _by_lines():
+    return [F.col("_lines").desc(), F.col("productid").asc_nulls_last()]
+
+
+def _by_units():
+    return [F.col("total_bought").desc_nulls_last(), F.col("productid").asc_nulls_last()]
 
 
 # -- source relations -------------------------------------------------------
@@ -61,12 +70,12 @@ def view_counts(view_data: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def ranked_views(view_data: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every product of every category with its view count and rank, uncut."""
-    return number_within(view_counts(view_data, catalogue), ["category"], _BY_VIEWS)
+    return number_within(view_counts(view_data, catalogue), ["category"], _by_views())
 
 
 def most_viewed_products(view_data: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most viewed products of each category, sorted by category number."""
-    top = top_within(view_counts(view_data, catalogue), ["category"], _BY_VIEWS, n)
+    top = top_within(view_counts(view_data, catalogue), ["category"], _by_views(), n)
     return sort_by_category_number(top).select("view_count", "productid", "category")
 
 
@@ -78,7 +87,7 @@ def most_viewed_products_by_source(view_data: DataFrame, catalogue: DataFrame, n
         .agg(F.count("productid").alias("view_count"))
         .withColumnRenamed("categoryid", "category")
     )
-    top = top_within(counts, ["source", "category"], _BY_VIEWS, n)
+    top = top_within(counts, ["source", "category"], _by_views(), n)
     return top.select("source", "view_count", "productid", "category")
 
 
@@ -93,9 +102,9 @@ def _purchase_totals(enriched: DataFrame) -> DataFrame:
 
 def _ranking(by: str):
     if by == "lines":
-        return _BY_LINES
+        return _by_lines()
     if by == "units":
-        return _BY_UNITS
+        return _by_units()
     raise ValueError(f"rank purchases by 'lines' or 'units', not {by!r}")
 
 
@@ -128,7 +137,7 @@ def _spread_over_categories(products: DataFrame, catalogue: DataFrame) -> DataFr
 def ranked_purchases_as_written(order_data: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The ranked purchases view when every order line meets every category."""
     spread = _spread_over_categories(_product_totals(order_data), catalogue)
-    return number_within(spread, ["category"], _BY_LINES).select("total_bought", "productid", "category", "rn")
+    return number_within(spread, ["category"], _by_lines()).select("total_bought", "productid", "category", "rn")
 
 
 def most_bought_products_as_written(order_data: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:
@@ -140,10 +149,10 @@ def most_bought_products_as_written(order_data: DataFrame, catalogue: DataFrame,
     Those few rows are then spread over the categories and ranked there.
     """
     totals = _product_totals(order_data)
-    best = totals.where(F.col("productid").isNotNull()).orderBy(*_BY_LINES).limit(n)
+    best = totals.where(F.col("productid").isNotNull()).orderBy(*_by_lines()).limit(n)
     candidates = best.unionByName(totals.where(F.col("productid").isNull()))
     spread = _spread_over_categories(candidates, catalogue)
-    top = top_within(spread, ["category"], _BY_LINES, n)
+    top = top_within(spread, ["category"], _by_lines(), n)
     return sort_by_category_number(top).select("total_bought", "productid", "category")
 
 

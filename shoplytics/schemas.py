@@ -59,6 +59,10 @@ VIEW_DATA = _struct(
     ("timestamp", S), ("event", S), ("messageid", S), ("userid", S), ("productid", S), ("source", S),
 )
 
+# Published marts.
+MOST_VIEWED = _struct(("view_count", L), ("productid", S), ("category", S))
+MOST_BOUGHT = _struct(("total_bought", L), ("productid", S), ("category", S))
+
 PRODUCT_CATEGORY = _struct(("productid", S), ("categoryid", S))
 LOAD_CURSORS = _struct(("feed", S), ("high_water", L), ("written_at", TimestampType()))
 

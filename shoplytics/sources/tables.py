@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,6 @@ class _Files:
     """Metadata calls on the cluster file system, made from the driver."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -96,14 +95,20 @@ class Warehouse:
                     committed.append(v)
         return max(committed)
 
+    def snapshot_path(self, name: str) -> str | None:
+        """Folder of the current committed snapshot, None while the seed is current."""
+        v = self.version(name)
+        return f"{self._table(name)}/v={v}/data" if v else None
+
     def _batches_dir(self, name: str, version: int) -> str:
         return f"{self._table(name)}/v={version}/batches"
 
     # -- reads ------------------------------------------------------------
     def read_base(self, name: str, schema: StructType) -> DataFrame | None:
-        v = self.version(name)
-        if v:
-            return self.spark.read.schema(schema).parquet(f"{self._table(name)}/v={v}/data")
+        """The current snapshot, or the seed table; None when there is neither."""
+        path = self.snapshot_path(name)
+        if path:
+            return self.spark.read.schema(schema).parquet(path)
         if self.seed is not None and self.seed.has(name):
             return self.seed.read(name, schema)
         return None
@@ -117,60 +122,6 @@ class Warehouse:
         df = self.spark.read.schema(schema).option("basePath", folder).parquet(path)
         return df.select(*schema.fieldNames())
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
-
-
-class Warehouse:
-    """Writable Parquet tables with appended batches and committed snapshots."""
-
-    def __init__(self, spark: SparkSession, root: str, seed: TableFolder | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.seed = seed
-        self._files = _Files(spark)
-
-    # -- layout -----------------------------------------------------------
-    def _table(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def version(self, name: str) -> int:
-        """The latest committed snapshot of ``name``; 0 means the seed."""
-        committed = [0]
-        for child in self._files.children(self._table(name)):
-            if child.startswith("v=") and child[2:].isdigit():
-                v = int(child[2:])
-                if v and self._files.exists(f"{self._table(name)}/{child}/data/_SUCCESS"):
-                    committed.append(v)
-        return max(committed)
-
-    def _batches_dir(self, name: str, version: int) -> str:
-        return f"{self._table(name)}/v={version}/batches"
-
-    # -- reads ------------------------------------------------------------
-    def read_base(self, name: str, schema: StructType) -> DataFrame | None:
-        v = self.version(name)
-        if v:
-            return self.spark.read.schema(schema).parquet(f"{self._table(name)}/v={v}/data")
-        if self.seed is not None and self.seed.has(name):
-            return self.seed.read(name, schema)
-        return None
-
-    def read_batches(self, name: str, schema: StructType, batch: str | None = None) -> DataFrame | None:
-        folder = self._batches_dir(name, self.version(name))
-        if not self._files.exists(folder):
-            return None
-        with_key = StructType(schema.fields + [F.lit("").cast("string").alias(BATCH_COLUMN)._jc and None] if False else schema.fields)
-        df = (
-            self.spark.read.schema(StructType(with_key.fields))
-            .option("basePath", folder)
-            .parquet(folder if batch is None else f"{folder}/{BATCH_COLUMN}={batch}")
-        ) if batch is None or self._files.exists(f"{folder}/{BATCH_COLUMN}={batch}") else None
-        return df
-
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The current table: its base (snapshot or seed) and every batch appended since."""
         parts = [p for p in (self.read_base(name, schema), self.read_batches(name, schema)) if p is not None]
@@ -182,12 +133,20 @@ class Warehouse:
         return out
 
     # -- writes -----------------------------------------------------------
-    def append(self, name: str, df: DataFrame, batch: str) -> None:
-        """Append ``df`` as batch ``batch``; writing the same batch again replaces it."""
+    def append(self, name: str, df: DataFrame, batch, columns: list[str] | None = None) -> None:
+        """Append ``df`` as batch ``batch``; writing the same batch again replaces it.
+
+        ``batch`` is a key, or a string Column over ``df`` giving each row's
+        batch, which writes several batches in one job. ``columns`` limits what
+        is stored.
+        """
         folder = self._batches_dir(name, self.version(name))
+        key = batch if isinstance(batch, Column) else F.lit(str(batch))
+        out = df.withColumn(BATCH_COLUMN, key)
+        if columns is not None:
+            out = out.select(*columns, BATCH_COLUMN)
         (
-            df.withColumn(BATCH_COLUMN, F.lit(str(batch)))
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
             .parquet(folder)
