@@ -11,17 +11,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.plans import loads, marts
+from shoplytics.plans import audits, estimates, loads, marts, reports
+from shoplytics.plans import messages as message_plans
+from shoplytics.operators.cursors import read_cursor
 from shoplytics.schemas import (
     LOAD_CURSORS,
+    MESSAGE,
+    MOST_VIEWED,
+    ORDER_EVENT,
     ORDER_DATA,
     ORDER_ENVELOPE,
     PRODUCT_CATEGORY,
     VIEW_DATA,
     VIEW_ENVELOPE,
+    VIEW_EVENT,
 )
+from shoplytics.streaming import aggregates as stream_aggregates
+from shoplytics.streaming import ingest as stream_ingest
+from shoplytics.streaming import loads as stream_loads
 from shoplytics.session import new_run_dir
 from shoplytics.sources.tables import TableFolder, Warehouse
+from shoplytics.sources.topics import write_messages
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> TableFolder:
@@ -185,3 +195,217 @@ def dedupe_order_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_view_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_view_data"), loads.VIEWS)
+
+
+# -- reports ---------------------------------------------------------------
+def _facts(spark, tables_dir):
+    t = _tables(spark, tables_dir)
+    return t.read("view_data", VIEW_DATA), t.read("order_data", ORDER_DATA), t.read("product_category", PRODUCT_CATEGORY)
+
+
+def view_to_purchase_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, orders, _ = _facts(spark, tables_dir)
+    return reports.view_to_purchase_conversion(views, orders)
+
+
+def category_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_views_daily(*_views_and_catalogue(spark, tables_dir))
+
+
+def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_sales_daily(*_orders_and_catalogue(spark, tables_dir))
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, orders, _ = _facts(spark, tables_dir)
+    return reports.user_activity(views, orders)
+
+
+def order_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.order_summaries(_tables(spark, tables_dir).read("order_data", ORDER_DATA))
+
+
+def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_summary(*_facts(spark, tables_dir))
+
+
+def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.category_ranking(*_facts(spark, tables_dir))
+
+
+def daily_most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_most_viewed_products(*_views_and_catalogue(spark, tables_dir))
+
+
+def top_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_viewers(_tables(spark, tables_dir).read("view_data", VIEW_DATA))
+
+
+def source_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.source_mix_by_category(*_views_and_catalogue(spark, tables_dir))
+
+
+def bought_together_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.bought_together_pairs(_tables(spark, tables_dir).read("order_data", ORDER_DATA))
+
+
+def view_to_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    views, orders, _ = _facts(spark, tables_dir)
+    return reports.view_to_order_attribution(views, orders)
+
+
+# -- audits ----------------------------------------------------------------
+def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.unknown_products(*_facts(spark, tables_dir))
+
+
+def duplicate_landing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_landing_messages(
+        _landing(spark, tables_dir, loads.ORDERS), _landing(spark, tables_dir, loads.VIEWS))
+
+
+def _reconcile(spark, tables_dir, feed: loads.Feed) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    cursor = read_cursor(t.read("load_cursors", LOAD_CURSORS), feed.name)
+    return audits.reconcile_facts(_landing(spark, tables_dir, feed), t.read(feed.facts, feed.fact_schema), feed, cursor)
+
+
+def reconcile_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _reconcile(spark, tables_dir, loads.ORDERS)
+
+
+def reconcile_view_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _reconcile(spark, tables_dir, loads.VIEWS)
+
+
+def feed_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.feed_lag_by_partition(_tables(spark, tables_dir).read("messages", MESSAGE))
+
+
+# -- estimates -------------------------------------------------------------
+def approx_most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_most_viewed_products(*_views_and_catalogue(spark, tables_dir))
+
+
+def approx_distinct_viewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_viewers_per_product(_tables(spark, tables_dir).read("view_data", VIEW_DATA))
+
+
+def approx_distinct_buyers_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_per_category(*_orders_and_catalogue(spark, tables_dir))
+
+
+def approx_product_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_product_view_quantiles(*_views_and_catalogue(spark, tables_dir))
+
+
+# -- messages --------------------------------------------------------------
+def _messages(spark, tables_dir) -> DataFrame:
+    return _tables(spark, tables_dir).read("messages", MESSAGE)
+
+
+def validate_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_plans.validate_messages(_messages(spark, tables_dir), "orders")
+
+
+def validate_view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_plans.validate_messages(_messages(spark, tables_dir), "views")
+
+
+def decode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_plans.decode_messages(_messages(spark, tables_dir), "orders")
+
+
+def decode_view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return message_plans.decode_messages(_messages(spark, tables_dir), "views")
+
+
+def _publish(spark, tables_dir, job, events: DataFrame, build) -> DataFrame:
+    topic_dir = f"{new_run_dir(spark, job)}/topic"
+    write_messages(build(events), topic_dir)
+    return spark.read.parquet(topic_dir).select("topic", "value")
+
+
+def publish_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the order event file to a topic folder, stamped with the current clock."""
+    events = _tables(spark, tables_dir).read("order_events", ORDER_EVENT)
+    return _publish(spark, tables_dir, "publish_orders", events, message_plans.order_messages)
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the view event file to a topic folder, stamped with the current clock."""
+    events = _tables(spark, tables_dir).read("view_events", VIEW_EVENT)
+    return _publish(spark, tables_dir, "publish_views", events, message_plans.view_messages)
+
+
+# -- streams ---------------------------------------------------------------
+def _ingest(spark, tables_dir, feed: str) -> DataFrame:
+    run = new_run_dir(spark, f"ingest_{feed}")
+    wh = Warehouse(spark, f"{run}/warehouse")
+    stream_ingest.ingest_feed(spark, _tables(spark, tables_dir).path("messages"), feed, wh, f"{run}/checkpoint")
+    return stream_ingest.visible_landing(wh, feed)
+
+
+def ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "orders")
+
+
+def ingest_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "views")
+
+
+def scheduled_ingest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One round of the five-minute schedule: orders for up to 60 s, views for up to 30 s."""
+    run = new_run_dir(spark, "scheduled_ingest_runs")
+    wh = Warehouse(spark, f"{run}/warehouse")
+    return stream_ingest.scheduled_ingest(spark, _tables(spark, tables_dir).path("messages"), wh, f"{run}/checkpoints")
+
+
+def _stream_load(spark, tables_dir, feed: loads.Feed) -> DataFrame:
+    run = new_run_dir(spark, f"stream_load_{feed.name}")
+    wh = Warehouse(spark, f"{run}/warehouse", seed=_tables(spark, tables_dir))
+    stream_loads.stream_load(spark, _tables(spark, tables_dir).path(feed.landing), feed, wh, f"{run}/checkpoint")
+    streamed = wh.read_batches(feed.facts, feed.fact_schema)
+    return streamed if streamed is not None else spark.createDataFrame([], feed.fact_schema)
+
+
+def stream_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_load(spark, tables_dir, loads.ORDERS)
+
+
+def stream_load_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_load(spark, tables_dir, loads.VIEWS)
+
+
+def stream_most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_most_viewed_products")
+    t = _tables(spark, tables_dir)
+    wh = Warehouse(spark, f"{run}/warehouse", seed=t)
+    stream_loads.stream_most_viewed(spark, t.path("view_landing"), loads.VIEWS,
+                                    t.read("product_category", PRODUCT_CATEGORY), wh, f"{run}/checkpoint")
+    return wh.read("most_viewed_products", MOST_VIEWED)
+
+
+def _stream_aggregate(spark, tables_dir, job, run_aggregate, with_catalogue: bool, landing: str) -> DataFrame:
+    run = new_run_dir(spark, job)
+    t = _tables(spark, tables_dir)
+    wh = Warehouse(spark, f"{run}/warehouse")
+    args = [spark, t.path(landing)]
+    if with_catalogue:
+        args.append(t.read("product_category", PRODUCT_CATEGORY))
+    return run_aggregate(*args, wh, f"{run}/checkpoint")
+
+
+def stream_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(spark, tables_dir, "stream_view_counts", stream_aggregates.stream_view_counts,
+                             True, "view_landing")
+
+
+def stream_hourly_category_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(spark, tables_dir, "stream_hourly_category_views",
+                             stream_aggregates.stream_hourly_category_views, True, "view_landing")
+
+
+def stream_order_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(spark, tables_dir, "stream_order_units", stream_aggregates.stream_order_units,
+                             False, "order_landing")

@@ -57,17 +57,15 @@ def versions_after(landing: DataFrame, version_order: list[str], cursor: int | N
 def duplicate_messages(landing: DataFrame, feed: str, key: str = "messageid") -> DataFrame:
     """Message ids stored in more than one row: copies, distinct versions, stamps.
 
-    Each row is first reduced to a hash of all its columns (nulls equal), so the
-    count of versions needs no second pass over the wide payloads.
+    A version is a distinct row, NULLs equal: counting distinct structs of the
+    whole row gives exactly that, since a struct is never NULL itself.
     """
-    row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in landing.columns],
-                          *[F.col(c).isNull() for c in landing.columns])
     return (
         landing.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(row_hash).alias("versions"),
+            F.count_distinct(F.struct(*landing.columns)).alias("versions"),
             F.count_distinct("timestamp").alias("stamps"),
         )
         .where(F.col("copies") > 1)
