@@ -95,3 +95,26 @@ def feed_lag_by_partition(messages: DataFrame) -> DataFrame:
             F.max("broker_ts").alias("last_broker_ts"),
         )
     )
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+UNKNOWN_PRODUCTS_SQL = """
+WITH v AS (SELECT productid, count(*) AS views FROM view_data WHERE productid IS NOT NULL GROUP BY productid),
+     o AS (SELECT productid, count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS units
+           FROM order_data WHERE productid IS NOT NULL GROUP BY productid),
+     u AS (SELECT coalesce(v.productid, o.productid) AS productid, coalesce(views, 0) AS views,
+                  coalesce(order_lines, 0) AS order_lines, units
+           FROM v FULL OUTER JOIN o ON v.productid = o.productid)
+SELECT * FROM u WHERE productid NOT IN (SELECT productid FROM product_category WHERE productid IS NOT NULL)
+"""
+
+DUPLICATE_LANDING_MESSAGES_SQL = """
+SELECT 'orders' AS feed, messageid, count(*) AS copies,
+       count(DISTINCT (event, messageid, userid, lineitems, orderid, timestamp)) AS versions,
+       count(DISTINCT timestamp) AS stamps
+FROM order_landing WHERE messageid IS NOT NULL GROUP BY messageid HAVING count(*) > 1
+UNION ALL
+SELECT 'views', messageid, count(*), count(DISTINCT (event, messageid, userid, properties, context, timestamp)),
+       count(DISTINCT timestamp)
+FROM view_landing WHERE messageid IS NOT NULL GROUP BY messageid HAVING count(*) > 1
+"""

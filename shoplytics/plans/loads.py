@@ -207,3 +207,20 @@ def dedupe_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     current = warehouse.read(feed.facts, schema)
     warehouse.replace(feed.facts, current.distinct())
     return warehouse.read(feed.facts, schema)
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+def _latest_sql(table: str, order: list[str], columns: list[str]) -> str:
+    epoch = "(CASE WHEN regexp_full_match(timestamp, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(timestamp) AS BIGINT) END)"
+    keys = ", ".join([f"{epoch} DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in order])
+    return f"""
+SELECT {', '.join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY messageid ORDER BY {keys}) AS rn FROM {table} WHERE messageid IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+LATEST_ORDER_LANDING_SQL = _latest_sql(
+    "order_landing", ORDER_VERSION_ORDER, ["event", "messageid", "userid", "lineitems", "orderid", "timestamp"])
+LATEST_VIEW_LANDING_SQL = _latest_sql(
+    "view_landing", VIEW_VERSION_ORDER, ["event", "messageid", "userid", "properties", "context", "timestamp"])

@@ -254,3 +254,128 @@ def view_to_order_attribution(view_data: DataFrame, order_data: DataFrame,
         .agg(F.count(F.lit(1)).alias("views"), F.count(F.when(converted, 1)).alias("converted"))
         .select("source", "views", "converted", (F.col("converted") / F.col("views")).alias("rate"))
     )
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+def _epoch_sql(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({c}) AS BIGINT) END)"
+
+
+def _day_sql(e: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor({e} / 86400) AS INTEGER))"
+
+
+_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+_CATALOGUE = "SELECT DISTINCT productid, categoryid FROM product_category WHERE productid IS NOT NULL"
+_ENRICHED_VIEWS = f"""SELECT DISTINCT v.event, v.messageid, v.userid, v.productid, v.source, c.categoryid, v.timestamp
+  FROM view_data v LEFT JOIN ({_CATALOGUE}) c ON v.productid = c.productid"""
+_ENRICHED_ORDERS = f"""SELECT DISTINCT o.event, o.messageid, o.userid, o.orderid, o.productid, o.quantity, c.categoryid,
+  o.timestamp FROM order_data o LEFT JOIN ({_CATALOGUE}) c ON o.productid = c.productid"""
+
+VIEW_TO_PURCHASE_CONVERSION_SQL = """
+WITH v AS (SELECT productid, count(*) AS views FROM (SELECT DISTINCT * FROM view_data)
+           WHERE productid IS NOT NULL GROUP BY productid),
+     o AS (SELECT productid, count(quantity) AS order_lines, CAST(sum(quantity) AS BIGINT) AS units
+           FROM (SELECT DISTINCT * FROM order_data) WHERE productid IS NOT NULL GROUP BY productid)
+SELECT coalesce(v.productid, o.productid) AS productid, coalesce(views, 0) AS views,
+       coalesce(order_lines, 0) AS order_lines, units,
+       CASE WHEN coalesce(views, 0) > 0 THEN coalesce(order_lines, 0) / views END AS lines_per_view
+FROM v FULL OUTER JOIN o ON v.productid = o.productid
+"""
+
+CATEGORY_VIEWS_DAILY_SQL = f"""
+SELECT categoryid AS category, {_day_sql('e')} AS day, count(*) AS views, count(DISTINCT userid) AS viewers,
+       count(DISTINCT productid) AS products
+FROM (SELECT *, {_epoch_sql('timestamp')} AS e FROM ({_ENRICHED_VIEWS}))
+WHERE productid IS NOT NULL AND e {_IN_CALENDAR}
+GROUP BY 1, 2
+"""
+
+CATEGORY_SALES_DAILY_SQL = f"""
+SELECT categoryid AS category, {_day_sql('e')} AS day, count(DISTINCT orderid) AS orders, count(quantity) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT userid) AS buyers
+FROM (SELECT *, {_epoch_sql('timestamp')} AS e FROM ({_ENRICHED_ORDERS}))
+WHERE e {_IN_CALENDAR}
+GROUP BY 1, 2
+"""
+
+USER_ACTIVITY_SQL = f"""
+WITH v AS (SELECT userid, count(*) AS views, count(DISTINCT productid) AS viewed_products,
+                  min({_epoch_sql('timestamp')}) AS f, max({_epoch_sql('timestamp')}) AS l
+           FROM (SELECT DISTINCT * FROM view_data) WHERE userid IS NOT NULL GROUP BY userid),
+     o AS (SELECT userid, count(DISTINCT orderid) AS orders, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+                  min({_epoch_sql('timestamp')}) AS f, max({_epoch_sql('timestamp')}) AS l
+           FROM (SELECT DISTINCT * FROM order_data) WHERE userid IS NOT NULL GROUP BY userid)
+SELECT coalesce(v.userid, o.userid) AS userid, coalesce(views, 0) AS views, coalesce(viewed_products, 0) AS viewed_products,
+       coalesce(orders, 0) AS orders, coalesce(lines, 0) AS lines, units,
+       CASE WHEN v.f IS NULL THEN o.f WHEN o.f IS NULL THEN v.f ELSE least(v.f, o.f) END AS first_seen,
+       CASE WHEN v.l IS NULL THEN o.l WHEN o.l IS NULL THEN v.l ELSE greatest(v.l, o.l) END AS last_seen
+FROM v FULL OUTER JOIN o ON v.userid = o.userid
+"""
+
+ORDER_SUMMARIES_SQL = f"""
+SELECT orderid, count(DISTINCT messageid) AS messageids, count(*) AS lines, count(DISTINCT productid) AS products,
+       CAST(sum(quantity) AS BIGINT) AS units, min({_epoch_sql('timestamp')}) AS first_ts
+FROM (SELECT DISTINCT * FROM order_data) WHERE orderid IS NOT NULL GROUP BY orderid
+"""
+
+CATEGORY_SUMMARY_SQL = f"""
+WITH v AS (SELECT categoryid AS category, count(DISTINCT productid) AS viewed_products, count(*) AS views
+           FROM ({_ENRICHED_VIEWS}) WHERE productid IS NOT NULL GROUP BY categoryid),
+     o AS (SELECT categoryid AS category, count(DISTINCT productid) AS bought_products, count(quantity) AS lines,
+                  CAST(sum(quantity) AS BIGINT) AS units
+           FROM ({_ENRICHED_ORDERS}) WHERE productid IS NOT NULL GROUP BY categoryid)
+SELECT CASE WHEN v.views IS NOT NULL THEN v.category ELSE o.category END AS category,
+       coalesce(viewed_products, 0) AS viewed_products, coalesce(views, 0) AS views,
+       coalesce(bought_products, 0) AS bought_products, coalesce(lines, 0) AS lines, units
+FROM v FULL OUTER JOIN o ON v.category IS NOT DISTINCT FROM o.category
+"""
+
+CATEGORY_RANKING_SQL = f"""
+SELECT category, views, units,
+       CAST(row_number() OVER (ORDER BY views DESC, category ASC NULLS LAST) AS INTEGER) AS view_rank,
+       CAST(row_number() OVER (ORDER BY units DESC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS unit_rank
+FROM ({CATEGORY_SUMMARY_SQL})
+"""
+
+DAILY_MOST_VIEWED_PRODUCTS_SQL = f"""
+SELECT day, view_count, productid, category, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, category ORDER BY view_count DESC, productid ASC NULLS LAST)
+                 AS INTEGER) AS rank
+  FROM (SELECT {_day_sql('e')} AS day, count(productid) AS view_count, productid, categoryid AS category
+        FROM (SELECT *, {_epoch_sql('timestamp')} AS e FROM ({_ENRICHED_VIEWS}))
+        WHERE e {_IN_CALENDAR} GROUP BY 1, productid, categoryid))
+WHERE rank <= 10
+"""
+
+TOP_VIEWERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM view_data),
+     u AS (SELECT userid, count(*) AS views FROM d WHERE userid IS NOT NULL GROUP BY userid)
+SELECT userid, views, views / (SELECT count(*) FROM d) AS share, rank FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY views DESC, userid ASC) AS INTEGER) AS rank FROM u)
+WHERE rank <= 20
+"""
+
+SOURCE_MIX_BY_CATEGORY_SQL = f"""
+SELECT category, source, views, views / sum(views) OVER (PARTITION BY category) AS share
+FROM (SELECT categoryid AS category, source, count(*) AS views FROM ({_ENRICHED_VIEWS})
+      WHERE productid IS NOT NULL GROUP BY categoryid, source)
+"""
+
+BOUGHT_TOGETHER_PAIRS_SQL = """
+WITH b AS (SELECT DISTINCT orderid, productid FROM order_data WHERE orderid IS NOT NULL AND productid IS NOT NULL)
+SELECT a.productid AS product_a, c.productid AS product_b, count(*) AS orders
+FROM b a JOIN b c ON a.orderid = c.orderid AND a.productid < c.productid
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+VIEW_TO_ORDER_ATTRIBUTION_SQL = f"""
+WITH v AS (SELECT *, {_epoch_sql('timestamp')} AS t FROM (SELECT DISTINCT * FROM view_data)),
+     o AS (SELECT DISTINCT userid, productid, {_epoch_sql('timestamp')} AS t FROM order_data WHERE quantity IS NOT NULL),
+     m AS (SELECT v.source, EXISTS (SELECT 1 FROM o WHERE o.userid = v.userid AND o.productid = v.productid
+                                     AND o.t BETWEEN v.t AND v.t + 604800) AS converted
+           FROM v WHERE v.userid IS NOT NULL AND v.productid IS NOT NULL AND v.t IS NOT NULL)
+SELECT source, count(*) AS views, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS rate
+FROM m GROUP BY source
+"""
