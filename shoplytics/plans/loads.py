@@ -100,6 +100,23 @@ def _batch_key(feed: Feed, lo: int | None) -> str:
     return f"{feed.name}-from-{'none' if lo is None else lo}"
 
 
+def _new_rejects(warehouse: Warehouse, feed: Feed, rejects: DataFrame, key: str) -> DataFrame:
+    """Rejects not recorded by an earlier batch.
+
+    An envelope that yields no row never moves the cursor, so later loads meet
+    it again; it is recorded once. The batch being written is left out of the
+    comparison, so a retry rewrites it unchanged.
+    """
+    seen = warehouse.read_batches(feed.rejects, rejects.schema, exclude=key)
+    if seen is None:
+        return rejects
+    same = [rejects[c].eqNullSafe(seen[c]) for c in rejects.columns]
+    condition = same[0]
+    for c in same[1:]:
+        condition = condition & c
+    return rejects.join(seen, condition, "left_anti")
+
+
 def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> LoadResult:
     """Append the rows stamped above the feed's cursor, then advance the cursor."""
     spark = warehouse.spark
@@ -109,7 +126,7 @@ def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> Lo
     # rescanning and re-shuffling the landing table.
     batch = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
     warehouse.append(feed.facts, feed.rows(batch), key)
-    warehouse.append(feed.rejects, feed.reject_rows(batch), key)
+    warehouse.append(feed.rejects, _new_rejects(warehouse, feed, feed.reject_rows(batch), key), key)
     written = warehouse.read_batches(feed.facts, feed.fact_schema, key)
     hi = None
     if written is not None:

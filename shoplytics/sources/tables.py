@@ -24,7 +24,7 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH_COLUMN = "batch"
 
@@ -113,13 +113,20 @@ class Warehouse:
             return self.seed.read(name, schema)
         return None
 
-    def read_batches(self, name: str, schema: StructType, batch: str | None = None) -> DataFrame | None:
-        """Rows appended since the current base; one batch when ``batch`` is given."""
+    def read_batches(self, name: str, schema: StructType, batch: str | None = None,
+                     exclude: str | None = None) -> DataFrame | None:
+        """Rows appended since the current base; one batch when ``batch`` is given.
+
+        ``exclude`` leaves out one batch (pruned by its folder, never read).
+        """
         folder = self._batches_dir(name, self.version(name))
         path = folder if batch is None else f"{folder}/{BATCH_COLUMN}={batch}"
         if not self._files.exists(path):
             return None
-        df = self.spark.read.schema(schema).option("basePath", folder).parquet(path)
+        keyed = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType(), True)])
+        df = self.spark.read.schema(keyed).option("basePath", folder).parquet(path)
+        if exclude is not None and batch is None:
+            df = df.where(F.col(BATCH_COLUMN) != F.lit(str(exclude)))
         return df.select(*schema.fieldNames())
 
     def read(self, name: str, schema: StructType) -> DataFrame:
