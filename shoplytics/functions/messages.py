@@ -19,19 +19,35 @@ def message_text(value="value") -> Column:
     return F.when(F.is_valid_utf8(v), v.cast("string"))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once per row.
+
+    The optimizer copies a projected expression into every filter or projection
+    that refers to it; binding it as a lambda argument keeps one evaluation
+    however often ``body`` uses it.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def strict_json_object(text) -> Column:
     """The text as a variant object, or NULL unless it is exactly one JSON object."""
     t = F.col(text) if isinstance(text, str) else text
-    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    paired = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
-    first = F.variant_get(alone, "$[0]", "variant")
-    single = (
-        F.variant_get(alone, "$[1]", "variant").isNull()
-        & F.variant_get(paired, "$[1]", "variant").isNotNull()
-        & F.variant_get(paired, "$[2]", "variant").isNull()
-        & F.schema_of_variant(first).startswith("OBJECT")
+    parses = F.struct(
+        F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).alias("alone"),
+        F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))).alias("paired"),
     )
-    return F.when(single, first)
+
+    def judge(p: Column) -> Column:
+        first = F.variant_get(p["alone"], "$[0]", "variant")
+        single = (
+            F.variant_get(p["alone"], "$[1]", "variant").isNull()
+            & F.variant_get(p["paired"], "$[1]", "variant").isNotNull()
+            & F.variant_get(p["paired"], "$[2]", "variant").isNull()
+            & F.schema_of_variant(first).startswith("OBJECT")
+        )
+        return F.when(single, first)
+
+    return let(parses, judge)
 
 
 def has_key(obj, key: str) -> Column:

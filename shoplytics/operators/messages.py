@@ -11,11 +11,12 @@ runs inside one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shoplytics.functions.epoch import epoch_seconds
-from shoplytics.functions.messages import field_int32, field_text, field_type, has_key, message_text, strict_json_object
+from shoplytics.functions.messages import field_type, has_key, let, message_text, strict_json_object
 from shoplytics.schemas import ORDER_ENVELOPE_COLUMNS, VIEW_ENVELOPE_COLUMNS
 
 FEED_KEYS = {
@@ -28,18 +29,21 @@ INTEGER_KEYS = {"orderid"}
 def judge(records: DataFrame, feed: str) -> DataFrame:
     """Records with ``_obj`` (the parsed object), ``valid`` and ``reason`` added."""
     keys = FEED_KEYS[feed]
-    obj = strict_json_object(message_text("value"))
-    with_obj = records.withColumn("_obj", obj)
-    o = F.col("_obj")
-    all_keys = F.lit(True)
-    for k in keys:
-        all_keys = all_keys & has_key(o, k)
-    reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(o.isNull(), "not_json")
-        .when(~all_keys, "missing_key")
-        .when(field_type(o, "messageid") != "STRING", "bad_messageid")
-    )
+
+    def first_reason(o: Column) -> Column:
+        all_keys = F.lit(True)
+        for k in keys:
+            all_keys = all_keys & has_key(o, k)
+        return (
+            F.when(F.col("value").isNull(), "null_value")
+            .when(o.isNull(), "not_json")
+            .when(~all_keys, "missing_key")
+            .when(field_type(o, "messageid") != "STRING", "bad_messageid")
+        )
+
+    with_text = records.withColumn("_text", message_text("value"))
+    with_obj = with_text.withColumn("_obj", strict_json_object(F.col("_text")))
+    reason = let(F.col("_obj"), first_reason)
     return with_obj.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
@@ -48,13 +52,24 @@ def judged_records(records: DataFrame, feed: str) -> DataFrame:
     return judge(records, feed).select("partition_id", "msg_offset", "valid", "reason")
 
 
+def envelope_schema(feed: str) -> StructType:
+    """How decoding reads an accepted object: text fields, and ``orderid`` as a 32-bit integer."""
+    return StructType([
+        StructField(k, IntegerType() if k in INTEGER_KEYS else StringType(), True) for k in FEED_KEYS[feed]
+    ])
+
+
 def decode(judged: DataFrame, feed: str, keep: tuple[str, ...] = ("partition_id", "msg_offset")) -> DataFrame:
-    """Accepted records as the feed's six envelope columns, after ``keep``."""
-    o = F.col("_obj")
-    fields = [
-        (field_int32(o, k) if k in INTEGER_KEYS else field_text(o, k)).alias(k) for k in FEED_KEYS[feed]
-    ]
-    return judged.where(F.col("valid")).select(*keep, *fields)
+    """Accepted records as the feed's six envelope columns, after ``keep``.
+
+    The text is already known to be one strict JSON object, so one streaming
+    JSON read gives every field: a string as is, JSON null as NULL, any other
+    value as its JSON text, and ``orderid`` only when it is an integer token
+    within 32 bits (text, fractions and overflow read as NULL).
+    """
+    fields = F.from_json(F.col("_text"), envelope_schema(feed)).alias("_f")
+    parsed = judged.where(F.col("valid")).select(*keep, fields)
+    return parsed.select(*keep, *[F.col(f"_f.{k}").alias(k) for k in FEED_KEYS[feed]])
 
 
 def latest_per_message(decoded: DataFrame, feed: str) -> DataFrame:

@@ -77,6 +77,7 @@ def feed_lag_by_partition(messages: DataFrame) -> DataFrame:
     views = judge(messages.where(F.col("topic") == VIEW_TOPIC), "views")
     others = (
         messages.where(~F.col("topic").isin(ORDER_TOPIC, VIEW_TOPIC))
+        .withColumn("_text", F.lit(None).cast("string"))
         .withColumn("_obj", F.lit(None).cast("variant")).withColumn("reason", F.lit("topic"))
         .withColumn("valid", F.lit(False))
     )
