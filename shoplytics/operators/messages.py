@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shoplytics.functions.epoch import epoch_seconds
 from shoplytics.functions.messages import field_type, has_key, let, message_text, strict_json_object
-from shoplytics.schemas import ORDER_ENVELOPE_COLUMNS, VIEW_ENVELOPE_COLUMNS
+from shoplytics.schemas import ORDER_ENVELOPE_COLUMNS, ORDER_TOPIC, VIEW_ENVELOPE_COLUMNS, VIEW_TOPIC
 
 FEED_KEYS = {
     "orders": ORDER_ENVELOPE_COLUMNS,
@@ -26,18 +26,19 @@ FEED_KEYS = {
 INTEGER_KEYS = {"orderid"}
 
 
-def judge(records: DataFrame, feed: str) -> DataFrame:
-    """Records with ``_obj`` (the parsed object), ``valid`` and ``reason`` added."""
-    keys = FEED_KEYS[feed]
+def _all_keys(o: Column, keys: list[str]) -> Column:
+    present = F.lit(True)
+    for k in keys:
+        present = present & has_key(o, k)
+    return present
+
 
+def _judge(records: DataFrame, keys_present) -> DataFrame:
     def first_reason(o: Column) -> Column:
-        all_keys = F.lit(True)
-        for k in keys:
-            all_keys = all_keys & has_key(o, k)
         return (
             F.when(F.col("value").isNull(), "null_value")
             .when(o.isNull(), "not_json")
-            .when(~all_keys, "missing_key")
+            .when(~keys_present(o), "missing_key")
             .when(field_type(o, "messageid") != "STRING", "bad_messageid")
         )
 
@@ -47,6 +48,23 @@ def judge(records: DataFrame, feed: str) -> DataFrame:
     return with_obj.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
+def judge(records: DataFrame, feed: str) -> DataFrame:
+    """Records with ``_text``, ``_obj`` (the parsed object), ``reason`` and ``valid`` added."""
+    return _judge(records, lambda o: _all_keys(o, FEED_KEYS[feed]))
+
+
+def judge_by_topic(records: DataFrame) -> DataFrame:
+    """As :func:`judge`, each record by the keys of its own topic; other topics never pass."""
+    def keys_present(o: Column) -> Column:
+        return (
+            F.when(F.col("topic") == ORDER_TOPIC, _all_keys(o, FEED_KEYS["orders"]))
+            .when(F.col("topic") == VIEW_TOPIC, _all_keys(o, FEED_KEYS["views"]))
+            .otherwise(F.lit(False))
+        )
+
+    return _judge(records, keys_present)
+
+
 def judged_records(records: DataFrame, feed: str) -> DataFrame:
     """``partition_id, msg_offset, valid, reason`` for every record."""
     return judge(records, feed).select("partition_id", "msg_offset", "valid", "reason")

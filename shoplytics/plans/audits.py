@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from shoplytics.functions.epoch import epoch_seconds, utc_day, within_calendar
 from shoplytics.functions.messages import field_text
 from shoplytics.operators.landing import duplicate_messages
-from shoplytics.operators.messages import judge
+from shoplytics.operators.messages import judge_by_topic
 from shoplytics.plans.loads import Feed, flatten_all
-from shoplytics.schemas import ORDER_TOPIC, VIEW_TOPIC
 
 LATE_AFTER_SECONDS = 3600
 
@@ -73,15 +72,7 @@ def feed_lag_by_partition(messages: DataFrame) -> DataFrame:
     topic are never accepted. Lag is broker second (rounded down) minus the
     envelope stamp.
     """
-    orders = judge(messages.where(F.col("topic") == ORDER_TOPIC), "orders")
-    views = judge(messages.where(F.col("topic") == VIEW_TOPIC), "views")
-    others = (
-        messages.where(~F.col("topic").isin(ORDER_TOPIC, VIEW_TOPIC))
-        .withColumn("_text", F.lit(None).cast("string"))
-        .withColumn("_obj", F.lit(None).cast("variant")).withColumn("reason", F.lit("topic"))
-        .withColumn("valid", F.lit(False))
-    )
-    judged = orders.unionByName(views).unionByName(others)
+    judged = judge_by_topic(messages)
     stamp = epoch_seconds(field_text(F.col("_obj"), "timestamp"))
     lag = F.when(F.col("valid") & stamp.isNotNull(), F.unix_seconds("broker_ts") - stamp)
     return (

@@ -155,3 +155,33 @@ def test_publish_round_trip(spark, folder):
             for c in candidates
         )
         assert obj["timestamp"].isdigit()
+
+
+def test_feed_lag(spark, folder):
+    keys = {"order_topic": ORDER_KEYS, "view_product_topic": VIEW_KEYS}
+    expected = {}
+    for r in _table(folder, "messages"):
+        k = (r["topic"], r["partition_id"])
+        e = expected.setdefault(k, {"records": 0, "accepted": 0, "late": 0, "lag": None, "first": None, "last": None})
+        e["records"] += 1
+        ts = r["broker_ts"]
+        e["first"] = ts if e["first"] is None else min(e["first"], ts)
+        e["last"] = ts if e["last"] is None else max(e["last"], ts)
+        if r["topic"] not in keys:
+            continue
+        reason, obj = _judge(r["value"], keys[r["topic"]])
+        if reason:
+            continue
+        e["accepted"] += 1
+        stamp = rr.epoch(_as_text(obj["timestamp"]))
+        if stamp is None:
+            continue
+        lag = int(ts.timestamp() // 1) - stamp
+        e["late"] += lag > 3600
+        e["lag"] = lag if e["lag"] is None else max(e["lag"], lag)
+    got = {(r.topic, r.partition_id): r for r in jobs.feed_lag_by_partition(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        g = got[k]
+        assert (g.records, g.accepted, g.late, g.max_lag_seconds) == (e["records"], e["accepted"], e["late"], e["lag"])
+        assert g.first_broker_ts.replace(tzinfo=None) == e["first"].replace(tzinfo=None)
