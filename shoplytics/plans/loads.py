@@ -11,6 +11,7 @@ duplicates; an empty load leaves the cursor alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -194,11 +195,14 @@ def refresh_marts(warehouse: Warehouse, order_landing: DataFrame, view_landing:
                   catalogue: DataFrame, n: int = 10) -> DataFrame:
     """Load both feeds, then rebuild both marts and publish their ranked views.
 
-    Both loads finish before either mart is built. When neither load added a row
-    and both marts exist, nothing is rewritten.
+    The two feeds load concurrently (their jobs share the cluster), and both
+    loads finish before either mart is built; the two marts are then written
+    concurrently. When neither load added a row and both marts exist, nothing is
+    rewritten.
     """
-    spark = warehouse.spark
-    loads = [incremental_load(warehouse, order_landing, ORDERS), incremental_load(warehouse, view_landing, VIEWS)]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        loads = list(pool.map(lambda args: incremental_load(warehouse, *args),
+                              [(order_landing, ORDERS), (view_landing, VIEWS)]))
     view_data = warehouse.read("view_data", VIEW_DATA)
     order_data = warehouse.read("order_data", ORDER_DATA)
     marts.ranked_views(view_data, catalogue).createOrReplaceTempView("ranked_views")
@@ -207,8 +211,12 @@ def refresh_marts(warehouse: Warehouse, order_landing: DataFrame, view_landing:
         warehouse.version(t) for t in MART_NAMES.values()
     )
     if not unchanged:
-        warehouse.replace(MART_NAMES["most_viewed"], marts.most_viewed_products(view_data, catalogue, n))
-        warehouse.replace(MART_NAMES["most_bought"], marts.most_bought_products(order_data, catalogue, n))
+        built = [
+            (MART_NAMES["most_viewed"], marts.most_viewed_products(view_data, catalogue, n)),
+            (MART_NAMES["most_bought"], marts.most_bought_products(order_data, catalogue, n)),
+        ]
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda item: warehouse.replace(*item), built))
     viewed = warehouse.read(MART_NAMES["most_viewed"], MOST_VIEWED)
     bought = warehouse.read(MART_NAMES["most_bought"], MOST_BOUGHT)
     return viewed.select(F.lit("most_viewed").alias("mart"), F.col("view_count").alias("amount"),

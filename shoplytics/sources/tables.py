@@ -20,6 +20,7 @@ history) that is never copied.
 
 from __future__ import annotations
 
+import threading
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +81,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed = seed
         self._files = _Files(spark)
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
+
+    def _lock(self, name: str) -> threading.Lock:
+        """One writer at a time per table, for jobs started from several threads."""
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
 
     # -- layout -----------------------------------------------------------
     def _table(self, name: str) -> str:
@@ -147,20 +155,21 @@ class Warehouse:
         batch, which writes several batches in one job. ``columns`` limits what
         is stored.
         """
-        folder = self._batches_dir(name, self.version(name))
         key = batch if isinstance(batch, Column) else F.lit(str(batch))
         out = df.withColumn(BATCH_COLUMN, key)
         if columns is not None:
             out = out.select(*columns, BATCH_COLUMN)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(folder)
-        )
+        with self._lock(name):
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH_COLUMN)
+                .parquet(self._batches_dir(name, self.version(name)))
+            )
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new snapshot; it becomes visible only once fully committed."""
-        version = max(self.version(name) + 1, int(time.time() * 1000))
-        df.write.mode("errorifexists").parquet(f"{self._table(name)}/v={version}/data")
+        with self._lock(name):
+            version = max(self.version(name) + 1, int(time.time() * 1000))
+            df.write.mode("errorifexists").parquet(f"{self._table(name)}/v={version}/data")
         return version
