@@ -21,11 +21,18 @@ VIEW_VERSION_ORDER = ["properties", "context", "userid", "event", "timestamp"]
 
 EPOCH = "_epoch"
 
+# Landing tables written by ingest carry the UTC day of the stamp (days since
+# 1970-01-01, NULL for an invalid stamp) as a partition column.
+STAMP_DAY = "stamp_day"
+
 
 def latest_versions(landing: DataFrame, version_order: list[str], key: str = "messageid",
                     stamp: str = "timestamp", keep_epoch: bool = False) -> DataFrame:
-    """One row per non-null ``key``: its latest version, columns in landing order."""
-    columns = landing.columns
+    """One row per non-null ``key``: its latest version, columns in landing order.
+
+    Columns outside ``key`` and ``version_order`` (broker positions, say) are dropped.
+    """
+    columns = [c for c in landing.columns if c == key or c in version_order]
     best = F.max(F.struct(epoch_seconds(stamp).alias(EPOCH), *[F.col(c) for c in version_order]))
     picked = landing.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_v"))
     out = [F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns]
@@ -51,6 +58,10 @@ def versions_after(landing: DataFrame, version_order: list[str], cursor: int | N
     """
     stamp = epoch_seconds("timestamp")
     rows = landing.where(stamp.isNotNull() if cursor is None else stamp > F.lit(cursor))
+    if STAMP_DAY in landing.columns:
+        # Prunes landing partitions: only days at or after the cursor's day are read.
+        rows = rows.where(F.col(STAMP_DAY).isNotNull() if cursor is None else F.col(STAMP_DAY) >= cursor // 86400)
+        rows = rows.drop(STAMP_DAY)
     return latest_versions(rows, version_order, keep_epoch=True)
 
 

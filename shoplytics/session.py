@@ -12,23 +12,35 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC calendar arithmetic and adaptive execution
-# (partition coalescing and skew-join splitting at run time).
+# Settings every job relies on: UTC calendar arithmetic, adaptive execution
+# (partition coalescing toward ~256 MB and skew-join splitting at run time) and
+# a RocksDB state store, which keeps streaming aggregation state off the heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
-def build_session(app_name: str = "shoplytics", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with the recommended settings; ``conf`` entries take precedence."""
+def build_session(app_name: str = "shoplytics", master: str | None = None, conf: dict | None = None,
+                  total_cores: int | None = None) -> SparkSession:
+    """A session with the recommended settings; ``conf`` entries take precedence.
+
+    With ``total_cores``, shuffles start at four partitions per core and adaptive
+    execution merges the small ones, so the same code fits a laptop and a
+    thousand-executor cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = {"spark.sql.shuffle.partitions": str(4 * total_cores)} if total_cores else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -148,22 +148,24 @@ class Warehouse:
         return out
 
     # -- writes -----------------------------------------------------------
-    def append(self, name: str, df: DataFrame, batch, columns: list[str] | None = None) -> None:
+    def append(self, name: str, df: DataFrame, batch, columns: list[str] | None = None,
+               partition_by: tuple[str, ...] = ()) -> None:
         """Append ``df`` as batch ``batch``; writing the same batch again replaces it.
 
         ``batch`` is a key, or a string Column over ``df`` giving each row's
         batch, which writes several batches in one job. ``columns`` limits what
-        is stored.
+        is stored; ``partition_by`` adds folder levels under each batch that
+        readers can prune on.
         """
         key = batch if isinstance(batch, Column) else F.lit(str(batch))
         out = df.withColumn(BATCH_COLUMN, key)
         if columns is not None:
-            out = out.select(*columns, BATCH_COLUMN)
+            out = out.select(*[c for c in columns if c not in partition_by], *partition_by, BATCH_COLUMN)
         with self._lock(name):
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
+                .partitionBy(BATCH_COLUMN, *partition_by)
                 .parquet(self._batches_dir(name, self.version(name)))
             )
 

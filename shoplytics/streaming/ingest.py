@@ -14,8 +14,10 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from shoplytics.functions.epoch import day_index, epoch_seconds
+from shoplytics.operators.landing import STAMP_DAY
 from shoplytics.operators.messages import decode, judge, latest_per_message
 from shoplytics.plans.messages import TOPICS
 from shoplytics.schemas import MESSAGE, ORDER_ENVELOPE, VIEW_ENVELOPE
@@ -29,10 +31,14 @@ _POSITION = ["partition_id", "msg_offset", "broker_ts"]
 
 
 def landed_schema(feed: str) -> StructType:
-    """Envelope columns plus the broker position of the record they came from."""
+    """Envelope columns, the broker position of the record, and the stamp's UTC day."""
     envelope = ORDER_ENVELOPE if feed == "orders" else VIEW_ENVELOPE
     position = [f for f in MESSAGE.fields if f.name in _POSITION]
-    return StructType(list(envelope.fields) + [StructField(f.name, f.dataType, True) for f in position])
+    return StructType(
+        list(envelope.fields)
+        + [StructField(f.name, f.dataType, True) for f in position]
+        + [StructField(STAMP_DAY, LongType(), True)]
+    )
 
 
 QUARANTINE = StructType(list(MESSAGE.fields) + [StructField("reason", MESSAGE["topic"].dataType, True)])
@@ -46,7 +52,9 @@ def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, ch
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = judge(batch, feed).persist()
         accepted = decode(judged, feed, keep=tuple(_POSITION))
-        warehouse.append(LANDING_TABLES[feed], accepted, f"{feed}-{batch_id}", columns=schema.fieldNames())
+        accepted = accepted.withColumn(STAMP_DAY, day_index(epoch_seconds("timestamp")).cast("long"))
+        warehouse.append(LANDING_TABLES[feed], accepted, f"{feed}-{batch_id}", columns=schema.fieldNames(),
+                         partition_by=(STAMP_DAY,))
         rejected = judged.where(~F.col("valid"))
         warehouse.append(QUARANTINE_TABLES[feed], rejected, f"{feed}-{batch_id}", columns=QUARANTINE.fieldNames())
         judged.unpersist()
@@ -61,9 +69,14 @@ def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, ch
     return report
 
 
+def landed(warehouse: Warehouse, feed: str) -> DataFrame:
+    """Every landed row, with its broker position and stamp day."""
+    return warehouse.read(LANDING_TABLES[feed], landed_schema(feed))
+
+
 def visible_landing(warehouse: Warehouse, feed: str) -> DataFrame:
     """The landing table as readers see it: one row per message id."""
-    return latest_per_message(warehouse.read(LANDING_TABLES[feed], landed_schema(feed)), feed)
+    return latest_per_message(landed(warehouse, feed), feed)
 
 
 INGEST_BUDGET_SECONDS = {"orders": 60.0, "views": 30.0}
