@@ -68,16 +68,20 @@ def versions_after(landing: DataFrame, version_order: list[str], cursor: int | N
 def duplicate_messages(landing: DataFrame, feed: str, key: str = "messageid") -> DataFrame:
     """Message ids stored in more than one row: copies, distinct versions, stamps.
 
-    A version is a distinct row, NULLs equal: counting distinct structs of the
-    whole row gives exactly that, since a struct is never NULL itself.
+    Three nested groupings, each smaller than the last: identical rows (NULLs
+    equal) first, then versions per stamp, then per message id. Every step is a
+    plain count or sum that pre-aggregates map-side; the first shuffles on whole
+    rows, so a hot message id is spread until it has been reduced.
     """
+    rows = landing.where(F.col(key).isNotNull()).groupBy(*landing.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_stamp = rows.groupBy(key, "timestamp").agg(
+        F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"))
     return (
-        landing.where(F.col(key).isNotNull())
-        .groupBy(key)
+        per_stamp.groupBy(key)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*landing.columns)).alias("versions"),
-            F.count_distinct("timestamp").alias("stamps"),
+            F.sum("_copies").cast("bigint").alias("copies"),
+            F.sum("_versions").cast("bigint").alias("versions"),
+            F.count("timestamp").alias("stamps"),
         )
         .where(F.col("copies") > 1)
         .select(F.lit(feed).alias("feed"), key, "copies", "versions", "stamps")

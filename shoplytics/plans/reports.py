@@ -223,36 +223,45 @@ def view_to_order_attribution(view_data: DataFrame, order_data: DataFrame,
                               window_seconds: int = ATTRIBUTION_WINDOW_SECONDS) -> DataFrame:
     """Per source: views followed within the window by an order line of the same user and product.
 
-    An as-of lookup without pairing views with orders: views and order stamps of
-    one user and product are sorted newest first in one shuffle, and a running
-    minimum carries the earliest order at or after each view. At equal stamps
-    orders sort before views, so an order in the same second counts.
+    Stamps are cut into buckets as wide as the window. An order at ``t`` with
+    ``v <= t <= v + window`` lies either in the view's bucket at or after ``v``,
+    or in the next bucket at or before ``v + window``. So orders are reduced to
+    one row per user, product and bucket (latest stamp in the bucket, earliest
+    stamp in the next one), and every view joins exactly one such row: no view
+    is paired with many orders, and a hot user or product on the view side is
+    split by adaptive skew-join handling.
     """
+    w = F.lit(window_seconds)
     views = (
         _distinct_views(view_data)
         .withColumn("_t", epoch_seconds("timestamp"))
         .where(F.col("userid").isNotNull() & F.col("productid").isNotNull() & F.col("_t").isNotNull())
-        .select("userid", "productid", "source", "_t", F.lit(1).alias("_is_view"))
+        .groupBy("userid", "productid", "source", "_t").agg(F.count(F.lit(1)).alias("_views"))
+        .withColumn("_bucket", F.floor(F.col("_t") / w))
     )
-    orders = (
+    stamps = (
         order_data.where(F.col("quantity").isNotNull())
         .withColumn("_t", epoch_seconds("timestamp"))
         .where(F.col("userid").isNotNull() & F.col("productid").isNotNull() & F.col("_t").isNotNull())
-        .select("userid", "productid", F.lit(None).cast("string").alias("source"), "_t", F.lit(0).alias("_is_view"))
-        .distinct()
+        .groupBy("userid", "productid", F.floor(F.col("_t") / w).alias("_bucket"))
+        .agg(F.max("_t").alias("_last"), F.min("_t").alias("_first"))
     )
-    newest_first = (
-        Window.partitionBy("userid", "productid")
-        .orderBy(F.col("_t").desc(), F.col("_is_view").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = (
+        stamps.select("userid", "productid", "_bucket", "_last", F.lit(None).cast("bigint").alias("_next_first"))
+        .unionByName(stamps.select("userid", "productid", (F.col("_bucket") - 1).alias("_bucket"),
+                                   F.lit(None).cast("bigint").alias("_last"), F.col("_first").alias("_next_first")))
+        .groupBy("userid", "productid", "_bucket")
+        .agg(F.max("_last").alias("_last"), F.min("_next_first").alias("_next_first"))
     )
-    next_order = F.min(F.when(F.col("_is_view") == 0, F.col("_t"))).over(newest_first)
-    marked = views.unionByName(orders).withColumn("_next", next_order).where(F.col("_is_view") == 1)
-    converted = F.col("_next").isNotNull() & (F.col("_next") <= F.col("_t") + F.lit(window_seconds))
+    marked = views.join(reach, ["userid", "productid", "_bucket"], "left")
+    converted = (F.col("_last") >= F.col("_t")) | (F.col("_next_first") <= F.col("_t") + w)
     return (
         marked.groupBy("source")
-        .agg(F.count(F.lit(1)).alias("views"), F.count(F.when(converted, 1)).alias("converted"))
-        .select("source", "views", "converted", (F.col("converted") / F.col("views")).alias("rate"))
+        .agg(F.sum("_views").alias("views"),
+             F.sum(F.when(converted, F.col("_views")).otherwise(F.lit(0))).alias("converted"))
+        .select("source", F.col("views").cast("bigint").alias("views"),
+                F.col("converted").cast("bigint").alias("converted"),
+                (F.col("converted") / F.col("views")).alias("rate"))
     )
 
 
