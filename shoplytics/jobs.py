@@ -278,6 +278,20 @@ def reconcile_view_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reconcile(spark, tables_dir, loads.VIEWS)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.quarantine_summary(_tables(spark, tables_dir).read("messages", MESSAGE))
+
+
+def load_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    cursors = t.read("load_cursors", LOAD_CURSORS)
+    per_feed = [
+        audits.load_backlog_by_day(_landing(spark, tables_dir, f), f, read_cursor(cursors, f.name))
+        for f in (loads.ORDERS, loads.VIEWS)
+    ]
+    return per_feed[0].unionByName(per_feed[1])
+
+
 def feed_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.feed_lag_by_partition(_tables(spark, tables_dir).read("messages", MESSAGE))
 

@@ -33,11 +33,13 @@ def _all_keys(o: Column, keys: list[str]) -> Column:
     return present
 
 
-def _judge(records: DataFrame, keys_present) -> DataFrame:
+def _judge(records: DataFrame, keys_present, known_topic: Column | None = None) -> DataFrame:
     def first_reason(o: Column) -> Column:
+        checks = F.when(F.col("value").isNull(), "null_value").when(o.isNull(), "not_json")
+        if known_topic is not None:
+            checks = checks.when(~known_topic, "unknown_topic")
         return (
-            F.when(F.col("value").isNull(), "null_value")
-            .when(o.isNull(), "not_json")
+            checks
             .when(~keys_present(o), "missing_key")
             .when(field_type(o, "messageid") != "STRING", "bad_messageid")
         )
@@ -54,15 +56,18 @@ def judge(records: DataFrame, feed: str) -> DataFrame:
 
 
 def judge_by_topic(records: DataFrame) -> DataFrame:
-    """As :func:`judge`, each record by the keys of its own topic; other topics never pass."""
+    """As :func:`judge`, each record by the keys of its own topic.
+
+    Records of any other topic never pass; their reason is ``unknown_topic``
+    unless the value is already null or not JSON.
+    """
     def keys_present(o: Column) -> Column:
         return (
             F.when(F.col("topic") == ORDER_TOPIC, _all_keys(o, FEED_KEYS["orders"]))
-            .when(F.col("topic") == VIEW_TOPIC, _all_keys(o, FEED_KEYS["views"]))
-            .otherwise(F.lit(False))
+            .otherwise(_all_keys(o, FEED_KEYS["views"]))
         )
 
-    return _judge(records, keys_present)
+    return _judge(records, keys_present, F.col("topic").isin(ORDER_TOPIC, VIEW_TOPIC))
 
 
 def judged_records(records: DataFrame, feed: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.epoch import epoch_seconds, utc_day, within_calendar
 from shoplytics.functions.messages import field_text
-from shoplytics.operators.landing import duplicate_messages
+from shoplytics.operators.landing import EPOCH, duplicate_messages, versions_after
 from shoplytics.operators.messages import judge_by_topic
 from shoplytics.plans.loads import Feed, flatten_all
 
@@ -89,6 +89,39 @@ def feed_lag_by_partition(messages: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(messages: DataFrame) -> DataFrame:
+    """Rejected broker records per topic, partition, UTC day of arrival and reason.
+
+    Shows which producers started sending malformed messages, and since when.
+    """
+    judged = judge_by_topic(messages).where(~F.col("valid"))
+    return judged.groupBy(
+        "topic", "partition_id", F.to_date("broker_ts").alias("day"), "reason"
+    ).agg(F.count(F.lit(1)).alias("records"))
+
+
+def load_backlog_by_day(landing: DataFrame, feed: Feed, cursor: int | None) -> DataFrame:
+    """What the next load of ``feed`` would take, per UTC day of the stamp.
+
+    One row per day holding visible landing rows above the cursor: the
+    envelopes, the fact rows they give and the envelopes that give none. Sizes a
+    catch-up before it runs; stamps outside years 1 to 9999 share a NULL day.
+    """
+    visible = versions_after(landing, feed.version_order, cursor)
+    rows = feed.rows(visible, keep_epoch=True).groupBy("messageid", EPOCH).agg(F.count(F.lit(1)).alias("_rows"))
+    per_envelope = visible.select("messageid", EPOCH).join(rows, ["messageid", EPOCH], "left")
+    day = F.when(within_calendar(EPOCH), utc_day(EPOCH))
+    return (
+        per_envelope.groupBy(day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("envelopes"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count(F.when(F.col("_rows").isNull(), 1)).alias("rejects"),
+        )
+        .select(F.lit(feed.name).alias("feed"), "day", "envelopes", "rows", "rejects")
+    )
+
+
 # -- reference SQL (DuckDB) over the raw tables, for tests ------------------
 UNKNOWN_PRODUCTS_SQL = """
 WITH v AS (SELECT productid, count(*) AS views FROM view_data WHERE productid IS NOT NULL GROUP BY productid),

@@ -137,22 +137,15 @@ def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> Lo
     return LoadResult(feed.name, lo, hi if hi is not None else lo, key)
 
 
-def replay_runs(landing: DataFrame, feed: Feed, cursor: int | None) -> DataFrame:
-    """The day-by-day catch-up from ``cursor`` as one plan, one row per run.
-
-    Runs are the UTC days holding visible rows above the cursor, in order. A run
-    takes that day's rows; its cursor afterwards is the greatest stamp loaded so
-    far (unchanged by a day whose rows all fail). Per-day totals are computed in
-    one distributed pass; only the per-day rows meet in the final running max.
-    """
-    visible = versions_after(landing, feed.version_order, cursor).withColumn("_day", day_index(EPOCH))
-    rows = feed.rows(visible.drop("_day"), keep_epoch=True).withColumn("_day", day_index(EPOCH))
-    envelopes = visible.groupBy("_day").agg(F.count(F.lit(1)).alias("envelopes"))
+def _runs_from(visible: DataFrame, feed: Feed, cursor: int | None) -> tuple[DataFrame, DataFrame]:
+    """Fact rows with their UTC day, and one row per run (UTC day) in order."""
+    rows = feed.rows(visible, keep_epoch=True).withColumn("_day", day_index(EPOCH))
+    envelopes = visible.groupBy(day_index(EPOCH).alias("_day")).agg(F.count(F.lit(1)).alias("envelopes"))
     loaded = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("rows"), F.max(EPOCH).alias("_hi"))
     days = Window.orderBy("_day")
     so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.lit(cursor).cast("bigint")
-    return (
+    runs = (
         envelopes.join(loaded, "_day", "left")
         .select(
             "_day",
@@ -162,24 +155,38 @@ def replay_runs(landing: DataFrame, feed: Feed, cursor: int | None) -> DataFrame
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         )
     )
+    return rows, runs
+
+
+def replay_runs(landing: DataFrame, feed: Feed, cursor: int | None) -> DataFrame:
+    """The day-by-day catch-up from ``cursor`` as one plan, one row per run.
+
+    Runs are the UTC days holding visible rows above the cursor, in order. A run
+    takes that day's rows; its cursor afterwards is the greatest stamp loaded so
+    far (unchanged by a day whose rows all fail). Per-day totals are computed in
+    one distributed pass; only the per-day rows meet in the final running max.
+    """
+    return _runs_from(versions_after(landing, feed.version_order, cursor), feed, cursor)[1]
 
 
 def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFrame:
     """Catch up ``feed`` one UTC day at a time; returns ``run, high_water, envelopes, rows``.
 
+    The visible rows above the cursor are shuffled once and checkpointed; the
+    run table (one row per day) and the fact rows both come from that batch.
     Each run's rows go to their own batch, keyed by the cursor the run started
     from, and a cursor row is stored for every run, in run order.
     """
     spark = warehouse.spark
     lo = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
-    runs = replay_runs(landing, feed, lo).checkpoint(eager=True)
+    visible = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
+    rows, runs = _runs_from(visible, feed, lo)
+    runs = runs.checkpoint(eager=True)
     starts = runs.select(
         "_day", F.coalesce(F.lag("high_water").over(Window.orderBy("_day")), F.lit(lo).cast("bigint")).alias("_from")
     )
-    visible = versions_after(landing, feed.version_order, lo)
-    rows = feed.rows(visible, keep_epoch=True).withColumn("_day", day_index(EPOCH)).join(starts, "_day")
     key = F.concat(F.lit(f"{feed.name}-from-"), F.coalesce(F.col("_from").cast("string"), F.lit("none")))
-    warehouse.append(feed.facts, rows, key, columns=feed.fact_schema.fieldNames())
+    warehouse.append(feed.facts, rows.join(starts, "_day"), key, columns=feed.fact_schema.fieldNames())
     marks = [r["high_water"] for r in runs.orderBy("run").select("run", "high_water").collect()
              if r["high_water"] is not None]
     if marks and marks[-1] != lo:

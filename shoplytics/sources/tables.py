@@ -169,6 +169,10 @@ class Warehouse:
                 .parquet(self._batches_dir(name, self.version(name)))
             )
 
+    def compact(self, name: str, schema: StructType) -> int:
+        """Fold the base and every appended batch into one new snapshot (fewer, larger files)."""
+        return self.replace(name, self.read(name, schema))
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new snapshot; it becomes visible only once fully committed."""
         with self._lock(name):

@@ -185,3 +185,18 @@ def test_feed_lag(spark, folder):
         g = got[k]
         assert (g.records, g.accepted, g.late, g.max_lag_seconds) == (e["records"], e["accepted"], e["late"], e["lag"])
         assert g.first_broker_ts.replace(tzinfo=None) == e["first"].replace(tzinfo=None)
+
+
+def test_quarantine_summary(spark, folder):
+    keys = {"order_topic": ORDER_KEYS, "view_product_topic": VIEW_KEYS}
+    expected = collections.Counter()
+    for r in _table(folder, "messages"):
+        if r["topic"] in keys:
+            reason, _ = _judge(r["value"], keys[r["topic"]])
+        else:
+            reason, _ = _judge(r["value"], [])
+            reason = reason or "unknown_topic"
+        if reason:
+            expected[(r["topic"], r["partition_id"], r["broker_ts"].date(), reason)] += 1
+    got = {(r.topic, r.partition_id, r.day, r.reason): r.records for r in jobs.quarantine_summary(spark, folder).collect()}
+    assert got == dict(expected)

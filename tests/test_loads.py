@@ -172,3 +172,29 @@ def test_partial_snapshot_is_invisible(spark, tmp_path):
     # A snapshot folder without its commit marker, as a failed write leaves it.
     os.makedirs(os.path.join(str(tmp_path / "partial"), "t", f"v={v + 1}", "data"))
     assert wh.version("t") == v
+
+
+def test_backlog_matches_runs_and_next_cursor(spark, sf001):
+    backlog = {(r.feed, r.day): r for r in jobs.load_backlog_by_day(spark, sf001).collect()}
+    nxt = {r.feed: r for r in jobs.next_cursors(spark, sf001).collect()}
+    for feed in ("orders", "views"):
+        mine = [r for (f, _), r in backlog.items() if f == feed]
+        assert sum(r.rows for r in mine) == nxt[feed].new_rows
+    replay = jobs.replay_loads_views(spark, sf001).collect()
+    views = [r for (f, _), r in backlog.items() if f == "views"]
+    assert sum(r.envelopes for r in views) == sum(r.envelopes for r in replay)
+    assert sorted(r.rows for r in views) == sorted(r.rows for r in replay)
+    rejected = jobs.view_load_rejects(spark, sf001).where(
+        epoch_seconds("timestamp") > nxt["views"].cursor).count()
+    assert sum(r.rejects for r in views) == rejected
+
+
+def test_compact_folds_batches(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "compact"))
+    wh.append("t", spark.createDataFrame([(1,), (2,)], "x int"), "a")
+    wh.append("t", spark.createDataFrame([(3,)], "x int"), "b")
+    schema = spark.createDataFrame([(1,)], "x int").schema
+    wh.compact("t", schema)
+    assert wh.read_batches("t", schema) is None
+    wh.append("t", spark.createDataFrame([(4,)], "x int"), "c")
+    assert sorted(r.x for r in wh.read("t", schema).collect()) == [1, 2, 3, 4]
