@@ -195,14 +195,19 @@ def source_mix_by_category(view_data: DataFrame, catalogue: DataFrame) -> DataFr
     )
 
 
-def bought_together_pairs(order_data: DataFrame, min_orders: int = 3) -> DataFrame:
+PAIR_CHUNK = 256
+
+
+def bought_together_pairs(order_data: DataFrame, min_orders: int = 3, chunk: int = PAIR_CHUNK) -> DataFrame:
     """Product pairs held together by at least ``min_orders`` orders.
 
     Only products held by ``min_orders`` orders can belong to such a pair, so
-    the basket rows are pruned to those first (a semi join against per-product
-    support). Pairs are then counted by a self join on the order id, partially
-    aggregated before their shuffle; adaptive skew-join splitting spreads an
-    order with many products over several tasks.
+    baskets are first pruned to those (a semi join against per-product
+    support). Each order's remaining products are then cut into hash chunks of
+    about ``chunk`` products, and pairs are built per (order, chunk pair): a
+    basket of any size is spread over many tasks of bounded work, while an
+    ordinary basket stays one chunk. Pair counts pre-aggregate before their
+    shuffle.
     """
     baskets = (
         order_data.where(F.col("orderid").isNotNull() & F.col("productid").isNotNull())
@@ -210,9 +215,15 @@ def bought_together_pairs(order_data: DataFrame, min_orders: int = 3) -> DataFra
     )
     frequent = baskets.groupBy("productid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     kept = baskets.join(frequent.select("productid"), "productid", "left_semi")
-    a = kept.select("orderid", F.col("productid").alias("product_a"))
-    b = kept.select("orderid", F.col("productid").alias("product_b"))
-    pairs = a.join(b, "orderid").where(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("orderid").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_chunks"))
+    placed = kept.join(sizes.where(F.col("_chunks") >= 1), "orderid").withColumn(
+        "_chunk", F.pmod(F.xxhash64("productid"), F.col("_chunks")).cast("int"))
+    others = F.sequence(F.lit(0), F.col("_chunks") - 1)
+    a = placed.select("orderid", F.col("productid").alias("product_a"), F.col("_chunk").alias("_ca"),
+                      F.explode(others).alias("_cb"))
+    b = placed.select("orderid", F.col("productid").alias("product_b"), F.col("_chunk").alias("_cb"),
+                      F.explode(others).alias("_ca"))
+    pairs = a.join(b, ["orderid", "_ca", "_cb"]).where(F.col("product_a") < F.col("product_b"))
     return (
         pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)

@@ -39,3 +39,24 @@ def test_matches_brute_force(spark):
     got = {r.source: (r.views, r.converted) for r in view_to_order_attribution(
         spark.createDataFrame(views, VIEW_DATA), spark.createDataFrame(orders, ORDER_DATA)).collect()}
     assert got == _brute(views, orders)
+
+
+def test_pairs_chunked_equal_unchunked(spark):
+    # Baskets made up for the test: one large order among small ones.
+    from shoplytics.plans.reports import bought_together_pairs
+
+    rng = random.Random(3)
+    rows = []
+    for order in range(40):
+        size = 60 if order < 4 else rng.randint(1, 6)
+        for p in rng.sample(range(80), size):
+            rows.append(("order", f"m{order}", "u", order, f"p{p:02d}", 1, "1"))
+    df = spark.createDataFrame(rows, ORDER_DATA)
+    small_chunks = {tuple(r) for r in bought_together_pairs(df, chunk=7).collect()}
+    one_chunk = {tuple(r) for r in bought_together_pairs(df, chunk=10**6).collect()}
+    baskets = collections.defaultdict(set)
+    for r in rows:
+        baskets[r[3]].add(r[4])
+    count = collections.Counter((a, b) for items in baskets.values() for a in items for b in items if a < b)
+    expected = {(a, b, n) for (a, b), n in count.items() if n >= 3}
+    assert small_chunks == one_chunk == expected
