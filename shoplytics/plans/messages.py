@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.messages import encode_json
@@ -12,14 +12,19 @@ from shoplytics.schemas import ORDER_TOPIC, VIEW_TOPIC
 TOPICS = {"orders": ORDER_TOPIC, "views": VIEW_TOPIC}
 
 
-def _clock_text(clock) -> F.Column:
+def _clock_text(clock) -> Column:
+    """Whole epoch seconds as text: from an int, a timestamp Column, or now when None."""
     if clock is None:
         return F.unix_timestamp(F.current_timestamp()).cast("string")
+    if isinstance(clock, Column):
+        return F.unix_timestamp(clock).cast("string")
     return F.lit(int(clock)).cast("string")
 
 
-def order_messages(order_events: DataFrame, clock: int | None = None) -> DataFrame:
-    """One JSON message per order event, stamped with ``clock`` (epoch seconds; now when None).
+def order_messages(order_events: DataFrame, clock=None) -> DataFrame:
+    """One JSON message per order event, stamped with ``clock``.
+
+    ``clock`` is whole epoch seconds, a timestamp Column, or None for now.
 
     ``lineitems`` travels as a JSON string holding the array's JSON text; NULLs
     are JSON null. Fields the feed does not carry are dropped.
@@ -36,7 +41,7 @@ def order_messages(order_events: DataFrame, clock: int | None = None) -> DataFra
     )
 
 
-def view_messages(view_events: DataFrame, clock: int | None = None) -> DataFrame:
+def view_messages(view_events: DataFrame, clock=None) -> DataFrame:
     """One JSON message per view event; ``properties`` and ``context`` as JSON text."""
     envelope = view_events.select(
         "event", "messageid", "userid",
