@@ -49,8 +49,26 @@ def _orders_and_catalogue(spark, tables_dir):
 
 
 # -- marts and their source relations ---------------------------------------
+def _publish_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Replace the mart table in full; return the mart, in its order.
+
+    The sorted mart is checkpointed once; the table is written from that
+    checkpoint and the same checkpoint is returned, so nothing is computed twice.
+    """
+    wh = Warehouse(spark, f"{new_run_dir(spark, name)}/warehouse")
+    done = mart.checkpoint(eager=True)
+    wh.replace(name, done)
+    return done
+
+
+def _publish_view(spark: SparkSession, name: str, view: DataFrame) -> DataFrame:
+    """Publish ``view`` under ``name``, replacing the previous one."""
+    view.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.most_viewed_products(*_views_and_catalogue(spark, tables_dir))
+    return _publish_mart(spark, "most_viewed_products", marts.most_viewed_products(*_views_and_catalogue(spark, tables_dir)))
 
 
 def most_viewed_products_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +76,7 @@ def most_viewed_products_by_source(spark: SparkSession, tables_dir: str) -> Data
 
 
 def ranked_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.ranked_views(*_views_and_catalogue(spark, tables_dir))
+    return _publish_view(spark, "ranked_views", marts.ranked_views(*_views_and_catalogue(spark, tables_dir)))
 
 
 def enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +84,7 @@ def enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.most_bought_products(*_orders_and_catalogue(spark, tables_dir))
+    return _publish_mart(spark, "most_bought_products", marts.most_bought_products(*_orders_and_catalogue(spark, tables_dir)))
 
 
 def most_bought_products_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,11 +92,12 @@ def most_bought_products_by_units(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def most_bought_products_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.most_bought_products_as_written(*_orders_and_catalogue(spark, tables_dir))
+    mart = marts.most_bought_products_as_written(*_orders_and_catalogue(spark, tables_dir))
+    return _publish_mart(spark, "most_bought_products", mart)
 
 
 def ranked_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.ranked_purchases(*_orders_and_catalogue(spark, tables_dir))
+    return _publish_view(spark, "ranked_purchases", marts.ranked_purchases(*_orders_and_catalogue(spark, tables_dir)))
 
 
 def ranked_purchases_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -198,3 +198,12 @@ def test_compact_folds_batches(spark, tmp_path):
     assert wh.read_batches("t", schema) is None
     wh.append("t", spark.createDataFrame([(4,)], "x int"), "c")
     assert sorted(r.x for r in wh.read("t", schema).collect()) == [1, 2, 3, 4]
+
+
+def test_mart_jobs_replace_tables_and_publish_views(spark, sf001):
+    mart = jobs.most_viewed_products(spark, sf001)
+    assert mart.count() == 90
+    published = jobs.ranked_purchases(spark, sf001).count()
+    assert spark.table("ranked_purchases").count() == published
+    jobs.ranked_views(spark, sf001)
+    assert spark.table("ranked_views").columns == ["view_count", "productid", "category", "rn"]

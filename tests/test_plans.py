@@ -3,6 +3,25 @@
 import pytest
 
 from shoplytics import jobs
+from shoplytics.plans import marts, reports
+from shoplytics.schemas import ORDER_DATA, PRODUCT_CATEGORY, VIEW_DATA
+from shoplytics.sources.tables import TableFolder
+
+
+def _lazy(spark, folder, name):
+    """The lazy plan of a query (jobs that write return their written result instead)."""
+    t = TableFolder(spark, folder)
+    views, orders, cat = t.read("view_data", VIEW_DATA), t.read("order_data", ORDER_DATA), t.read(
+        "product_category", PRODUCT_CATEGORY)
+    plans = {
+        "most_viewed_products": lambda: marts.most_viewed_products(views, cat),
+        "most_bought_products": lambda: marts.most_bought_products(orders, cat),
+        "most_bought_products_as_written": lambda: marts.most_bought_products_as_written(orders, cat),
+        "ranked_views": lambda: marts.ranked_views(views, cat),
+        "ranked_purchases": lambda: marts.ranked_purchases(orders, cat),
+        "daily_most_viewed_products": lambda: reports.daily_most_viewed_products(views, cat),
+    }
+    return plans[name]() if name in plans else getattr(jobs, name)(spark, folder)
 
 
 def _plan(df):
@@ -19,7 +38,7 @@ MARTS = ["most_viewed_products", "most_bought_products", "most_bought_products_b
 
 @pytest.mark.parametrize("name", MARTS)
 def test_marts_cut_with_a_group_limit(spark, sf001, name):
-    plan = _optimized(getattr(jobs, name)(spark, sf001))
+    plan = _optimized(_lazy(spark, sf001, name))
     assert "WindowGroupLimit" in plan
 
 
@@ -35,13 +54,13 @@ READ_ONLY = MARTS + ["ranked_views", "ranked_purchases", "ranked_purchases_as_wr
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_rows_nor_pair_loops(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+    plan = _plan(_lazy(spark, sf001, name))
     for node in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert node not in plan, node
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.most_viewed_products(spark, sf001))
+    plan = _plan(_lazy(spark, sf001, "most_viewed_products"))
     assert "ReadSchema: struct<productid:string,categoryid:string>" in plan
     plan = _plan(jobs.order_summaries(spark, sf001))
     assert "PushedFilters: [IsNotNull(orderid)]" in plan
