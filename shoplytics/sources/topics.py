@@ -42,13 +42,16 @@ def read_messages(spark: SparkSession, source, topic: str | None = None) -> Data
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
-def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of appended files.
 
     A table stored as one file is watched through its folder with a file-name
-    filter, since a file stream needs a directory.
+    filter, since a file stream needs a directory. ``max_files_per_trigger``
+    bounds each micro-batch, so a long backlog is consumed in several batches.
     """
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.rstrip("/").endswith(".parquet"):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -56,7 +59,11 @@ def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, source, topic: str, max_per_trigger: int | None = None) -> DataFrame:
-    """Records of one topic as a stream, from the earliest offset."""
+    """Records of one topic as a stream, from the earliest offset.
+
+    ``max_per_trigger`` bounds each micro-batch: offsets for Kafka, files for a
+    table of broker records.
+    """
     if _is_kafka(source):
         reader = (
             spark.readStream.format("kafka").options(**source)
@@ -65,7 +72,7 @@ def stream_messages(spark: SparkSession, source, topic: str, max_per_trigger: in
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return _from_kafka(reader.load())
-    return stream_table(spark, source, MESSAGE).where(F.col("topic") == topic)
+    return stream_table(spark, source, MESSAGE, max_per_trigger).where(F.col("topic") == topic)
 
 
 def write_messages(messages: DataFrame, target) -> None:

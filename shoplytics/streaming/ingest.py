@@ -45,8 +45,12 @@ QUARANTINE = StructType(list(MESSAGE.fields) + [StructField("reason", MESSAGE["t
 
 
 def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, checkpoint: str,
-                timeout: float | None = None) -> RunReport:
-    """Consume the feed's topic from the earliest offset into landing and quarantine."""
+                timeout: float | None = None, max_per_trigger: int | None = None) -> RunReport:
+    """Consume the feed's topic from the earliest offset into landing and quarantine.
+
+    Each micro-batch is judged once and kept (memory, spilling to disk) for its
+    two writes; ``max_per_trigger`` bounds a batch when a long backlog waits.
+    """
     schema = landed_schema(feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +64,7 @@ def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, ch
         judged.unpersist()
 
     writer = (
-        stream_messages(spark, source, TOPICS[feed]).writeStream
+        stream_messages(spark, source, TOPICS[feed], max_per_trigger).writeStream
         .queryName(f"ingest_{feed}_{int(time.time() * 1000)}")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)

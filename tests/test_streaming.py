@@ -112,3 +112,26 @@ def test_loads_prune_ingested_landing_by_stamp_day(spark, tables, tmp_path):
     assert _multiset(pruned.read("order_data", ORDER_DATA)) == _multiset(plain.read("order_data", ORDER_DATA))
     plan = loads.versions_after(landed, loads.ORDERS.version_order, a.cursor)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(stamp_day" in plan and f">= {a.cursor // 86400}" in plan
+
+
+def test_scheduled_rounds_resume_from_checkpoint(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    report = ingest.scheduled_ingest(spark, tables.path("messages"), wh, str(tmp_path / "c"), rounds=2,
+                                     every_seconds=0)
+    rows = {(r["round"], r.feed): r for r in report.collect()}
+    assert set(rows) == {(1, "orders"), (1, "views"), (2, "orders"), (2, "views")}
+    for feed in ("orders", "views"):
+        assert rows[(1, feed)].caught_up and rows[(2, feed)].caught_up
+        assert rows[(2, feed)].input_rows == 0
+        assert rows[(1, feed)].landed_rows == rows[(2, feed)].landed_rows > 0
+
+
+def test_bounded_micro_batches(spark, tables, tmp_path):
+    folder = str(tmp_path / "topic")
+    tables.read("messages", MESSAGE).repartition(4).write.parquet(folder)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    report = ingest.ingest_feed(spark, folder, "orders", wh, str(tmp_path / "c"), max_per_trigger=1)
+    assert report.batches >= 2
+    expected = ingest.ingest_feed(spark, tables.path("messages"), "orders", Warehouse(spark, str(tmp_path / "w2")),
+                                  str(tmp_path / "c2"))
+    assert expected.input_rows == report.input_rows
