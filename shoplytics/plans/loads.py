@@ -177,7 +177,6 @@ def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFra
     Each run's rows go to their own batch, keyed by the cursor the run started
     from, and a cursor row is stored for every run, in run order.
     """
-    spark = warehouse.spark
     lo = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
     visible = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
     rows, runs = _runs_from(visible, feed, lo)
@@ -187,10 +186,13 @@ def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFra
     )
     key = F.concat(F.lit(f"{feed.name}-from-"), F.coalesce(F.col("_from").cast("string"), F.lit("none")))
     warehouse.append(feed.facts, rows.join(starts, "_day"), key, columns=feed.fact_schema.fieldNames())
-    marks = [r["high_water"] for r in runs.orderBy("run").select("run", "high_water").collect()
-             if r["high_water"] is not None]
-    if marks and marks[-1] != lo:
-        warehouse.append("load_cursors", cursor_rows(spark, feed.name, marks), f"{feed.name}-replay-from-{lo}")
+    # One cursor row per run, stamped in run order (a microsecond apart).
+    marks = runs.where(F.col("high_water").isNotNull()).select(
+        F.lit(feed.name).alias("feed"),
+        "high_water",
+        F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.col("run")).alias("written_at"),
+    )
+    warehouse.append("load_cursors", marks, f"{feed.name}-replay-from-{lo}")
     return runs.orderBy("run").drop("_day")
 
 
