@@ -21,15 +21,31 @@ def epoch(stamp):
     return value if -(2**63) <= value < 2**63 else None
 
 
+def _single_to_double(raw: str) -> str:
+    """The body of a single-quoted string as the body of a JSON string."""
+    out, i = [], 0
+    while i < len(raw):
+        c = raw[i]
+        if c == "\\" and i + 1 < len(raw):
+            nxt = raw[i + 1]
+            out.append("'" if nxt == "'" else c + nxt)
+            i += 2
+            continue
+        out.append('\\"' if c == '"' else c)
+        i += 1
+    return "".join(out)
+
+
 def _to_json(text: str) -> str:
     """Rewrite single-quoted strings as JSON strings; everything else is kept."""
     out = []
     for m in _TOKEN.finditer(text):
         if m.group(3) is not None:
             out.append(m.group(3))
+        elif m.group(1) is not None:
+            out.append('"' + _single_to_double(m.group(1)) + '"')
         else:
-            raw = m.group(1) if m.group(1) is not None else m.group(2)
-            out.append(json.dumps(json.loads('"' + raw.replace("\\'", "'") + '"')))
+            out.append('"' + m.group(2) + '"')
     return "".join(out)
 
 
