@@ -31,6 +31,7 @@ from shoplytics.operators.landing import (
 )
 from shoplytics.plans import marts
 from shoplytics.schemas import LOAD_CURSORS, MOST_BOUGHT, MOST_VIEWED, ORDER_DATA, VIEW_DATA
+from shoplytics.session import work_root
 from shoplytics.sources.tables import Warehouse
 
 
@@ -121,6 +122,7 @@ def _new_rejects(warehouse: Warehouse, feed: Feed, rejects: DataFrame, key: str)
 def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> LoadResult:
     """Append the rows stamped above the feed's cursor, then advance the cursor."""
     spark = warehouse.spark
+    work_root(spark)
     lo = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
     key = _batch_key(feed, lo)
     # One reliable checkpoint of the visible batch feeds both writes without
@@ -177,6 +179,7 @@ def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFra
     Each run's rows go to their own batch, keyed by the cursor the run started
     from, and a cursor row is stored for every run, in run order.
     """
+    work_root(warehouse.spark)
     lo = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
     visible = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
     rows, runs = _runs_from(visible, feed, lo)

@@ -47,7 +47,10 @@ def build_session(app_name: str = "shoplytics", master: str | None = None, conf:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when none is set."""
+    """The shared folder named by ``spark.checkpoint.dir``; fails when none is set.
+
+    Also registers it for ``DataFrame.checkpoint`` when the context has none yet.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
