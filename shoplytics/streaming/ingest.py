@@ -11,6 +11,7 @@ partition. No watermark is used, so a late message is never dropped.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,11 +97,16 @@ def scheduled_ingest(spark: SparkSession, source, warehouse: Warehouse, checkpoi
     checkpoint in the next round. Returns one row per feed and round.
     """
     budgets = budgets or INGEST_BUDGET_SECONDS
+    feeds = ("orders", "views")
     rows = []
     for round_no in range(1, rounds + 1):
         started = time.time()
-        for feed in ("orders", "views"):
-            report = ingest_feed(spark, source, feed, warehouse, f"{checkpoint_root}/{feed}", budgets[feed])
+        with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+            reports = list(pool.map(
+                lambda feed: ingest_feed(spark, source, feed, warehouse, f"{checkpoint_root}/{feed}", budgets[feed]),
+                feeds,
+            ))
+        for feed, report in zip(feeds, reports):
             landed = visible_landing(warehouse, feed).count()
             rows.append((round_no, feed, report.seconds, report.batches, report.input_rows, report.caught_up, landed))
         if round_no < rounds:
