@@ -261,3 +261,78 @@ LATEST_ORDER_LANDING_SQL = _latest_sql(
     "order_landing", ORDER_VERSION_ORDER, ["event", "messageid", "userid", "lineitems", "orderid", "timestamp"])
 LATEST_VIEW_LANDING_SQL = _latest_sql(
     "view_landing", VIEW_VERSION_ORDER, ["event", "messageid", "userid", "properties", "context", "timestamp"])
+
+
+def _epoch_sql(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({c}) AS BIGINT) END)"
+
+
+def _items_sql(c: str) -> str:
+    """Payload text as a list of JSON items: quotes ' read as ", only arrays of objects or one object."""
+    j = f"(CASE WHEN json_valid(replace({c}, '''', '\"')) THEN replace({c}, '''', '\"')::JSON END)"
+    listed = f"(CASE WHEN json_type({j}) = 'OBJECT' THEN [{j}] WHEN json_type({j}) = 'ARRAY' THEN from_json({j}, '[\"JSON\"]') END)"
+    return (f"(CASE WHEN len(list_filter({listed}, lambda x: x IS NOT NULL AND json_type(x) <> 'OBJECT')) = 0 "
+            f"THEN {listed} END)")
+
+
+_INT32_SQL = ("(CASE WHEN json_type(item, '$.quantity') IN ('BIGINT', 'UBIGINT') AND "
+              "TRY_CAST(json_extract(item, '$.quantity') AS HUGEINT) BETWEEN -2147483648 AND 2147483647 "
+              "THEN CAST(json_extract(item, '$.quantity') AS INTEGER) END)")
+
+
+def _cursor_sql(feed: str) -> str:
+    return f"(SELECT arg_max(high_water, written_at) FROM load_cursors WHERE feed = '{feed}')"
+
+
+def order_lines_sql(above: str | None, envelopes: str = LATEST_ORDER_LANDING_SQL) -> str:
+    """SQL flattening order ``envelopes`` into order lines stamped above ``above`` (no bound when None)."""
+    bound = "" if above is None else f" AND ep > {above}"
+    return f"""
+SELECT event, messageid, userid, orderid, json_extract_string(item, '$.productid') AS productid,
+       {_INT32_SQL} AS quantity, CAST(ep AS VARCHAR) AS timestamp
+FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('lineitems')} AS items FROM ({envelopes}))
+     , unnest(items) AS u(item)
+WHERE ep IS NOT NULL AND items IS NOT NULL{bound}
+"""
+
+
+def view_rows_sql(above: str | None, envelopes: str = LATEST_VIEW_LANDING_SQL) -> str:
+    """SQL flattening view ``envelopes`` into view rows stamped above ``above`` (no bound when None)."""
+    bound = "" if above is None else f" AND ep > {above}"
+    return f"""
+SELECT CAST(ep AS VARCHAR) AS timestamp, event, messageid, userid,
+       json_extract_string(p, '$.productid') AS productid, json_extract_string(s, '$.source') AS source
+FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('properties')} AS ps, {_items_sql('context')} AS cs
+      FROM ({envelopes})), unnest(ps) AS a(p), unnest(cs) AS b(s)
+WHERE ep IS NOT NULL AND ps IS NOT NULL AND cs IS NOT NULL{bound}
+"""
+
+
+FLATTEN_ORDERS_SQL = order_lines_sql(None)
+FLATTEN_VIEWS_SQL = view_rows_sql(None)
+LOAD_ORDERS_SQL = order_lines_sql(_cursor_sql("orders"))
+LOAD_VIEWS_SQL = view_rows_sql(_cursor_sql("views"))
+
+ORDER_LOAD_REJECTS_SQL = f"""
+SELECT messageid, CASE WHEN ep IS NULL THEN 'timestamp' ELSE 'payload' END AS reason, lineitems, timestamp
+FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('lineitems')} AS items FROM ({LATEST_ORDER_LANDING_SQL}))
+WHERE ep IS NULL OR items IS NULL OR len(items) = 0
+"""
+
+VIEW_LOAD_REJECTS_SQL = f"""
+SELECT messageid,
+       CASE WHEN ep IS NULL THEN 'timestamp' WHEN ps IS NULL OR len(ps) = 0 THEN 'properties' ELSE 'context' END AS reason,
+       properties, context, timestamp
+FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('properties')} AS ps, {_items_sql('context')} AS cs
+      FROM ({LATEST_VIEW_LANDING_SQL}))
+WHERE ep IS NULL OR ps IS NULL OR len(ps) = 0 OR cs IS NULL OR len(cs) = 0
+"""
+
+NEXT_CURSORS_SQL = f"""
+SELECT 'orders' AS feed, {_cursor_sql('orders')} AS cursor,
+       coalesce(max(CAST(timestamp AS BIGINT)), {_cursor_sql('orders')}) AS high_water, count(*) AS new_rows
+FROM ({LOAD_ORDERS_SQL})
+UNION ALL
+SELECT 'views', {_cursor_sql('views')}, coalesce(max(CAST(timestamp AS BIGINT)), {_cursor_sql('views')}), count(*)
+FROM ({LOAD_VIEWS_SQL})
+"""

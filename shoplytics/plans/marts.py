@@ -182,11 +182,28 @@ _MART_ORDER_SQL = (
     "TRY_CAST(NULLIF(regexp_extract(category, '[0-9]+'), '') AS BIGINT) ASC NULLS LAST, category ASC NULLS LAST, rn"
 )
 
-ENRICHED_VIEWS_SQL = f"""
+def enriched_views_sql(views: str = "view_data") -> str:
+    """SQL of the distinct enriched view rows over the relation ``views``."""
+    return f"""
 SELECT DISTINCT v.event, v.messageid, v.userid, v.productid, v.source, c.categoryid, v.timestamp
-FROM view_data v LEFT JOIN ({_CATALOGUE_SQL}) c ON v.productid = c.productid
+FROM {views} v LEFT JOIN ({_CATALOGUE_SQL}) c ON v.productid = c.productid
 """
 
+
+def most_viewed_products_sql(views: str = "view_data") -> str:
+    """SQL of the most viewed mart over the relation ``views``."""
+    return f"""
+SELECT view_count, productid, category FROM (
+  SELECT view_count, productid, category,
+         row_number() OVER (PARTITION BY category ORDER BY view_count DESC, productid ASC NULLS LAST) AS rn
+  FROM (SELECT count(productid) AS view_count, productid, categoryid AS category
+        FROM ({enriched_views_sql(views)}) GROUP BY productid, categoryid))
+WHERE rn <= 10 ORDER BY {_MART_ORDER_SQL}
+"""
+
+
+ENRICHED_VIEWS_SQL = enriched_views_sql()
+
 ENRICHED_ORDERS_SQL = f"""
 SELECT DISTINCT o.event, o.messageid, o.userid, o.orderid, o.productid, o.quantity, c.categoryid, o.timestamp
 FROM order_data o LEFT JOIN ({_CATALOGUE_SQL}) c ON o.productid = c.productid

@@ -21,7 +21,7 @@ from shoplytics.operators.landing import EPOCH
 from shoplytics.plans.loads import ORDERS, VIEWS
 from shoplytics.schemas import MOST_VIEWED
 from shoplytics.sources.tables import Warehouse
-from shoplytics.streaming.loads import landing_stream
+from shoplytics.streaming.loads import STREAM_LOAD_ORDERS_SQL, STREAM_LOAD_VIEWS_SQL, landing_stream
 from shoplytics.streaming.runner import RunReport, run_available
 
 BATCH_ID = "_batch_id"
@@ -93,3 +93,27 @@ def stream_order_units(spark: SparkSession, landing_path: str, warehouse: Wareho
     totals = rows.groupBy("productid").agg(F.count("quantity").alias("lines"), F.sum("quantity").alias("units"))
     _run_update_log(totals, "stream_order_units", warehouse, checkpoint, timeout)
     return current_result(warehouse, "stream_order_units", ORDER_UNITS, ["productid"])
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+_CATALOGUE_SQL = "SELECT DISTINCT productid, categoryid FROM product_category WHERE productid IS NOT NULL"
+
+STREAM_VIEW_COUNTS_SQL = f"""
+SELECT count(v.productid) AS view_count, v.productid, c.categoryid AS category
+FROM ({STREAM_LOAD_VIEWS_SQL}) v LEFT JOIN ({_CATALOGUE_SQL}) c ON v.productid = c.productid
+GROUP BY v.productid, c.categoryid
+"""
+
+STREAM_HOURLY_CATEGORY_VIEWS_SQL = f"""
+SELECT category, epoch_ms((ep - ((ep % 3600) + 3600) % 3600) * 1000) AS hour_start, count(*) AS views
+FROM (SELECT c.categoryid AS category, CAST(v.timestamp AS BIGINT) AS ep
+      FROM ({STREAM_LOAD_VIEWS_SQL}) v LEFT JOIN ({_CATALOGUE_SQL}) c ON v.productid = c.productid
+      WHERE v.productid IS NOT NULL)
+WHERE ep BETWEEN -62135596800 AND 253402300799
+GROUP BY 1, 2
+"""
+
+STREAM_ORDER_UNITS_SQL = f"""
+SELECT productid, count(quantity) AS lines, CAST(sum(quantity) AS BIGINT) AS units
+FROM ({STREAM_LOAD_ORDERS_SQL}) WHERE productid IS NOT NULL GROUP BY productid
+"""

@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.plans import marts
-from shoplytics.plans.loads import Feed
+from shoplytics.plans.loads import Feed, order_lines_sql, view_rows_sql
 from shoplytics.schemas import ORDER_ENVELOPE, VIEW_DATA, VIEW_ENVELOPE
 from shoplytics.sources.tables import Warehouse
 from shoplytics.sources.topics import stream_table
@@ -55,3 +55,13 @@ def stream_most_viewed(spark: SparkSession, landing_path: str, feed: Feed, catal
         .foreachBatch(write).option("checkpointLocation", checkpoint)
     )
     return run_available(writer, timeout)[1]
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+# Over the whole landing table a stream load gives every landed row's
+# flattening, repeats included.
+STREAM_LOAD_ORDERS_SQL = order_lines_sql(None, "SELECT * FROM order_landing")
+STREAM_LOAD_VIEWS_SQL = view_rows_sql(None, "SELECT * FROM view_landing")
+STREAM_MOST_VIEWED_PRODUCTS_SQL = marts.most_viewed_products_sql(
+    f"(SELECT * FROM view_data UNION ALL {STREAM_LOAD_VIEWS_SQL})"
+)

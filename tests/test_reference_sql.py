@@ -8,6 +8,8 @@ import pytest
 
 from shoplytics import jobs
 from shoplytics.plans import audits, loads, marts, reports
+from shoplytics.streaming import aggregates as stream_aggregates
+from shoplytics.streaming import loads as stream_loads
 
 TABLES = ["order_events", "view_events", "messages", "order_landing", "view_landing", "order_data", "view_data",
           "product_category", "load_cursors"]
@@ -42,6 +44,19 @@ CASES = {
     "duplicate_landing_messages": audits.DUPLICATE_LANDING_MESSAGES_SQL,
     "latest_order_landing": loads.LATEST_ORDER_LANDING_SQL,
     "latest_view_landing": loads.LATEST_VIEW_LANDING_SQL,
+    "flatten_orders": loads.FLATTEN_ORDERS_SQL,
+    "flatten_views": loads.FLATTEN_VIEWS_SQL,
+    "load_orders": loads.LOAD_ORDERS_SQL,
+    "load_views": loads.LOAD_VIEWS_SQL,
+    "order_load_rejects": loads.ORDER_LOAD_REJECTS_SQL,
+    "view_load_rejects": loads.VIEW_LOAD_REJECTS_SQL,
+    "next_cursors": loads.NEXT_CURSORS_SQL,
+    "stream_load_orders": stream_loads.STREAM_LOAD_ORDERS_SQL,
+    "stream_load_views": stream_loads.STREAM_LOAD_VIEWS_SQL,
+    "stream_most_viewed_products": stream_loads.STREAM_MOST_VIEWED_PRODUCTS_SQL,
+    "stream_view_counts": stream_aggregates.STREAM_VIEW_COUNTS_SQL,
+    "stream_hourly_category_views": stream_aggregates.STREAM_HOURLY_CATEGORY_VIEWS_SQL,
+    "stream_order_units": stream_aggregates.STREAM_ORDER_UNITS_SQL,
 }
 ORDERED = {"most_viewed_products", "most_bought_products", "most_bought_products_by_units",
            "most_bought_products_as_written"}
