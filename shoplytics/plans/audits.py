@@ -9,7 +9,17 @@ from shoplytics.functions.epoch import epoch_seconds, utc_day, within_calendar
 from shoplytics.functions.messages import field_text
 from shoplytics.operators.landing import EPOCH, duplicate_messages, versions_after
 from shoplytics.operators.messages import judge_by_topic
-from shoplytics.plans.loads import Feed, flatten_all
+from shoplytics.plans.loads import (
+    FLATTEN_ORDERS_SQL,
+    FLATTEN_VIEWS_SQL,
+    Feed,
+    cursor_sql,
+    epoch_sql,
+    flatten_all,
+    order_lines_sql,
+    view_rows_sql,
+    visible_above_sql,
+)
 
 LATE_AFTER_SECONDS = 3600
 
@@ -143,3 +153,45 @@ SELECT 'views', messageid, count(*), count(DISTINCT (event, messageid, userid, p
        count(DISTINCT timestamp)
 FROM view_landing WHERE messageid IS NOT NULL GROUP BY messageid HAVING count(*) > 1
 """
+
+
+def _backlog_sql(feed: str) -> str:
+    visible = visible_above_sql(feed)
+    rows = (order_lines_sql if feed == "orders" else view_rows_sql)(None, f"SELECT * EXCLUDE (ep) FROM ({visible})")
+    return f"""
+SELECT '{feed}' AS feed,
+       CASE WHEN ep BETWEEN -62135596800 AND 253402300799
+            THEN DATE '1970-01-01' + CAST(floor(ep / 86400) AS INTEGER) END AS day,
+       count(*) AS envelopes, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) FILTER (WHERE n IS NULL) AS rejects
+FROM ({visible}) v LEFT JOIN (SELECT messageid, count(*) AS n FROM ({rows}) GROUP BY messageid) r USING (messageid)
+GROUP BY 1, 2
+"""
+
+
+LOAD_BACKLOG_BY_DAY_SQL = _backlog_sql("orders") + " UNION ALL " + _backlog_sql("views")
+
+
+def _reconcile_sql(feed: str) -> str:
+    if feed == "orders":
+        flat, facts = FLATTEN_ORDERS_SQL, "order_data"
+        cols = ["event", "messageid", "userid", "orderid", "productid", "quantity"]
+    else:
+        flat, facts = FLATTEN_VIEWS_SQL, "view_data"
+        cols = ["event", "messageid", "userid", "productid", "source"]
+    cursor = cursor_sql(feed)
+    keep = f"ep IS NOT NULL AND ep BETWEEN -62135596800 AND 253402300799 AND ({cursor} IS NULL OR ep <= {cursor})"
+    c = ", ".join(cols)
+    return f"""
+WITH l AS (SELECT DISTINCT {c}, ep FROM (SELECT *, CAST(timestamp AS BIGINT) AS ep FROM ({flat})) WHERE {keep}),
+     f AS (SELECT DISTINCT {c}, ep FROM (SELECT *, {epoch_sql('timestamp')} AS ep FROM {facts}) WHERE {keep}),
+     g AS (SELECT {c}, ep, max(il) AS il, max(fl) AS fl FROM (
+             SELECT *, 1 AS il, 0 AS fl FROM l UNION ALL SELECT *, 0, 1 FROM f) GROUP BY ALL)
+SELECT DATE '1970-01-01' + CAST(floor(ep / 86400) AS INTEGER) AS day, CAST(sum(il) AS BIGINT) AS landed,
+       CAST(sum(fl) AS BIGINT) AS loaded, count(*) FILTER (WHERE il = 1 AND fl = 0) AS missing,
+       count(*) FILTER (WHERE fl = 1 AND il = 0) AS extra
+FROM g GROUP BY 1
+"""
+
+
+RECONCILE_ORDER_FACTS_SQL = _reconcile_sql("orders")
+RECONCILE_VIEW_FACTS_SQL = _reconcile_sql("views")

@@ -263,7 +263,8 @@ LATEST_VIEW_LANDING_SQL = _latest_sql(
     "view_landing", VIEW_VERSION_ORDER, ["event", "messageid", "userid", "properties", "context", "timestamp"])
 
 
-def _epoch_sql(c: str) -> str:
+def epoch_sql(c: str) -> str:
+    """SQL of a stamp's epoch second, NULL unless it is a valid integer text."""
     return f"(CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({c}) AS BIGINT) END)"
 
 
@@ -280,7 +281,8 @@ _INT32_SQL = ("(CASE WHEN json_type(item, '$.quantity') IN ('BIGINT', 'UBIGINT')
               "THEN CAST(json_extract(item, '$.quantity') AS INTEGER) END)")
 
 
-def _cursor_sql(feed: str) -> str:
+def cursor_sql(feed: str) -> str:
+    """SQL of a feed's current cursor."""
     return f"(SELECT arg_max(high_water, written_at) FROM load_cursors WHERE feed = '{feed}')"
 
 
@@ -290,7 +292,7 @@ def order_lines_sql(above: str | None, envelopes: str = LATEST_ORDER_LANDING_SQL
     return f"""
 SELECT event, messageid, userid, orderid, json_extract_string(item, '$.productid') AS productid,
        {_INT32_SQL} AS quantity, CAST(ep AS VARCHAR) AS timestamp
-FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('lineitems')} AS items FROM ({envelopes}))
+FROM (SELECT *, {epoch_sql('timestamp')} AS ep, {_items_sql('lineitems')} AS items FROM ({envelopes}))
      , unnest(items) AS u(item)
 WHERE ep IS NOT NULL AND items IS NOT NULL{bound}
 """
@@ -302,7 +304,7 @@ def view_rows_sql(above: str | None, envelopes: str = LATEST_VIEW_LANDING_SQL) -
     return f"""
 SELECT CAST(ep AS VARCHAR) AS timestamp, event, messageid, userid,
        json_extract_string(p, '$.productid') AS productid, json_extract_string(s, '$.source') AS source
-FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('properties')} AS ps, {_items_sql('context')} AS cs
+FROM (SELECT *, {epoch_sql('timestamp')} AS ep, {_items_sql('properties')} AS ps, {_items_sql('context')} AS cs
       FROM ({envelopes})), unnest(ps) AS a(p), unnest(cs) AS b(s)
 WHERE ep IS NOT NULL AND ps IS NOT NULL AND cs IS NOT NULL{bound}
 """
@@ -310,12 +312,12 @@ WHERE ep IS NOT NULL AND ps IS NOT NULL AND cs IS NOT NULL{bound}
 
 FLATTEN_ORDERS_SQL = order_lines_sql(None)
 FLATTEN_VIEWS_SQL = view_rows_sql(None)
-LOAD_ORDERS_SQL = order_lines_sql(_cursor_sql("orders"))
-LOAD_VIEWS_SQL = view_rows_sql(_cursor_sql("views"))
+LOAD_ORDERS_SQL = order_lines_sql(cursor_sql("orders"))
+LOAD_VIEWS_SQL = view_rows_sql(cursor_sql("views"))
 
 ORDER_LOAD_REJECTS_SQL = f"""
 SELECT messageid, CASE WHEN ep IS NULL THEN 'timestamp' ELSE 'payload' END AS reason, lineitems, timestamp
-FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('lineitems')} AS items FROM ({LATEST_ORDER_LANDING_SQL}))
+FROM (SELECT *, {epoch_sql('timestamp')} AS ep, {_items_sql('lineitems')} AS items FROM ({LATEST_ORDER_LANDING_SQL}))
 WHERE ep IS NULL OR items IS NULL OR len(items) = 0
 """
 
@@ -323,16 +325,56 @@ VIEW_LOAD_REJECTS_SQL = f"""
 SELECT messageid,
        CASE WHEN ep IS NULL THEN 'timestamp' WHEN ps IS NULL OR len(ps) = 0 THEN 'properties' ELSE 'context' END AS reason,
        properties, context, timestamp
-FROM (SELECT *, {_epoch_sql('timestamp')} AS ep, {_items_sql('properties')} AS ps, {_items_sql('context')} AS cs
+FROM (SELECT *, {epoch_sql('timestamp')} AS ep, {_items_sql('properties')} AS ps, {_items_sql('context')} AS cs
       FROM ({LATEST_VIEW_LANDING_SQL}))
 WHERE ep IS NULL OR ps IS NULL OR len(ps) = 0 OR cs IS NULL OR len(cs) = 0
 """
 
 NEXT_CURSORS_SQL = f"""
-SELECT 'orders' AS feed, {_cursor_sql('orders')} AS cursor,
-       coalesce(max(CAST(timestamp AS BIGINT)), {_cursor_sql('orders')}) AS high_water, count(*) AS new_rows
+SELECT 'orders' AS feed, {cursor_sql('orders')} AS cursor,
+       coalesce(max(CAST(timestamp AS BIGINT)), {cursor_sql('orders')}) AS high_water, count(*) AS new_rows
 FROM ({LOAD_ORDERS_SQL})
 UNION ALL
-SELECT 'views', {_cursor_sql('views')}, coalesce(max(CAST(timestamp AS BIGINT)), {_cursor_sql('views')}), count(*)
+SELECT 'views', {cursor_sql('views')}, coalesce(max(CAST(timestamp AS BIGINT)), {cursor_sql('views')}), count(*)
 FROM ({LOAD_VIEWS_SQL})
 """
+
+DEDUPE_ORDER_DATA_SQL = "SELECT DISTINCT * FROM order_data"
+DEDUPE_VIEW_DATA_SQL = "SELECT DISTINCT * FROM view_data"
+
+REFRESH_MARTS_SQL = f"""
+SELECT 'most_viewed' AS mart, view_count AS amount, productid, category
+FROM ({marts.most_viewed_products_sql(f"(SELECT * FROM view_data UNION ALL {LOAD_VIEWS_SQL})")})
+UNION ALL
+SELECT 'most_bought', total_bought, productid, category
+FROM ({marts.most_bought_products_sql(f"(SELECT * FROM order_data UNION ALL {LOAD_ORDERS_SQL})")})
+"""
+
+
+def visible_above_sql(feed: str) -> str:
+    """SQL of the visible landing envelopes stamped above the feed's cursor, with ``ep``."""
+    latest = LATEST_ORDER_LANDING_SQL if feed == "orders" else LATEST_VIEW_LANDING_SQL
+    cursor = cursor_sql(feed)
+    return f"""
+SELECT * FROM (SELECT *, {epoch_sql('timestamp')} AS ep FROM ({latest}))
+WHERE ep IS NOT NULL AND ({cursor} IS NULL OR ep > {cursor})
+"""
+
+
+def _replay_sql(feed: str, rows_name: str) -> str:
+    visible = visible_above_sql(feed)
+    rows = (order_lines_sql if feed == "orders" else view_rows_sql)(None, f"SELECT * EXCLUDE (ep) FROM ({visible})")
+    return f"""
+WITH env AS (SELECT floor(ep / 86400) AS d, count(*) AS envelopes FROM ({visible}) GROUP BY 1),
+     got AS (SELECT floor(CAST(timestamp AS BIGINT) / 86400) AS d, count(*) AS n, max(CAST(timestamp AS BIGINT)) AS hi
+             FROM ({rows}) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY env.d) AS INTEGER) AS run,
+       coalesce(max(hi) OVER (ORDER BY env.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), {cursor_sql(feed)})
+         AS high_water,
+       envelopes, coalesce(n, 0) AS {rows_name}
+FROM env LEFT JOIN got ON env.d = got.d
+"""
+
+
+REPLAY_LOADS_ORDERS_SQL = _replay_sql("orders", "lines")
+REPLAY_LOADS_VIEWS_SQL = _replay_sql("views", "rows")

@@ -204,11 +204,16 @@ WHERE rn <= 10 ORDER BY {_MART_ORDER_SQL}
 
 ENRICHED_VIEWS_SQL = enriched_views_sql()
 
-ENRICHED_ORDERS_SQL = f"""
+def enriched_orders_sql(orders: str = "order_data") -> str:
+    """SQL of the distinct enriched order lines over the relation ``orders``."""
+    return f"""
 SELECT DISTINCT o.event, o.messageid, o.userid, o.orderid, o.productid, o.quantity, c.categoryid, o.timestamp
-FROM order_data o LEFT JOIN ({_CATALOGUE_SQL}) c ON o.productid = c.productid
+FROM {orders} o LEFT JOIN ({_CATALOGUE_SQL}) c ON o.productid = c.productid
 """
 
+
+ENRICHED_ORDERS_SQL = enriched_orders_sql()
+
 ENRICHED_ORDERS_AS_WRITTEN_SQL = """
 SELECT DISTINCT o.event, o.messageid, o.userid, o.orderid, o.productid, o.quantity, c.categoryid, o.timestamp
 FROM order_data o LEFT JOIN product_category c ON o.productid = o.productid
@@ -244,9 +249,15 @@ FROM ({enriched_sql}) GROUP BY productid, categoryid
 
 RANKED_PURCHASES_SQL = _ranked_purchases_sql(ENRICHED_ORDERS_SQL, "count(quantity) DESC")
 RANKED_PURCHASES_AS_WRITTEN_SQL = _ranked_purchases_sql(ENRICHED_ORDERS_AS_WRITTEN_SQL, "count(quantity) DESC")
-MOST_BOUGHT_PRODUCTS_SQL = f"""
-SELECT total_bought, productid, category FROM ({RANKED_PURCHASES_SQL}) WHERE rn <= 10 ORDER BY {_MART_ORDER_SQL}
+def most_bought_products_sql(orders: str = "order_data") -> str:
+    """SQL of the most bought mart over the relation ``orders``."""
+    ranked = _ranked_purchases_sql(enriched_orders_sql(orders), "count(quantity) DESC")
+    return f"""
+SELECT total_bought, productid, category FROM ({ranked}) WHERE rn <= 10 ORDER BY {_MART_ORDER_SQL}
 """
+
+
+MOST_BOUGHT_PRODUCTS_SQL = most_bought_products_sql()
 MOST_BOUGHT_PRODUCTS_AS_WRITTEN_SQL = f"""
 SELECT total_bought, productid, category FROM ({RANKED_PURCHASES_AS_WRITTEN_SQL}) WHERE rn <= 10 ORDER BY {_MART_ORDER_SQL}
 """

@@ -57,9 +57,17 @@ CASES = {
     "stream_view_counts": stream_aggregates.STREAM_VIEW_COUNTS_SQL,
     "stream_hourly_category_views": stream_aggregates.STREAM_HOURLY_CATEGORY_VIEWS_SQL,
     "stream_order_units": stream_aggregates.STREAM_ORDER_UNITS_SQL,
+    "dedupe_order_data": loads.DEDUPE_ORDER_DATA_SQL,
+    "dedupe_view_data": loads.DEDUPE_VIEW_DATA_SQL,
+    "refresh_marts": loads.REFRESH_MARTS_SQL,
+    "replay_loads_orders": loads.REPLAY_LOADS_ORDERS_SQL,
+    "replay_loads_views": loads.REPLAY_LOADS_VIEWS_SQL,
+    "load_backlog_by_day": audits.LOAD_BACKLOG_BY_DAY_SQL,
+    "reconcile_order_facts": audits.RECONCILE_ORDER_FACTS_SQL,
+    "reconcile_view_facts": audits.RECONCILE_VIEW_FACTS_SQL,
 }
 ORDERED = {"most_viewed_products", "most_bought_products", "most_bought_products_by_units",
-           "most_bought_products_as_written"}
+           "most_bought_products_as_written", "replay_loads_orders", "replay_loads_views"}
 
 
 def _norm(v):
