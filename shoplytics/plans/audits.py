@@ -9,6 +9,7 @@ from shoplytics.functions.epoch import epoch_seconds, utc_day, within_calendar
 from shoplytics.functions.messages import field_text
 from shoplytics.operators.landing import EPOCH, duplicate_messages, versions_after
 from shoplytics.operators.messages import judge_by_topic
+from shoplytics.plans.messages import judged_messages_sql, text_field_sql
 from shoplytics.plans.loads import (
     FLATTEN_ORDERS_SQL,
     FLATTEN_VIEWS_SQL,
@@ -195,3 +196,25 @@ FROM g GROUP BY 1
 
 RECONCILE_ORDER_FACTS_SQL = _reconcile_sql("orders")
 RECONCILE_VIEW_FACTS_SQL = _reconcile_sql("views")
+
+
+def _feed_lag_sql() -> str:
+    stamp = epoch_sql(f"({text_field_sql('timestamp')})")
+    return f"""
+SELECT topic, partition_id, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE lag > {LATE_AFTER_SECONDS}) AS late, max(lag) AS max_lag_seconds,
+       CAST(min(broker_ts) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_broker_ts,
+       CAST(max(broker_ts) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_broker_ts
+FROM (SELECT *, CASE WHEN reason IS NULL THEN (epoch_ms(broker_ts) // 1000) - {stamp} END AS lag
+      FROM ({judged_messages_sql()}))
+GROUP BY topic, partition_id
+"""
+
+
+FEED_LAG_BY_PARTITION_SQL = _feed_lag_sql()
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT topic, partition_id, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS day, reason, count(*) AS records
+FROM ({judged_messages_sql()}) WHERE reason IS NOT NULL
+GROUP BY ALL
+"""

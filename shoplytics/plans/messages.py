@@ -63,3 +63,70 @@ def validate_messages(messages: DataFrame, feed: str) -> DataFrame:
 def decode_messages(messages: DataFrame, feed: str) -> DataFrame:
     """Accepted records of the feed's topic as ``partition_id, msg_offset`` and six envelope fields."""
     return decode(judge(messages.where(F.col("topic") == TOPICS[feed]), feed), feed)
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+_ORDER_KEYS = ["event", "messageid", "userid", "lineitems", "orderid", "timestamp"]
+_VIEW_KEYS = ["event", "messageid", "userid", "properties", "context", "timestamp"]
+
+
+def _present_sql(keys: list[str]) -> str:
+    return "(" + " AND ".join(f"json_exists(t, '$.{k}')" for k in keys) + ")"
+
+
+def judged_messages_sql(topic: str | None = None) -> str:
+    """SQL judging broker records (of one topic, or all of them by their own topic's keys)."""
+    keys = (
+        _present_sql(_ORDER_KEYS) if topic == ORDER_TOPIC else _present_sql(_VIEW_KEYS) if topic == VIEW_TOPIC
+        else f"CASE WHEN topic = '{ORDER_TOPIC}' THEN {_present_sql(_ORDER_KEYS)} ELSE {_present_sql(_VIEW_KEYS)} END"
+    )
+    known = "" if topic else f"WHEN topic NOT IN ('{ORDER_TOPIC}', '{VIEW_TOPIC}') THEN 'unknown_topic'"
+    where = f"WHERE topic = '{topic}'" if topic else ""
+    return f"""
+SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+               WHEN t IS NULL OR NOT json_valid(t) OR json_type(t) <> 'OBJECT' THEN 'not_json'
+               {known}
+               WHEN NOT ({keys}) THEN 'missing_key'
+               WHEN json_type(t, '$.messageid') IS DISTINCT FROM 'VARCHAR' THEN 'bad_messageid'
+          END AS reason
+FROM (SELECT *, TRY(decode(value)) AS t FROM messages {where})
+"""
+
+
+
+
+def text_field_sql(key: str) -> str:
+    """SQL of a JSON field as text: a string as is, null as NULL, anything else as its JSON text."""
+    return (f"CASE WHEN json_type(t, '$.{key}') = 'VARCHAR' THEN json_extract_string(t, '$.{key}') "
+            f"WHEN json_type(t, '$.{key}') = 'NULL' THEN NULL ELSE CAST(json_extract(t, '$.{key}') AS VARCHAR) END")
+
+
+VALIDATE_ORDER_MESSAGES_SQL = (
+    f"SELECT partition_id, msg_offset, reason IS NULL AS valid, reason FROM ({judged_messages_sql(ORDER_TOPIC)})"
+)
+VALIDATE_VIEW_MESSAGES_SQL = (
+    f"SELECT partition_id, msg_offset, reason IS NULL AS valid, reason FROM ({judged_messages_sql(VIEW_TOPIC)})"
+)
+def decoded_orders_sql(extra: str = "") -> str:
+    return f"""
+SELECT partition_id, msg_offset, {extra}{text_field_sql('event')} AS event, {text_field_sql('messageid')} AS messageid,
+       {text_field_sql('userid')} AS userid, {text_field_sql('lineitems')} AS lineitems,
+       CASE WHEN json_type(t, '$.orderid') IN ('BIGINT', 'UBIGINT')
+                 AND TRY_CAST(json_extract(t, '$.orderid') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(json_extract(t, '$.orderid') AS INTEGER) END AS orderid,
+       {text_field_sql('timestamp')} AS timestamp
+FROM ({judged_messages_sql(ORDER_TOPIC)}) WHERE reason IS NULL
+"""
+
+
+def decoded_views_sql(extra: str = "") -> str:
+    return f"""
+SELECT partition_id, msg_offset, {extra}{text_field_sql('event')} AS event, {text_field_sql('messageid')} AS messageid,
+       {text_field_sql('userid')} AS userid, {text_field_sql('properties')} AS properties, {text_field_sql('context')} AS context,
+       {text_field_sql('timestamp')} AS timestamp
+FROM ({judged_messages_sql(VIEW_TOPIC)}) WHERE reason IS NULL
+"""
+
+
+DECODE_ORDER_MESSAGES_SQL = decoded_orders_sql()
+DECODE_VIEW_MESSAGES_SQL = decoded_views_sql()

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shoplytics.functions.epoch import day_index, epoch_seconds
 from shoplytics.operators.landing import STAMP_DAY
 from shoplytics.operators.messages import decode, judge, latest_per_message
-from shoplytics.plans.messages import TOPICS
+from shoplytics.plans.messages import TOPICS, decoded_orders_sql, decoded_views_sql
 from shoplytics.schemas import MESSAGE, ORDER_ENVELOPE, VIEW_ENVELOPE
 from shoplytics.sources.tables import Warehouse
 from shoplytics.sources.topics import stream_messages
@@ -115,3 +115,19 @@ def scheduled_ingest(spark: SparkSession, source, warehouse: Warehouse, checkpoi
         rows,
         "round int, feed string, seconds double, batches int, input_rows long, caught_up boolean, landed_rows long",
     )
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+def _landing_sql(decoded: str, columns: list[str]) -> str:
+    stamp = "(CASE WHEN regexp_full_match(timestamp, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(timestamp) AS BIGINT) END)"
+    return f"""
+SELECT {', '.join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY messageid
+                               ORDER BY {stamp} DESC NULLS LAST, broker_ts DESC, msg_offset DESC, partition_id DESC) AS rn
+  FROM ({decoded}) WHERE messageid IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+INGEST_ORDERS_SQL = _landing_sql(decoded_orders_sql("broker_ts, "), list(ORDER_ENVELOPE.fieldNames()))
+INGEST_VIEWS_SQL = _landing_sql(decoded_views_sql("broker_ts, "), list(VIEW_ENVELOPE.fieldNames()))

@@ -8,7 +8,9 @@ import pytest
 
 from shoplytics import jobs
 from shoplytics.plans import audits, loads, marts, reports
+from shoplytics.plans import messages as message_plans
 from shoplytics.streaming import aggregates as stream_aggregates
+from shoplytics.streaming import ingest as stream_ingest
 from shoplytics.streaming import loads as stream_loads
 
 TABLES = ["order_events", "view_events", "messages", "order_landing", "view_landing", "order_data", "view_data",
@@ -65,6 +67,14 @@ CASES = {
     "load_backlog_by_day": audits.LOAD_BACKLOG_BY_DAY_SQL,
     "reconcile_order_facts": audits.RECONCILE_ORDER_FACTS_SQL,
     "reconcile_view_facts": audits.RECONCILE_VIEW_FACTS_SQL,
+    "validate_order_messages": message_plans.VALIDATE_ORDER_MESSAGES_SQL,
+    "validate_view_messages": message_plans.VALIDATE_VIEW_MESSAGES_SQL,
+    "decode_order_messages": message_plans.DECODE_ORDER_MESSAGES_SQL,
+    "decode_view_messages": message_plans.DECODE_VIEW_MESSAGES_SQL,
+    "ingest_orders": stream_ingest.INGEST_ORDERS_SQL,
+    "ingest_views": stream_ingest.INGEST_VIEWS_SQL,
+    "feed_lag_by_partition": audits.FEED_LAG_BY_PARTITION_SQL,
+    "quarantine_summary": audits.QUARANTINE_SUMMARY_SQL,
 }
 ORDERED = {"most_viewed_products", "most_bought_products", "most_bought_products_by_units",
            "most_bought_products_as_written", "replay_loads_orders", "replay_loads_views"}
