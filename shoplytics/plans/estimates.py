@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.operators.ranking import sort_by_category_number, top_within
-from shoplytics.plans.marts import enriched_orders, view_counts
+from shoplytics.operators.enrich import with_category
+from shoplytics.plans.marts import ENRICHED_VIEW_COLUMNS, enriched_orders, view_counts
+from shoplytics.schemas import VIEW_DATA_COLUMNS
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10000
@@ -53,14 +55,32 @@ def approx_product_view_quantiles(view_data: DataFrame, catalogue: DataFrame) ->
     )
 
 
-def approx_most_viewed_products(view_data: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` most viewed products per category, within the estimate's error bound.
+# Sketch precision for counting distinct view rows: relative standard error
+# about 0.2%, so an estimate stays within 1% of the exact count.
+VIEW_COUNT_LG_K = 18
+
 
-    Counting per product and category is a combinable aggregate that Spark
-    pre-aggregates map-side, so the exact count is already the cheap one; it is
-    used as the estimate (zero error). The ranking keeps the partial window
-    limit of the exact mart.
+def approx_most_viewed_products(view_data: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most viewed products per category from estimated counts of distinct view rows.
+
+    The exact mart first removes equal rows, which shuffles every enriched row.
+    Here each (product, category) group instead keeps a sketch of its distinct
+    rows: sketches merge map-side, so only one small sketch per group and task
+    crosses the network. A group's estimate is within about 0.2% of its exact
+    count (well inside 1%), so the top ``n`` differs from the exact one only
+    between near-ties. The NULL product counts 0, as in the exact mart.
     """
+    rows = with_category(view_data.select(*VIEW_DATA_COLUMNS), catalogue)
+    row_key = F.to_json(F.struct(*[F.col(c) for c in ENRICHED_VIEW_COLUMNS]), {"ignoreNullFields": "false"})
+    counts = (
+        rows.groupBy("productid", "categoryid")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(row_key, VIEW_COUNT_LG_K)).alias("_estimate"))
+        .select(
+            F.when(F.col("productid").isNull(), F.lit(0)).otherwise(F.col("_estimate")).cast("bigint").alias("view_count"),
+            "productid",
+            F.col("categoryid").alias("category"),
+        )
+    )
     order = [F.col("view_count").desc(), F.col("productid").asc_nulls_last()]
-    top = top_within(view_counts(view_data, catalogue), ["category"], order, n)
+    top = top_within(counts, ["category"], order, n)
     return sort_by_category_number(top).select("view_count", "productid", "category")
