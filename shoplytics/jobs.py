@@ -68,55 +68,68 @@ def _publish_view(spark: SparkSession, name: str, view: DataFrame) -> DataFrame:
 
 
 def most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most viewed products per category; replaces the mart table and returns it in order."""
     return _publish_mart(spark, "most_viewed_products", marts.most_viewed_products(*_views_and_catalogue(spark, tables_dir)))
 
 
 def most_viewed_products_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most viewed products per category within each traffic source."""
     return marts.most_viewed_products_by_source(*_views_and_catalogue(spark, tables_dir))
 
 
 def ranked_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's view count and rank in each category, published as the ``ranked_views`` view."""
     return _publish_view(spark, "ranked_views", marts.ranked_views(*_views_and_catalogue(spark, tables_dir)))
 
 
 def enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct view rows with their categories, the source of the view marts."""
     return marts.enriched_views(*_views_and_catalogue(spark, tables_dir))
 
 
 def most_bought_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most bought products per category, ranked by order lines; replaces the mart table."""
     return _publish_mart(spark, "most_bought_products", marts.most_bought_products(*_orders_and_catalogue(spark, tables_dir)))
 
 
 def most_bought_products_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most bought products per category, ranked by units."""
     return marts.most_bought_products(*_orders_and_catalogue(spark, tables_dir), by="units")
 
 
 def most_bought_products_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bought mart when every order line meets every category; replaces the mart table."""
     mart = marts.most_bought_products_as_written(*_orders_and_catalogue(spark, tables_dir))
     return _publish_mart(spark, "most_bought_products", mart)
 
 
 def ranked_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's units and rank by lines in each category, published as ``ranked_purchases``."""
     return _publish_view(spark, "ranked_purchases", marts.ranked_purchases(*_orders_and_catalogue(spark, tables_dir)))
 
 
 def ranked_purchases_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked purchases when every order line meets every category, uncut."""
     return marts.ranked_purchases_as_written(*_orders_and_catalogue(spark, tables_dir))
 
 
 def enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order lines with their categories, the source of the purchase marts."""
     return marts.enriched_orders(*_orders_and_catalogue(spark, tables_dir))
 
 
 def enriched_orders_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order lines, each line with a product paired with every category."""
     return marts.enriched_orders_as_written(*_orders_and_catalogue(spark, tables_dir))
 
 
 def category_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category name with the number inside it, used to sort the marts."""
     return marts.category_numbers(_tables(spark, tables_dir).read("product_category", PRODUCT_CATEGORY))
 
 
 def multi_category_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products the catalogue places in two or more categories."""
     return marts.multi_category_products(_tables(spark, tables_dir).read("product_category", PRODUCT_CATEGORY))
 
 
@@ -131,10 +144,12 @@ def _landing(spark, tables_dir, feed: loads.Feed) -> DataFrame:
 
 
 def latest_order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order landing table as an upserting store shows it: one row per message id."""
     return loads.latest_landing(_landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
 
 
 def latest_view_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view landing table as an upserting store shows it: one row per message id."""
     return loads.latest_landing(_landing(spark, tables_dir, loads.VIEWS), loads.VIEWS)
 
 
@@ -145,10 +160,12 @@ def _rebuild(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
 
 
 def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full rebuild of the order fact table from every visible landed order."""
     return _rebuild(spark, tables_dir, loads.ORDERS, "flatten_orders")
 
 
 def flatten_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full rebuild of the view fact table from every visible landed view."""
     return _rebuild(spark, tables_dir, loads.VIEWS, "flatten_views")
 
 
@@ -160,14 +177,17 @@ def _rejects(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
 
 
 def order_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed orders that give no order line, with the reason; written as a rejects table."""
     return _rejects(spark, tables_dir, loads.ORDERS, "order_load_rejects")
 
 
 def view_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed views that give no view row, with the reason; written as a rejects table."""
     return _rejects(spark, tables_dir, loads.VIEWS, "view_load_rejects")
 
 
 def next_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the stored cursor and what the next incremental load would append and store."""
     cursors = _tables(spark, tables_dir).read("load_cursors", LOAD_CURSORS)
     per_feed = [loads.next_cursor(spark, _landing(spark, tables_dir, f), cursors, f) for f in (loads.ORDERS, loads.VIEWS)]
     return per_feed[0].unionByName(per_feed[1])
@@ -181,25 +201,30 @@ def _load(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
 
 
 def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental order load: appends lines above the cursor, advances it, returns the appended lines."""
     return _load(spark, tables_dir, loads.ORDERS, "load_orders")
 
 
 def load_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental view load: appends rows above the cursor, advances it, returns the appended rows."""
     return _load(spark, tables_dir, loads.VIEWS, "load_views")
 
 
 def replay_loads_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch-up of the order feed one UTC day at a time; one row per run."""
     wh = _warehouse(spark, tables_dir, "replay_loads_orders")
     runs = loads.replay_load(wh, _landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
     return runs.withColumnRenamed("rows", "lines")
 
 
 def replay_loads_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch-up of the view feed one UTC day at a time; one row per run."""
     wh = _warehouse(spark, tables_dir, "replay_loads_views")
     return loads.replay_load(wh, _landing(spark, tables_dir, loads.VIEWS), loads.VIEWS)
 
 
 def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily refresh: load both feeds, then rebuild both marts and publish their ranked views."""
     wh = _warehouse(spark, tables_dir, "refresh_marts")
     t = _tables(spark, tables_dir)
     return loads.refresh_marts(
@@ -209,10 +234,12 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_order_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the order fact table by its distinct rows."""
     return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_order_data"), loads.ORDERS)
 
 
 def dedupe_view_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the view fact table by its distinct rows."""
     return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_view_data"), loads.VIEWS)
 
 
@@ -223,62 +250,76 @@ def _facts(spark, tables_dir):
 
 
 def view_to_purchase_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: distinct views, order lines, units and lines per view."""
     views, orders, _ = _facts(spark, tables_dir)
     return reports.view_to_purchase_conversion(views, orders)
 
 
 def category_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, viewers and viewed products per category and UTC day."""
     return reports.category_views_daily(*_views_and_catalogue(spark, tables_dir))
 
 
 def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines, units and buyers per category and UTC day."""
     return reports.category_sales_daily(*_orders_and_catalogue(spark, tables_dir))
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: views, viewed products, orders, lines, units, first and last activity."""
     views, orders, _ = _facts(spark, tables_dir)
     return reports.user_activity(views, orders)
 
 
 def order_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: message ids, distinct lines, products, units and first stamp."""
     return reports.order_summaries(_tables(spark, tables_dir).read("order_data", ORDER_DATA))
 
 
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: viewed and bought products, views, order lines and units."""
     return reports.category_summary(*_facts(spark, tables_dir))
 
 
 def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories ranked by views and by units."""
     return reports.category_ranking(*_facts(spark, tables_dir))
 
 
 def daily_most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most viewed products per category and UTC day."""
     return reports.daily_most_viewed_products(*_views_and_catalogue(spark, tables_dir))
 
 
 def top_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty users with the most distinct views and their share of all views."""
     return reports.top_viewers(_tables(spark, tables_dir).read("view_data", VIEW_DATA))
 
 
 def source_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each traffic source's share of the views of each category."""
     return reports.source_mix_by_category(*_views_and_catalogue(spark, tables_dir))
 
 
 def bought_together_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs held together by at least three orders."""
     return reports.bought_together_pairs(_tables(spark, tables_dir).read("order_data", ORDER_DATA))
 
 
 def view_to_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, the share of views followed within seven days by an order of the same product."""
     views, orders, _ = _facts(spark, tables_dir)
     return reports.view_to_order_attribution(views, orders)
 
 
 # -- audits ----------------------------------------------------------------
 def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids in views or orders that the catalogue does not know, with their use."""
     return audits.unknown_products(*_facts(spark, tables_dir))
 
 
 def duplicate_landing_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message ids landed more than once, per feed: exact replays versus re-sends."""
     return audits.duplicate_landing_messages(
         _landing(spark, tables_dir, loads.ORDERS), _landing(spark, tables_dir, loads.VIEWS))
 
@@ -290,18 +331,22 @@ def _reconcile(spark, tables_dir, feed: loads.Feed) -> DataFrame:
 
 
 def reconcile_order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day up to the cursor: order lines landed, loaded, missing and extra."""
     return _reconcile(spark, tables_dir, loads.ORDERS)
 
 
 def reconcile_view_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day up to the cursor: view rows landed, loaded, missing and extra."""
     return _reconcile(spark, tables_dir, loads.VIEWS)
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected broker records per topic, partition, UTC day and reason."""
     return audits.quarantine_summary(_tables(spark, tables_dir).read("messages", MESSAGE))
 
 
 def load_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next load of each feed would take, per UTC day of the stamp."""
     t = _tables(spark, tables_dir)
     cursors = t.read("load_cursors", LOAD_CURSORS)
     per_feed = [
@@ -312,23 +357,28 @@ def load_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, accepted and late records, and the greatest lag."""
     return audits.feed_lag_by_partition(_tables(spark, tables_dir).read("messages", MESSAGE))
 
 
 # -- estimates -------------------------------------------------------------
 def approx_most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most viewed products per category from sketch-estimated counts."""
     return estimates.approx_most_viewed_products(*_views_and_catalogue(spark, tables_dir))
 
 
 def approx_distinct_viewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct viewers per product."""
     return estimates.approx_distinct_viewers_per_product(_tables(spark, tables_dir).read("view_data", VIEW_DATA))
 
 
 def approx_distinct_buyers_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact lines and estimated distinct buyers per category."""
     return estimates.approx_distinct_buyers_per_category(*_orders_and_catalogue(spark, tables_dir))
 
 
 def approx_product_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: product count, greatest view count and estimated p50, p90, p99."""
     return estimates.approx_product_view_quantiles(*_views_and_catalogue(spark, tables_dir))
 
 
@@ -338,18 +388,22 @@ def _messages(spark, tables_dir) -> DataFrame:
 
 
 def validate_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order topic record judged: accepted, or the first reason it is rejected."""
     return message_plans.validate_messages(_messages(spark, tables_dir), "orders")
 
 
 def validate_view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every view topic record judged: accepted, or the first reason it is rejected."""
     return message_plans.validate_messages(_messages(spark, tables_dir), "views")
 
 
 def decode_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted order topic records as six envelope columns."""
     return message_plans.decode_messages(_messages(spark, tables_dir), "orders")
 
 
 def decode_view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted view topic records as six envelope columns."""
     return message_plans.decode_messages(_messages(spark, tables_dir), "views")
 
 
@@ -380,10 +434,12 @@ def _ingest(spark, tables_dir, feed: str) -> DataFrame:
 
 
 def ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order topic into the landing table and quarantine; returns the visible landing."""
     return _ingest(spark, tables_dir, "orders")
 
 
 def ingest_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the view topic into the landing table and quarantine; returns the visible landing."""
     return _ingest(spark, tables_dir, "views")
 
 
@@ -403,14 +459,17 @@ def _stream_load(spark, tables_dir, feed: loads.Feed) -> DataFrame:
 
 
 def stream_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every landed order row into order lines exactly once; returns the streamed lines."""
     return _stream_load(spark, tables_dir, loads.ORDERS)
 
 
 def stream_load_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every landed view row into view rows exactly once; returns the streamed rows."""
     return _stream_load(spark, tables_dir, loads.VIEWS)
 
 
 def stream_most_viewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed views into the fact table and keep the most viewed mart current."""
     run = new_run_dir(spark, "stream_most_viewed_products")
     t = _tables(spark, tables_dir)
     wh = Warehouse(spark, f"{run}/warehouse", seed=t)
@@ -430,15 +489,18 @@ def _stream_aggregate(spark, tables_dir, job, run_aggregate, with_catalogue: boo
 
 
 def stream_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running view counts per product and category over the landing stream."""
     return _stream_aggregate(spark, tables_dir, "stream_view_counts", stream_aggregates.stream_view_counts,
                              True, "view_landing")
 
 
 def stream_hourly_category_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running views per category and UTC hour of the stamp, late rows included."""
     return _stream_aggregate(spark, tables_dir, "stream_hourly_category_views",
                              stream_aggregates.stream_hourly_category_views, True, "view_landing")
 
 
 def stream_order_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running order lines and units per product over the landing stream."""
     return _stream_aggregate(spark, tables_dir, "stream_order_units", stream_aggregates.stream_order_units,
                              False, "order_landing")
