@@ -58,6 +58,10 @@ def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, ch
         judged = judge(batch, feed).persist()
         accepted = decode(judged, feed, keep=tuple(_POSITION))
         accepted = accepted.withColumn(STAMP_DAY, day_index(epoch_seconds("timestamp")).cast("long"))
+        # Gather each stamp day's rows into few tasks before the partitioned write,
+        # so late records do not leave one small file per task and day; adaptive
+        # execution splits a day that is too large and merges small ones.
+        accepted = accepted.hint("rebalance", STAMP_DAY)
         warehouse.append(LANDING_TABLES[feed], accepted, f"{feed}-{batch_id}", columns=schema.fieldNames(),
                          partition_by=(STAMP_DAY,))
         rejected = judged.where(~F.col("valid"))
