@@ -8,7 +8,7 @@ plain decimal text. Everything is generator + projection: no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.epoch import epoch_seconds
@@ -88,3 +88,15 @@ def view_rejects(envelopes: DataFrame) -> DataFrame:
         env.select("messageid", reason.alias("reason"), "properties", "context", "timestamp")
         .where(F.col("reason").isNotNull())
     )
+
+
+def order_row_count() -> Column:
+    """How many lines an order envelope with a valid stamp gives (0 when its payload gives none)."""
+    return F.coalesce(F.size(payload_items("lineitems", ORDER_ITEM)), F.lit(0))
+
+
+def view_row_count() -> Column:
+    """How many rows a view envelope with a valid stamp gives: products times sources."""
+    products = F.coalesce(F.size(payload_items("properties", PRODUCT_ITEM)), F.lit(0))
+    sources = F.coalesce(F.size(payload_items("context", SOURCE_ITEM)), F.lit(0))
+    return products * sources

@@ -119,15 +119,14 @@ def load_backlog_by_day(landing: DataFrame, feed: Feed, cursor: int | None) -> D
     catch-up before it runs; stamps outside years 1 to 9999 share a NULL day.
     """
     visible = versions_after(landing, feed.version_order, cursor)
-    rows = feed.rows(visible, keep_epoch=True).groupBy("messageid", EPOCH).agg(F.count(F.lit(1)).alias("_rows"))
-    per_envelope = visible.select("messageid", EPOCH).join(rows, ["messageid", EPOCH], "left")
+    per_envelope = visible.select(EPOCH, feed.row_count().alias("_rows"))
     day = F.when(within_calendar(EPOCH), utc_day(EPOCH))
     return (
         per_envelope.groupBy(day.alias("day"))
         .agg(
             F.count(F.lit(1)).alias("envelopes"),
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.when(F.col("_rows").isNull(), 1)).alias("rejects"),
+            F.sum("_rows").cast("bigint").alias("rows"),
+            F.count(F.when(F.col("_rows") == 0, 1)).alias("rejects"),
         )
         .select(F.lit(feed.name).alias("feed"), "day", "envelopes", "rows", "rejects")
     )

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,12 +47,13 @@ class Feed:
     fact_schema: StructType
     rows: Callable[..., DataFrame]
     reject_rows: Callable[[DataFrame], DataFrame]
+    row_count: Callable[[], Column]
 
 
 ORDERS = Feed("orders", "order_landing", "order_data", "order_load_rejects", ORDER_VERSION_ORDER,
-              ORDER_DATA, flatten.order_lines, flatten.order_rejects)
+              ORDER_DATA, flatten.order_lines, flatten.order_rejects, flatten.order_row_count)
 VIEWS = Feed("views", "view_landing", "view_data", "view_load_rejects", VIEW_VERSION_ORDER,
-             VIEW_DATA, flatten.view_rows, flatten.view_rejects)
+             VIEW_DATA, flatten.view_rows, flatten.view_rejects, flatten.view_row_count)
 FEEDS = {f.name: f for f in (ORDERS, VIEWS)}
 
 

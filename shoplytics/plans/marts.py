@@ -148,9 +148,9 @@ def most_bought_products_as_written(order_data: DataFrame, catalogue: DataFrame,
     product, which only the NULL category holds) can appear in any category.
     Those few rows are then spread over the categories and ranked there.
     """
-    totals = _product_totals(order_data)
-    best = totals.where(F.col("productid").isNotNull()).orderBy(*_by_lines()).limit(n)
-    candidates = best.unionByName(totals.where(F.col("productid").isNull()))
+    totals = _product_totals(order_data).withColumn("_known", F.col("productid").isNotNull())
+    # One pass: the best n known products, and the NULL product's own group.
+    candidates = top_within(totals, ["_known"], _by_lines(), n, name="_pick").drop("_known", "_pick")
     spread = _spread_over_categories(candidates, catalogue)
     top = top_within(spread, ["category"], _by_lines(), n)
     return sort_by_category_number(top).select("total_bought", "productid", "category")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.epoch import epoch_seconds, utc_day, within_calendar
 from shoplytics.operators.ranking import number_within, top_within
 from shoplytics.plans.marts import enriched_orders, enriched_views
+from shoplytics.session import work_root
 from shoplytics.schemas import ORDER_DATA_COLUMNS, VIEW_DATA_COLUMNS
 
 ATTRIBUTION_WINDOW_SECONDS = 7 * 24 * 3600
@@ -171,13 +172,16 @@ def daily_most_viewed_products(view_data: DataFrame, catalogue: DataFrame, n: in
 def top_viewers(view_data: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` users with the most distinct views and their share of all of them.
 
-    The top is taken with a bounded sort (each task keeps its best ``n``); the
-    total is a scalar subquery, so no row meets a join.
+    Per-user counts (NULL user included) are checkpointed once: the total is a
+    scalar subquery over them and the top is a bounded sort (each task keeps
+    its best ``n``), so the views are read once and no row meets a join.
     """
-    distinct = _distinct_views(view_data)
-    total = distinct.agg(F.count(F.lit(1))).scalar()
-    per_user = distinct.where(F.col("userid").isNotNull()).groupBy("userid").agg(F.count(F.lit(1)).alias("views"))
-    best = per_user.orderBy(F.col("views").desc(), F.col("userid").asc()).limit(n)
+    work_root(view_data.sparkSession)
+    per_user = (
+        _distinct_views(view_data).groupBy("userid").agg(F.count(F.lit(1)).alias("views")).checkpoint(eager=True)
+    )
+    total = per_user.agg(F.sum("views")).scalar()
+    best = per_user.where(F.col("userid").isNotNull()).orderBy(F.col("views").desc(), F.col("userid").asc()).limit(n)
     ranked = number_within(best, [], [F.col("views").desc(), F.col("userid").asc()], name="rank")
     return ranked.select("userid", "views", (F.col("views") / total).cast("double").alias("share"), "rank")
 
@@ -209,15 +213,19 @@ def bought_together_pairs(order_data: DataFrame, min_orders: int = 3, chunk: int
     ordinary basket stays one chunk. Pair counts pre-aggregate before their
     shuffle.
     """
+    work_root(order_data.sparkSession)
+    # The order-product pairs are read by several branches below; a reliable
+    # checkpoint scans the fact table once instead of once per branch.
     baskets = (
         order_data.where(F.col("orderid").isNotNull() & F.col("productid").isNotNull())
         .select("orderid", "productid").distinct()
+        .checkpoint(eager=True)
     )
     frequent = baskets.groupBy("productid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     kept = baskets.join(frequent.select("productid"), "productid", "left_semi")
     sizes = kept.groupBy("orderid").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_chunks"))
     placed = kept.join(sizes.where(F.col("_chunks") >= 1), "orderid").withColumn(
-        "_chunk", F.pmod(F.xxhash64("productid"), F.col("_chunks")).cast("int"))
+        "_chunk", F.pmod(F.xxhash64("productid"), F.col("_chunks")).cast("int")).checkpoint(eager=True)
     others = F.sequence(F.lit(0), F.col("_chunks") - 1)
     a = placed.select("orderid", F.col("productid").alias("product_a"), F.col("_chunk").alias("_ca"),
                       F.explode(others).alias("_cb"))
@@ -257,12 +265,17 @@ def view_to_order_attribution(view_data: DataFrame, order_data: DataFrame,
         .groupBy("userid", "productid", F.floor(F.col("_t") / w).alias("_bucket"))
         .agg(F.max("_t").alias("_last"), F.min("_t").alias("_first"))
     )
+    none = F.lit(None).cast("bigint")
+    # Each bucket row speaks for itself (its latest stamp) and for the bucket
+    # before it (its earliest stamp), in one pass over the orders.
+    both = F.explode(F.array(
+        F.struct(F.col("_bucket").alias("b"), F.col("_last").alias("last"), none.alias("next_first")),
+        F.struct((F.col("_bucket") - 1).alias("b"), none.alias("last"), F.col("_first").alias("next_first")),
+    ))
     reach = (
-        stamps.select("userid", "productid", "_bucket", "_last", F.lit(None).cast("bigint").alias("_next_first"))
-        .unionByName(stamps.select("userid", "productid", (F.col("_bucket") - 1).alias("_bucket"),
-                                   F.lit(None).cast("bigint").alias("_last"), F.col("_first").alias("_next_first")))
-        .groupBy("userid", "productid", "_bucket")
-        .agg(F.max("_last").alias("_last"), F.min("_next_first").alias("_next_first"))
+        stamps.select("userid", "productid", both.alias("_r"))
+        .groupBy("userid", "productid", F.col("_r.b").alias("_bucket"))
+        .agg(F.max("_r.last").alias("_last"), F.min("_r.next_first").alias("_next_first"))
     )
     marked = views.join(reach, ["userid", "productid", "_bucket"], "left")
     converted = (F.col("_last") >= F.col("_t")) | (F.col("_next_first") <= F.col("_t") + w)

@@ -1,5 +1,7 @@
 """Plan shape: the physical plans Spark picks for the marts and loads."""
 
+import re
+
 import pytest
 
 from shoplytics import jobs
@@ -70,3 +72,16 @@ def test_cursor_filter_runs_before_the_shuffle(spark, sf001):
     plan = _optimized(jobs.next_cursors(spark, sf001))
     aggregate_at = plan.index("Aggregate [messageid")
     assert plan.find("> 1780228810", aggregate_at) > aggregate_at
+
+
+LARGE_TABLES = ("order_data", "view_data", "order_landing", "view_landing", "messages")
+
+
+@pytest.mark.parametrize("name", READ_ONLY + ["load_backlog_by_day", "quarantine_summary", "reconcile_view_facts"])
+def test_large_tables_are_scanned_once(spark, sf001, name):
+    df = _lazy(spark, sf001, name)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    scans = re.findall(r"InMemoryFileIndex\(\d+ paths\)\[file:[^\]]*/([a-z_]+)\.parquet", plan)
+    for table in LARGE_TABLES:
+        assert scans.count(table) <= 1, (table, scans.count(table))
