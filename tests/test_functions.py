@@ -9,6 +9,7 @@ from shoplytics.schemas import ORDER_ITEM
 
 
 def test_epoch_rules(spark):
+    # Stamps made up for the test.
     cases = [("123", 123), (" 123", 123), ("123 ", 123), ("+5", 5), ("-5", -5), ("007", 7),
              ("12.7", None), ("abc", None), ("", None), (None, None), ("1e3", None),
              ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None),
@@ -20,6 +21,7 @@ def test_epoch_rules(spark):
         assert r.txt == (None if r.expected is None else str(r.expected))
 
 
+# Payload texts made up for the test, including deliberately broken ones.
 PAYLOADS = [
     ("[{'productid': 'p1', 'quantity': 2}]", [("p1", 2)]),
     ("{'productid': 'p1'}", [("p1", None)]),
@@ -61,6 +63,7 @@ def test_category_numbers(spark):
         assert (r.gd, r.gn) == (r.d, r.n)
 
 
+# Message values made up for the test, including deliberately corrupted bytes.
 MESSAGES = [
     (b'{"a": 1, "messageid": "m", "orderid": 12}', True),
     (b"{'a': 1}", False),
@@ -86,6 +89,7 @@ def test_strict_json_object(spark, value, is_object):
 
 
 def test_message_fields(spark):
+    # A message made up for the test.
     df = spark.createDataFrame(
         [(b'{"s": "x", "n": 12, "big": 3000000000, "f": 12.5, "t": "12", "z": null, "o": {"k": [1]}}',)], "value binary")
     o = strict_json_object(message_text("value"))
