@@ -39,13 +39,29 @@ def _run_update_log(aggregated: DataFrame, table: str, warehouse: Warehouse, che
     return run_available(writer, timeout)[1]
 
 
-def current_result(warehouse: Warehouse, table: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The latest logged value of every group (NULL keys are groups of their own)."""
+def _latest_logged(warehouse: Warehouse, table: str, schema: StructType, keys: list[str]) -> DataFrame:
     logged = StructType(list(schema.fields) + [StructField(BATCH_ID, LongType(), True)])
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = F.max(F.struct(BATCH_ID, *values)).alias("_v")
     out = warehouse.read(table, logged).groupBy(*keys).agg(latest)
-    return out.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in schema.fieldNames()])
+    return out.select(
+        *[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in schema.fieldNames()],
+        F.col(f"_v.{BATCH_ID}").alias(BATCH_ID),
+    )
+
+
+def current_result(warehouse: Warehouse, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The latest logged value of every group (NULL keys are groups of their own)."""
+    return _latest_logged(warehouse, table, schema, keys).drop(BATCH_ID)
+
+
+def compact_result(warehouse: Warehouse, table: str, schema: StructType, keys: list[str]) -> int:
+    """Fold a result log into one snapshot of the latest entry per group.
+
+    Entries keep their batch id, so batches appended later still win; readers
+    then scan one row per group plus the batches since.
+    """
+    return warehouse.replace(table, _latest_logged(warehouse, table, schema, keys))
 
 
 VIEW_COUNTS = MOST_VIEWED

@@ -135,3 +135,19 @@ def test_bounded_micro_batches(spark, tables, tmp_path):
     expected = ingest.ingest_feed(spark, tables.path("messages"), "orders", Warehouse(spark, str(tmp_path / "w2")),
                                   str(tmp_path / "c2"))
     assert expected.input_rows == report.input_rows
+
+
+def test_compacted_result_log_reads_the_same(spark, tables, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    folder = str(tmp_path / "landing")
+    landing = tables.read("order_landing", ORDER_ENVELOPE)
+    landing.where(epoch_seconds("timestamp") > 1775000000).write.parquet(folder + "/part=1")
+    check = str(tmp_path / "c")
+    aggregates.stream_order_units(spark, folder, wh, check)
+    aggregates.compact_result(wh, "stream_order_units", aggregates.ORDER_UNITS, ["productid"])
+    landing.where(~(epoch_seconds("timestamp") > 1775000000) | epoch_seconds("timestamp").isNull()).write.parquet(
+        folder + "/part=2")
+    got = aggregates.stream_order_units(spark, folder, wh, check)
+    rows = order_lines(landing).where(F.col("productid").isNotNull())
+    expected = rows.groupBy("productid").agg(F.count("quantity").alias("lines"), F.sum("quantity").alias("units"))
+    assert _multiset(got) == _multiset(expected)
