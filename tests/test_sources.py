@@ -42,3 +42,13 @@ def test_topic_round_trip(spark, sf001, tmp_path):
         assert decoded.count() == events.where("messageid is not null").count()
     assert read_messages(spark, os.path.join(sf001, "messages.parquet"), "order_topic").where(
         "topic <> 'order_topic'").count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, sf001, tmp_path):
+    from shoplytics.__main__ import job_names, main
+
+    assert "most_viewed_products" in job_names() and "refresh_marts" in job_names()
+    out = str(tmp_path / "numbers")
+    main(["category_numbers", sf001, "--output", out])
+    assert spark.read.parquet(out).count() == TableFolder(spark, sf001).read("product_category").where(
+        "categoryid is not null").select("categoryid").distinct().count()
