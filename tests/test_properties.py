@@ -12,6 +12,7 @@ from shoplytics.operators.messages import decode, judge
 from shoplytics.plans.messages import order_messages
 from shoplytics.schemas import ORDER_ENVELOPE, ORDER_EVENT, VIEW_ENVELOPE
 from shoplytics.sources.tables import TableFolder
+from tests import reference_reader as rr
 
 blanks = st.sampled_from(["", " ", "  ", "\t"])
 signs = st.sampled_from(["", "+", "-"])
@@ -70,3 +71,31 @@ def test_decode_undoes_publish(spark, events):
         if back is not None:
             back = [None if i is None else {"productid": i.get("productid"), "quantity": i.get("quantity")} for i in back]
         assert back == want
+
+
+def _brute_latest(rows, order):
+    best = {}
+    for r in rows:
+        if r[1] is None:
+            continue
+        key = (rr.epoch(r[5]),) + tuple(r[i] for i in order)
+        rank = tuple((0,) if k is None else (1, k) for k in key)
+        if r[1] not in best or rank > best[r[1]][0]:
+            best[r[1]] = (rank, r)
+    return collections.Counter(r for _, r in best.values())
+
+
+def maybe(values):
+    return st.one_of(st.none(), st.sampled_from(values))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(
+    maybe(["order", "Order"]), maybe(["m1", "m2", "m3"]), maybe(["u1", "u2"]),
+    maybe(["[{'productid': 'p1'}]", "[]", "nan", "[{'productid': 'p2'}]"]), maybe([1, 2]),
+    maybe(["100", " 100", "+100", "99", "abc", "", "1000000000"]),
+), min_size=30, max_size=30))
+def test_latest_order_version_matches_brute_force(spark, rows):
+    # Landing rows generated for the test, dense with ties on the stamp.
+    got = collections.Counter(map(tuple, latest_order_envelopes(spark.createDataFrame(rows, ORDER_ENVELOPE)).collect()))
+    assert got == _brute_latest(rows, [3, 2, 0, 4, 5])
