@@ -85,3 +85,25 @@ def test_large_tables_are_scanned_once(spark, sf001, name):
     scans = re.findall(r"InMemoryFileIndex\(\d+ paths\)\[file:[^\]]*/([a-z_]+)\.parquet", plan)
     for table in LARGE_TABLES:
         assert scans.count(table) <= 1, (table, scans.count(table))
+
+
+def test_catalogue_broadcast_only_under_the_size_threshold(spark, sf001):
+    small = _lazy(spark, sf001, "most_viewed_products")
+    small_rows = [tuple(r) for r in small.collect()]
+    assert "BroadcastHashJoin" in _plan(small)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        large = _lazy(spark, sf001, "most_viewed_products")
+        large_rows = [tuple(r) for r in large.collect()]
+        plan = _plan(large)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert large_rows == small_rows
