@@ -26,8 +26,11 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m shoplytics", description="Run one retail analytics job.")
-    parser.add_argument("job", choices=job_names())
+    parser = argparse.ArgumentParser(
+        prog="python -m shoplytics",
+        description="Run one retail analytics job. Jobs: " + ", ".join(job_names()),
+    )
+    parser.add_argument("job", choices=job_names(), metavar="JOB")
     parser.add_argument("tables_dir")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
