@@ -211,7 +211,8 @@ def bought_together_pairs(order_data: DataFrame, min_orders: int = 3, chunk: int
     about ``chunk`` products, and pairs are built per (order, chunk pair): a
     basket of any size is spread over many tasks of bounded work, while an
     ordinary basket stays one chunk. Pair counts pre-aggregate before their
-    shuffle.
+    shuffle. The order-product pairs and their chunk assignment are each
+    checkpointed once, so the fact table is scanned once.
     """
     work_root(order_data.sparkSession)
     # The order-product pairs are read by several branches below; a reliable
