@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, keep: Callable[[DataFrame, str], Data
         before, step = now, step + 1
         near = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = near.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         stars = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))).distinct()

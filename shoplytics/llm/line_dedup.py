@@ -1,11 +1,11 @@
 """Removing passages that repeat across documents, line by line.
 
 Each document is a sequence of line ids. A suffix array over these sequences, built by
-distributed prefix doubling, sorts all places by the lines that follow them: after round
-``j``, places with the same first ``2^j`` lines have the same rank. Places that share
-their first ``m`` lines lie side by side, an interval of common prefixes; it is named by
-the ranks of two overlapping stretches of ``2^j`` lines. In each interval the first place
-in order of document id keeps its lines and all later ones lose them.
+distributed prefix doubling, sorts all places by the lines that follow them: the sorted
+length grows from one line to 4, 16 and so on, and places that agree in it have the same
+rank. Places that share their first ``m`` lines lie side by side, an interval of common
+prefixes, which is named by the ranks of the stretches that cover those lines. In each
+interval the first place in order of document id keeps its lines and all later ones lose them.
 
 For each place ``m`` is the fewest lines that hold ``min_words`` words. Longer repeats
 consist of such stretches, so their whole length goes. Lines and stretches that occur
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -59,30 +59,34 @@ def _repeated_stretches(places: DataFrame, keep: Callable[[DataFrame, str], Data
     """``doc, pos, stretch`` of every stretch that an earlier place has too.
 
     ``places`` has ``doc, doc_id, pos, rank, stretch``; at first, a line's hash is its rank.
+    Each round doubles the sorted length twice.
     """
     repeated = places.groupBy("rank").count().where("count > 1").select("rank")
-    places, length, later = keep(places.join(repeated, "rank", "left_semi"), "ranks-1"), 1, []
+    places, length, due = places.join(repeated, "rank", "left_semi"), 1, []
+    lines = Window.partitionBy("doc").orderBy("pos")
+    ranks = ["rank", "rank_1", "rank_2", "rank_3"]
     while True:
-        # The interval of a stretch of m lines, from length to twice that: the ranks at its start and m - length further on.
-        due = places.where((F.col("stretch") >= length) & (F.col("stretch") < 2 * length))
-        if length > 1:
-            ends = places.select("doc", (F.col("pos")).alias("end"), F.col("rank").alias("end_rank"))
-            due = due.withColumn("end", F.col("pos") + F.col("stretch") - length).join(ends, ["doc", "end"])
-        else:
-            due = due.withColumn("end_rank", F.col("rank"))
-        interval = ["stretch", "rank", "end_rank"]
-        first = due.groupBy(*interval).agg(F.min(F.struct("doc_id", "doc", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        later.append(due.join(first, interval).where("doc != first.doc or pos != first.pos").select("doc", "pos", "stretch"))
-        if 2 * length > min_words or places.where(F.col("stretch") >= 2 * length).isEmpty():
-            return reduce(DataFrame.unionByName, later)
-        # Doubling: sort all pairs of neighbouring ranks; their order gives the ranks of twice the length.
-        nexts = places.select("doc", (F.col("pos") - length).alias("pos"), F.col("rank").alias("next_rank"))
-        pairs = places.join(nexts, ["doc", "pos"])
-        both = ["rank", "next_rank"]
-        order = pairs.groupBy(*both).count().where("count > 1").select(*both).repartitionByRange(*both).sortWithinPartitions(*both)
-        order = keep(order.withColumn("new_rank", F.monotonically_increasing_id()), f"order-{2 * length}")
-        length *= 2
-        places = keep(pairs.join(order, both).select("doc", "doc_id", "pos", F.col("new_rank").alias("rank"), "stretch"), f"ranks-{length}")
+        # The ranks one, two and three lengths further on; null where nothing repeated lies.
+        ahead = {f"rank_{i}": F.first("rank").over(lines.rangeBetween(i * length, i * length)) for i in (1, 2, 3)}
+        places = keep(places.withColumns(ahead), f"ranks-{length}")
+        # The interval of a stretch of m lines, from length to four times that: the ranks that cover it, the last of them ending with it.
+        ends = places.select("doc", F.col("pos").alias("end"), F.col("rank").alias("end_rank"))
+        own = places.where((F.col("stretch") >= length) & (F.col("stretch") < 4 * length))
+        covers = [F.when(F.col("stretch") >= (i + 1) * length, F.coalesce(f"rank_{i}", F.lit(0))).alias(f"rank_{i}") for i in (1, 2)]
+        due.append(own.withColumn("end", F.col("pos") + F.col("stretch") - length).join(ends, ["doc", "end"]).select(
+            "doc", "doc_id", "pos", "stretch", "rank", *covers, "end_rank"))
+        if 4 * length > min_words or places.where(F.col("stretch") >= 4 * length).isEmpty():
+            break
+        # Sorting all runs of four ranks gives the ranks of four times the length.
+        runs = places.where("rank_1 is not null and rank_2 is not null and rank_3 is not null").select("doc", "doc_id", "pos", "stretch", *ranks)
+        order = runs.groupBy(*ranks).count().where("count > 1").select(*ranks).repartitionByRange(*ranks).sortWithinPartitions(*ranks)
+        order = keep(order.withColumn("new_rank", F.monotonically_increasing_id()), f"order-{4 * length}")
+        length *= 4
+        places = runs.join(order, ranks).select("doc", "doc_id", "pos", "stretch", F.col("new_rank").alias("rank"))
+    # Of each interval the first place stays.
+    stretches = reduce(DataFrame.unionByName, due).withColumn("interval", F.xxhash64("stretch", "rank", "rank_1", "rank_2", "end_rank"))
+    first = stretches.groupBy("interval").agg(F.min(F.struct("doc_id", "doc", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return stretches.join(first, "interval").where("doc != first.doc or pos != first.pos").select("doc", "pos", "stretch")
 
 
 @F.arrow_udf(StructType([StructField("text", StringType()), StructField("removed", IntegerType())]))
