@@ -38,13 +38,15 @@ def within_calendar(epoch) -> Column:
 
 def utc_day(epoch) -> Column:
     """UTC calendar day of an epoch second; integer arithmetic, no time zone involved."""
-    e = _col(epoch)
-    return F.date_from_unix_date(F.floor(e / 86400).cast("int"))
+    return F.date_from_unix_date(day_index(epoch).cast("int"))
 
 
 def day_index(epoch) -> Column:
     """Days since 1970-01-01 (UTC) for any 64-bit epoch second, as ``bigint``."""
-    return F.floor(_col(epoch) / 86400)
+    e = _col(epoch)
+    # Whole-number division drops the fraction toward zero; a day before 1970 has begun one earlier.
+    whole = F.call_function("div", e, F.lit(86400))
+    return whole - F.when((e < 0) & (F.pmod(e, F.lit(86400)) != 0), 1).otherwise(0)
 
 
 def utc_hour_start(epoch) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-_READ_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+_READ_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def payload_items(text, item_schema: StructType) -> Column:

@@ -81,11 +81,11 @@ def feed_lag_by_partition(messages: DataFrame) -> DataFrame:
 
     Records are judged by the rules of their own topic; records of any other
     topic are never accepted. Lag is broker second (rounded down) minus the
-    envelope stamp.
+    envelope stamp; a difference beyond 64 bits counts as none.
     """
     judged = judge_by_topic(messages)
     stamp = epoch_seconds(field_text(F.col("_obj"), "timestamp"))
-    lag = F.when(F.col("valid") & stamp.isNotNull(), F.unix_seconds("broker_ts") - stamp)
+    lag = F.when(F.col("valid") & stamp.isNotNull(), F.try_subtract(F.unix_seconds("broker_ts"), stamp))
     return (
         judged.withColumn("_lag", lag)
         .groupBy("topic", "partition_id")
@@ -107,7 +107,7 @@ def quarantine_summary(messages: DataFrame) -> DataFrame:
     """
     judged = judge_by_topic(messages).where(~F.col("valid"))
     return judged.groupBy(
-        "topic", "partition_id", F.to_date("broker_ts").alias("day"), "reason"
+        "topic", "partition_id", utc_day(F.unix_seconds("broker_ts")).alias("day"), "reason"
     ).agg(F.count(F.lit(1)).alias("records"))
 
 

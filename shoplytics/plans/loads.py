@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -177,19 +178,18 @@ def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFra
 
     The visible rows above the cursor are shuffled once and checkpointed; the
     run table (one row per day) and the fact rows both come from that batch.
-    Each run's rows go to their own batch, keyed by the cursor the run started
-    from, and a cursor row is stored for every run, in run order.
+    All runs are one batch, keyed like a load from the same cursor: after a failure
+    before the cursors are stored, the next load or replay replaces it. A cursor row
+    is stored for every run, in run order.
     """
     work_root(warehouse.spark)
     lo = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
     visible = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
     rows, runs = _runs_from(visible, feed, lo)
     runs = runs.checkpoint(eager=True)
-    starts = runs.select(
-        "_day", F.coalesce(F.lag("high_water").over(Window.orderBy("_day")), F.lit(lo).cast("bigint")).alias("_from")
-    )
-    key = F.concat(F.lit(f"{feed.name}-from-"), F.coalesce(F.col("_from").cast("string"), F.lit("none")))
-    warehouse.append(feed.facts, rows.join(starts, "_day"), key, columns=feed.fact_schema.fieldNames())
+    key = _batch_key(feed, lo)
+    warehouse.append(feed.facts, rows, key, columns=feed.fact_schema.fieldNames())
+    warehouse.append(feed.rejects, _new_rejects(warehouse, feed, feed.reject_rows(visible), key), key)
     # One cursor row per run, stamped in run order (a microsecond apart).
     marks = runs.where(F.col("high_water").isNotNull()).select(
         F.lit(feed.name).alias("feed"),
@@ -204,32 +204,38 @@ def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFra
 MART_NAMES = {"most_viewed": "most_viewed_products", "most_bought": "most_bought_products"}
 
 
+def _publish_if_changed(warehouse: Warehouse, name: str, mart: DataFrame, schema: StructType) -> None:
+    """Replace a mart table, unless it holds the same rows already."""
+    done = mart.checkpoint(eager=True)
+    if warehouse.version(name):
+        new, old = done.select(*schema.fieldNames()), warehouse.read(name, schema)
+        if new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty():
+            return
+    warehouse.replace(name, done)
+
+
 def refresh_marts(warehouse: Warehouse, order_landing: DataFrame, view_landing: DataFrame,
                   catalogue: DataFrame, n: int = 10) -> DataFrame:
     """Load both feeds, then rebuild both marts and publish their ranked views.
 
     The two feeds load concurrently (their jobs share the cluster), and both
-    loads finish before either mart is built; the two marts are then written
-    concurrently. When neither load added a row and both marts exist, nothing is
-    rewritten.
+    loads finish before either mart is built; the two marts are then built
+    concurrently. A mart table is replaced when its rows differ from the new ones,
+    whatever changed them: these loads, an earlier run that failed after its loads, a
+    replay, or the catalogue.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        loads = list(pool.map(lambda args: incremental_load(warehouse, *args),
-                              [(order_landing, ORDERS), (view_landing, VIEWS)]))
+        list(pool.map(lambda args: incremental_load(warehouse, *args), [(order_landing, ORDERS), (view_landing, VIEWS)]))
     view_data = warehouse.read("view_data", VIEW_DATA)
     order_data = warehouse.read("order_data", ORDER_DATA)
     marts.ranked_views(view_data, catalogue).createOrReplaceTempView("ranked_views")
     marts.ranked_purchases(order_data, catalogue).createOrReplaceTempView("ranked_purchases")
-    unchanged = all(r.high_water == r.cursor for r in loads) and all(
-        warehouse.version(t) for t in MART_NAMES.values()
-    )
-    if not unchanged:
-        built = [
-            (MART_NAMES["most_viewed"], marts.most_viewed_products(view_data, catalogue, n)),
-            (MART_NAMES["most_bought"], marts.most_bought_products(order_data, catalogue, n)),
-        ]
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            list(pool.map(lambda item: warehouse.replace(*item), built))
+    built = [
+        (MART_NAMES["most_viewed"], marts.most_viewed_products(view_data, catalogue, n), MOST_VIEWED),
+        (MART_NAMES["most_bought"], marts.most_bought_products(order_data, catalogue, n), MOST_BOUGHT),
+    ]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda item: _publish_if_changed(warehouse, *item), built))
     viewed = warehouse.read(MART_NAMES["most_viewed"], MOST_VIEWED)
     bought = warehouse.read(MART_NAMES["most_bought"], MOST_BOUGHT)
     return viewed.select(F.lit("most_viewed").alias("mart"), F.col("view_count").alias("amount"),
@@ -240,10 +246,17 @@ def refresh_marts(warehouse: Warehouse, order_landing: DataFrame, view_landing:
 
 # -- rewrites ---------------------------------------------------------------
 def dedupe_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Replace the fact table by its distinct rows; readers switch to it at commit."""
+    """Replace the fact table by its distinct rows; readers switch to it at commit.
+
+    A batch that starts at the current cursor belongs to a load that failed before it
+    stored its cursor. It is left out, since the next load writes it again.
+    """
     schema = feed.fact_schema
-    current = warehouse.read(feed.facts, schema)
-    warehouse.replace(feed.facts, current.distinct())
+    with warehouse.lock(feed.facts):
+        unfinished = _batch_key(feed, read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name))
+        parts = [warehouse.read_base(feed.facts, schema), warehouse.read_batches(feed.facts, schema, exclude=unfinished)]
+        current = reduce(DataFrame.unionByName, [p for p in parts if p is not None], warehouse.spark.createDataFrame([], schema))
+        warehouse.replace(feed.facts, current.distinct())
     return warehouse.read(feed.facts, schema)
 
 

@@ -60,12 +60,8 @@ def enriched_orders_as_written(order_data: DataFrame, catalogue: DataFrame) -> D
 # -- views ------------------------------------------------------------------
 def view_counts(view_data: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``view_count, productid, category`` per product and category; NULL product counts 0."""
-    return (
-        enriched_views(view_data, catalogue)
-        .groupBy("productid", "categoryid")
-        .agg(F.count("productid").alias("view_count"))
-        .select("view_count", "productid", F.col("categoryid").alias("category"))
-    )
+    counts = view_data.select(*VIEW_DATA_COLUMNS).distinct().groupBy("productid").agg(F.count("productid").alias("view_count"))
+    return with_category(counts, catalogue).select("view_count", "productid", F.col("categoryid").alias("category"))
 
 
 def ranked_views(view_data: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -92,12 +88,9 @@ def most_viewed_products_by_source(view_data: DataFrame, catalogue: DataFrame, n
 
 
 # -- purchases --------------------------------------------------------------
-def _purchase_totals(enriched: DataFrame) -> DataFrame:
-    return (
-        enriched.groupBy("productid", "categoryid")
-        .agg(F.sum("quantity").alias("total_bought"), F.count("quantity").alias("_lines"))
-        .withColumnRenamed("categoryid", "category")
-    )
+def _purchase_totals(order_data: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per product and category; lines are summed by product before they meet the catalogue."""
+    return with_category(_product_totals(order_data), catalogue).withColumnRenamed("categoryid", "category")
 
 
 def _ranking(by: str):
@@ -110,13 +103,13 @@ def _ranking(by: str):
 
 def ranked_purchases(order_data: DataFrame, catalogue: DataFrame, by: str = "lines") -> DataFrame:
     """Units of every product in every category with their rank, uncut."""
-    totals = _purchase_totals(enriched_orders(order_data, catalogue))
+    totals = _purchase_totals(order_data, catalogue)
     return number_within(totals, ["category"], _ranking(by)).select("total_bought", "productid", "category", "rn")
 
 
 def most_bought_products(order_data: DataFrame, catalogue: DataFrame, n: int = 10, by: str = "lines") -> DataFrame:
     """The ``n`` most bought products of each category, ranked by lines (or units)."""
-    totals = _purchase_totals(enriched_orders(order_data, catalogue))
+    totals = _purchase_totals(order_data, catalogue)
     top = top_within(totals, ["category"], _ranking(by), n)
     return sort_by_category_number(top).select("total_bought", "productid", "category")
 

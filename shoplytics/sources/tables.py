@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 BATCH_COLUMN = "batch"
 
 
-class _Files:
+class Files:
     """Metadata calls on the cluster file system, made from the driver."""
 
     def __init__(self, spark: SparkSession):
@@ -45,6 +45,10 @@ class _Files:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_file(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
     def children(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -58,7 +62,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark)
+        self._files = Files(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -80,14 +84,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
-        self._files = _Files(spark)
-        self._locks: dict[str, threading.Lock] = {}
+        self._files = Files(spark)
+        self._locks: dict[str, threading.RLock] = {}
         self._guard = threading.Lock()
 
-    def _lock(self, name: str) -> threading.Lock:
-        """One writer at a time per table, for jobs started from several threads."""
+    def lock(self, name: str) -> threading.RLock:
+        """One writer at a time per table, for jobs started from several threads.
+
+        Hold it around a read and the rewrite that depends on it, so that no append falls between.
+        """
         with self._guard:
-            return self._locks.setdefault(name, threading.Lock())
+            return self._locks.setdefault(name, threading.RLock())
 
     # -- layout -----------------------------------------------------------
     def _table(self, name: str) -> str:
@@ -161,7 +168,7 @@ class Warehouse:
         out = df.withColumn(BATCH_COLUMN, key)
         if columns is not None:
             out = out.select(*[c for c in columns if c not in partition_by], *partition_by, BATCH_COLUMN)
-        with self._lock(name):
+        with self.lock(name):
             (
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -171,11 +178,12 @@ class Warehouse:
 
     def compact(self, name: str, schema: StructType) -> int:
         """Fold the base and every appended batch into one new snapshot (fewer, larger files)."""
-        return self.replace(name, self.read(name, schema))
+        with self.lock(name):
+            return self.replace(name, self.read(name, schema))
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as a new snapshot; it becomes visible only once fully committed."""
-        with self._lock(name):
+        with self.lock(name):
             version = max(self.version(name) + 1, int(time.time() * 1000))
             df.write.mode("errorifexists").parquet(f"{self._table(name)}/v={version}/data")
         return version

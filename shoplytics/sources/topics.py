@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.schemas import MESSAGE
+from shoplytics.sources.tables import Files
 
 MESSAGE_COLUMNS = MESSAGE.fieldNames()
+# Bounds of one micro-batch, so that a long history arrives in many batches.
+MAX_FILES, MAX_OFFSETS = 64, 5_000_000
+DELIVERY = {"kafka.acks": "all", "kafka.retries": "1"}
 
 
 def _is_kafka(source) -> bool:
@@ -45,14 +49,13 @@ def read_messages(spark: SparkSession, source, topic: str | None = None) -> Data
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table read as a stream of appended files.
 
-    A table stored as one file is watched through its folder with a file-name
-    filter, since a file stream needs a directory. ``max_files_per_trigger``
+    A folder of part files is watched as it is. A table stored as one file is watched
+    through its parent folder with a file-name filter, since a file stream needs a
+    directory. ``max_files_per_trigger``
     bounds each micro-batch, so a long backlog is consumed in several batches.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES))
+    if Files(spark).is_file(path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -69,15 +72,17 @@ def stream_messages(spark: SparkSession, source, topic: str, max_per_trigger: in
             spark.readStream.format("kafka").options(**source)
             .option("subscribe", topic).option("startingOffsets", "earliest")
         )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return _from_kafka(reader.load())
+        return _from_kafka(reader.option("maxOffsetsPerTrigger", str(max_per_trigger or MAX_OFFSETS)).load())
     return stream_table(spark, source, MESSAGE, max_per_trigger).where(F.col("topic") == topic)
 
 
 def write_messages(messages: DataFrame, target) -> None:
-    """Send ``topic, value`` rows: to Kafka, or appended to a Parquet table of records."""
+    """Send ``topic, value`` rows: to Kafka, or appended to a Parquet table of records.
+
+    Kafka confirms each message on all replicas and is asked once more after a failure,
+    unless ``target`` sets ``kafka.acks`` or ``kafka.retries`` itself.
+    """
     if _is_kafka(target):
-        messages.select("topic", "value").write.format("kafka").options(**target).save()
+        messages.select("topic", "value").write.format("kafka").options(**DELIVERY | target).save()
     else:
         messages.write.mode("append").parquet(target)
