@@ -132,7 +132,8 @@ def encode(docs: DataFrame, ranks: str, with_offsets: bool = False) -> DataFrame
     def offsets(lists: pa.Array) -> pa.Array:
         return codec(source.value).offsets(lists)
 
-    out = docs.withColumn("token_ids", ids("text"))
+    # Spark would encode again for every function of the ids; what isn't deterministic is computed once.
+    out = docs.withColumn("token_ids", ids.asNondeterministic()("text"))
     return out.withColumn("token_offsets", offsets("token_ids")) if with_offsets else out
 
 
