@@ -25,11 +25,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from shoplytics.llm.components import connected_components
 from shoplytics.llm.words import Words, chunks, mix
 
-SKETCH = 16  # 64-bit words of the bitmap that rules out most pairs at once
+SKETCH = 16  # 64-bit words of the bitmap that rules out most pairs at once; larger sets have a longer one too
 SPARE = 2
 FRAGMENTS = 4  # in which overlaps are counted
 
@@ -69,29 +70,35 @@ def _fragment_keys(grams: np.ndarray, size_class: int, percent: int) -> np.ndarr
     return mix((total[at[1:]] - total[at[:-1]]) ^ mix(number + np.uint64(1)))[use]
 
 
+def _bitmap(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Bytes with one bit for each of ``bits`` groups of n-grams: whether their number is odd."""
+    return np.packbits((np.bincount((grams >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits) & 1).astype(np.uint8))
+
+
 def _sets(n: int, percent: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             grams, offsets = _shingles(chunk["text"], n)
             out = []
-            for doc, a, b in zip(chunk["doc_id"].to_pylist(), offsets[:-1], offsets[1:]):
+            for doc, doc_id, a, b in zip(chunk["doc"].to_pylist(), chunk["doc_id"].to_pylist(), offsets[:-1], offsets[1:]):
                 own = np.unique(grams[a:b])
                 if not len(own):
-                    out.append((doc, 0, None, None, None))
+                    out.append((doc, doc_id, 0, None, None, None, None))
                     continue
-                bits = np.bincount((own >> np.uint64(20)).astype(np.int64) & (64 * SKETCH - 1), minlength=64 * SKETCH) & 1
+                long = _bitmap(own, 1 << (len(own) - 1).bit_length()).tobytes() if len(own) > 64 * SKETCH else None
                 level = _size_class(len(own), percent)
                 # Small sets have no room for a difference: only equal ones are similar.
                 alone = (100 - percent) * (len(own) + len(own) * 100 / percent) < 100 + percent
                 keys = np.empty(0, np.uint64) if alone else np.concatenate([_fragment_keys(own, c, percent) for c in (level, level + 1)])
                 name = mix(mix(own).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(own)))
-                out.append((doc, len(own), int(name.view(np.int64)[0]), np.packbits(bits.astype(np.uint8)).view(np.int64), keys.view(np.int64)))
+                out.append((doc, doc_id, len(own), int(name.view(np.int64)[0]), _bitmap(own, 64 * SKETCH).view(np.int64), long, keys.view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), _SETS.types)], schema=_SETS)
 
     return rows
 
 
-_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))])
+_SETS = pa.schema([("doc", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64())),
+                   ("long_sketch", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
 
 def _may_link(a: Column, b: Column, percent: int) -> Column:
@@ -103,6 +110,18 @@ def _may_link(a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a.n, b.n) >= percent * F.greatest(a.n, b.n)) & ((100 + percent) * bits <= (100 - percent) * (a.n + b.n))
 
 
+@F.arrow_udf(LongType())
+def _long_sketches_differ(a: pa.Array, b: pa.Array) -> pa.Array:
+    """In how many bits two long bitmaps differ; 0 where a set has none. A longer one is folded to the other's length."""
+    out = np.zeros(len(a), np.int64)
+    for i, (x, y) in enumerate(zip(a.to_pylist(), b.to_pylist())):
+        if x and y:
+            size = min(len(x), len(y))
+            x, y = (np.bitwise_xor.reduce(np.frombuffer(z, np.uint8).reshape(-1, size), axis=0) for z in (x, y))
+            out[i] = np.bitwise_count(x ^ y).sum()
+    return pa.array(out)
+
+
 def _fragments(n: int) -> Callable:
     """The n-grams of each text, cut into fragments of the global order."""
     pivots = (np.arange(1, FRAGMENTS, dtype=np.float64) * (2.0 ** 64 / FRAGMENTS)).astype(np.uint64)
@@ -141,8 +160,8 @@ def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFram
     each other. A null ``doc_id`` takes part, but names a component only where there is no other.
     Other columns are ignored. ``keep`` stores intermediate tables.
     """
-    sets = docs.select("doc_id", "text").mapInArrow(_sets(n, percent), "doc_id long, n_shingles long, node long, sketch array<long>, keys array<long>")
-    sets = keep(sets, "sets")
+    named = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
+    sets = keep(named.mapInArrow(_sets(n, percent), "doc long, doc_id long, n_shingles long, node long, sketch array<long>, long_sketch binary, keys array<long>"), "sets")
 
     # Members of each fragment that different sets share. Exclusive or with the fragment's
     # key puts its members in an order of its own, so fragments have different hubs.
@@ -150,34 +169,41 @@ def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFram
     shared = sets.select("node", F.explode("keys").alias("key")).withColumns({"low": F.min(turned).over(fragment), "high": F.max(turned).over(fragment)})
     members = keep(shared.where("low != high").select("node", "key", F.col("low").bitwiseXOR(F.col("key")).alias("hub")).distinct(), "members")
     live = members.select("node").distinct()
-    facts = keep(sets.join(live, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), "sketch", "doc_id").dropDuplicates(["node"]), "facts")
+    facts = keep(sets.join(live, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), "sketch", "long_sketch", "doc").dropDuplicates(["node"]), "facts")
 
     def with_facts(pairs: DataFrame) -> DataFrame:
         a, b = (facts.select(F.col("node").alias(side), F.struct("n", "sketch").alias(f"of_{side}")) for side in "ab")
         return pairs.join(a, "a").join(b, "b").where(_may_link(F.col("of_a"), F.col("of_b"), percent)).select(
             "a", "b", (F.col("of_a.n") + F.col("of_b.n")).alias("n_sum"))
 
-    texts = docs.select("doc_id", "text").join(facts.select("doc_id", "node"), "doc_id").select("node", "text")
-    grams = keep(texts.mapInArrow(_fragments(n), "node long, fragment int, grams array<long>"), "grams")
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """Those of ``pairs`` that are similar. Only texts of sets that may be are read for their n-grams."""
+        a, b = (facts.where("long_sketch is not null").select(F.col("node").alias(side), F.col("long_sketch").alias(f"of_{side}")) for side in "ab")
+        near = (100 + percent) * _long_sketches_differ("of_a", "of_b") <= (100 - percent) * F.col("n_sum")
+        pairs = keep(pairs.join(a, "a", "left").join(b, "b", "left").where(near).select("a", "b", "n_sum"), f"{name}-pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        # Repeated rows have one set, which counts once.
+        texts = named.select("doc", "text").join(facts.select("doc", "node").join(nodes, "node", "left_semi"), "doc").dropDuplicates(["doc", "node"])
+        grams = keep(texts.select("node", "text").mapInArrow(_fragments(n), "node long, fragment int, grams array<long>"), f"{name}-grams")
+        return keep(_links(pairs, grams, percent), f"{name}-links")
 
     with_hub = members.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = keep(_links(with_facts(with_hub), grams, percent), "hub-links")
-    groups = connected_components(links, keep, "hub-groups")
+    groups = connected_components(linked(with_facts(with_hub), "hub"), keep, "hub-groups")
 
     # What remains: pairs of one fragment that no chain of links joins yet.
     grouped = members.where("node != hub").join(groups, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
     mixed = grouped.withColumns({"low": F.min("component").over(fragment), "high": F.max("component").over(fragment)}).where("low != high")
-    side = mixed.join(facts, "node").select("key", F.struct("node", "component", "n", "sketch").alias("it"))
+    side = mixed.join(facts.select("node", "n", "sketch"), "node").select("key", F.struct("node", "component", "n", "sketch").alias("it"))
     left, right = side.withColumnRenamed("it", "x"), side.withColumnRenamed("it", "y")
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & _may_link(F.col("x"), F.col("y"), percent)
     rest = left.join(right, "key").where(apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), (F.col("x.n") + F.col("y.n")).alias("n_sum")).distinct()
-    more = keep(_links(rest, grams, percent), "other-links")
+    more = linked(rest, "other")
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), keep, "groups")
 
     firsts = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first")).join(groups, "node", "left")
-    named = firsts.select("node", "first", F.coalesce("component", "node").alias("component"))
-    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = named.join(least, "component").select("node", "component_id")
+    grouped = firsts.select("node", "first", F.coalesce("component", "node").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    names = grouped.join(least, "component").select("node", "component_id")
     return sets.select("doc_id", "n_shingles", "node").join(names, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -71,6 +71,18 @@ def test_odd_rows(spark):
     assert similar_documents(docs.limit(0), keeper(spark, "t")).collect() == []
 
 
+def test_repeated_and_nameless_rows_of_long_texts(spark):
+    source = random.Random(8)
+    base = [f"w{source.randrange(90000)}" for _ in range(6000)]
+    near, half = edited(base, 0.01, source), base[:4500] + [f"v{i}" for i in range(1500)]
+    other = [f"u{i}" for i in range(2004)]
+    rows = [(3, " ".join(base)), (None, " ".join(near)), (7, " ".join(half)), (7, " ".join(half)), (8, " ".join(other)), (9, " ".join(other + base[:400]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = similar_documents(docs, keeper(spark, "t"), 5, 80)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [
+        (3, 5996, 3), (None, len(shingles(rows[1][1], 5)), 3), (7, 5996, 7), (7, 5996, 7), (8, 2000, 8), (9, 2400, 8)]))
+
+
 def test_components_of_chains_and_stars(spark):
     source = random.Random(5)
     names = source.sample(range(1000), 400)
