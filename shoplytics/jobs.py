@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.cursors import read_cursor
-from shoplytics.plans import audits, estimates, loads, marts, reports
+from shoplytics.plans import audits, customers, estimates, loads, marts, reports
 from shoplytics.plans import messages as message_plans
 from shoplytics.schemas import (
     LOAD_CURSORS,
@@ -306,6 +306,23 @@ def bought_together_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.bought_together_pairs(_tables(spark, tables_dir).read("order_data", ORDER_DATA))
 
 
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, parted by 30 minutes without a view, and the orders they led to."""
+    views, orders, _ = _facts(spark, tables_dir)
+    return customers.user_sessions(views, orders)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen in a month, how many are active in each later one."""
+    views, orders, _ = _facts(spark, tables_dir)
+    return customers.user_retention(views, orders)
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each buyer that others combine with what the buyer has."""
+    return customers.recommend_products(_tables(spark, tables_dir).read("order_data", ORDER_DATA))
+
+
 def view_to_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source, the share of views followed within seven days by an order of the same product."""
     views, orders, _ = _facts(spark, tables_dir)
@@ -313,6 +330,11 @@ def view_to_order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # -- audits ----------------------------------------------------------------
+def check_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, repeated keys, unknown products and invalid stamps in the marts' source tables."""
+    return audits.check_sources(*_facts(spark, tables_dir))
+
+
 def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product ids in views or orders that the catalogue does not know, with their use."""
     return audits.unknown_products(*_facts(spark, tables_dir))

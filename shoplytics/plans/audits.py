@@ -21,6 +21,7 @@ from shoplytics.plans.loads import (
     view_rows_sql,
     visible_above_sql,
 )
+from shoplytics.schemas import ORDER_DATA_COLUMNS, VIEW_DATA_COLUMNS
 
 LATE_AFTER_SECONDS = 3600
 
@@ -41,6 +42,36 @@ def unknown_products(view_data: DataFrame, order_data: DataFrame, catalogue: Dat
     )
 
 
+def _fact_checks(facts: DataFrame, name: str, known: DataFrame) -> DataFrame:
+    """Nulls, unknown products and invalid stamps of a fact table, counted per product first: one scan, small shuffle."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in facts.columns]
+    invalid = F.count_if(F.col("timestamp").isNotNull() & epoch_seconds("timestamp").isNull()).alias("invalid")
+    per_product = facts.groupBy("productid").agg(*nulls, invalid, F.count(F.lit(1)).alias("n")).join(known, "productid", "left")
+    unknown = F.when(F.col("productid").isNotNull() & F.col("known").isNull(), F.col("n"))
+    totals = per_product.agg(*[F.sum(f"null_{c}").alias(f"null_{c}") for c in facts.columns], F.sum("invalid").alias("invalid"), F.sum(unknown).alias("unknown"))
+    checks = [(c, "not_null", f"null_{c}") for c in facts.columns] + [("productid", "relationship", "unknown"), ("timestamp", "timestamp", "invalid")]
+    return _check_rows(totals, name, checks)
+
+
+def _check_rows(totals: DataFrame, table: str, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """One row per check from a row of totals; an empty table fails nothing."""
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                     F.coalesce(total, F.lit(0)).cast("bigint").alias("failures")) for column, check, total in checks]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def check_sources(view_data: DataFrame, order_data: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Failures of each test on the marts' source tables: nulls, repeated keys, unknown products, invalid stamps."""
+    products = catalogue.groupBy("productid").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("categoryid").isNull()).alias("null_category"))
+    totals = products.agg(F.sum(F.when(F.col("productid").isNull(), F.col("n"))).alias("null_product"), F.sum("null_category").alias("null_category"),
+                          F.count_if(F.col("productid").isNotNull() & (F.col("n") > 1)).alias("repeated"))
+    known = products.select("productid", F.lit(True).alias("known"))
+    return _fact_checks(order_data.select(*ORDER_DATA_COLUMNS), "order_data", known).unionByName(
+        _fact_checks(view_data.select(*VIEW_DATA_COLUMNS), "view_data", known)).unionByName(
+        _check_rows(totals, "product_category", [("productid", "not_null", "null_product"), ("categoryid", "not_null", "null_category"),
+                                                 ("productid", "unique", "repeated")]))
+
+
 def duplicate_landing_messages(order_landing: DataFrame, view_landing: DataFrame) -> DataFrame:
     """Message ids landed more than once, per feed: exact replays versus re-sends."""
     return duplicate_messages(order_landing, "orders").unionByName(duplicate_messages(view_landing, "views"))
@@ -217,3 +248,14 @@ SELECT topic, partition_id, CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS day, r
 FROM ({judged_messages_sql()}) WHERE reason IS NOT NULL
 GROUP BY ALL
 """
+
+CHECK_SOURCES_SQL = "\nUNION ALL ".join(
+    [f"SELECT '{table}' AS table_name, '{column}' AS column_name, 'not_null' AS check_name, count(*) AS failures FROM {table} WHERE {column} IS NULL"
+     for table, columns in (("order_data", ORDER_DATA_COLUMNS), ("view_data", VIEW_DATA_COLUMNS), ("product_category", ["productid", "categoryid"]))
+     for column in columns]
+    + ["SELECT 'product_category', 'productid', 'unique', count(*) FROM "
+       "(SELECT productid FROM product_category WHERE productid IS NOT NULL GROUP BY productid HAVING count(*) > 1)"]
+    + [f"SELECT '{table}', 'productid', 'relationship', count(*) FROM {table} f WHERE productid IS NOT NULL "
+       "AND NOT EXISTS (SELECT 1 FROM product_category c WHERE c.productid = f.productid)" for table in ("order_data", "view_data")]
+    + [f"SELECT '{table}', 'timestamp', 'timestamp', count(*) FROM {table} WHERE timestamp IS NOT NULL AND {epoch_sql('timestamp')} IS NULL"
+       for table in ("order_data", "view_data")])

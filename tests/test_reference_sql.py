@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from shoplytics import jobs
-from shoplytics.plans import audits, loads, marts, reports
+from shoplytics.plans import audits, customers, loads, marts, reports
 from shoplytics.plans import messages as message_plans
 from shoplytics.streaming import aggregates as stream_aggregates
 from shoplytics.streaming import ingest as stream_ingest
@@ -42,6 +42,10 @@ CASES = {
     "source_mix_by_category": reports.SOURCE_MIX_BY_CATEGORY_SQL,
     "bought_together_pairs": reports.BOUGHT_TOGETHER_PAIRS_SQL,
     "view_to_order_attribution": reports.VIEW_TO_ORDER_ATTRIBUTION_SQL,
+    "user_sessions": customers.USER_SESSIONS_SQL,
+    "user_retention": customers.USER_RETENTION_SQL,
+    "recommend_products": customers.RECOMMEND_PRODUCTS_SQL,
+    "check_sources": audits.CHECK_SOURCES_SQL,
     "unknown_products": audits.UNKNOWN_PRODUCTS_SQL,
     "duplicate_landing_messages": audits.DUPLICATE_LANDING_MESSAGES_SQL,
     "latest_order_landing": loads.LATEST_ORDER_LANDING_SQL,
