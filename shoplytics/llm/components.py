@@ -8,23 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node ``a`` has one edge only, to a node ``b`` that has none of its own."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("n_up"), F.lit(0).alias("n_down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("n_up"), F.lit(1).alias("n_down")))
+    nodes = ends.groupBy("node").agg(F.sum("n_up").alias("n_up"), F.sum("n_down").alias("n_down"))
+    return not nodes.where("n_up > 1 or (n_up > 0 and n_down > 0)").agg(F.count("*")).first()[0]
+
+
 def connected_components(edges: DataFrame, keep: Callable[[DataFrame, str], DataFrame], name: str = "components") -> DataFrame:
     """``node, component`` for every node that an edge ``a, b`` joins to another one.
 
     ``component`` is the smallest node that can be reached. Each round first links the
     larger neighbours of every node to the smallest neighbour, then the smaller ones, until
-    nothing changes; rounds grow with the logarithm of the graph. ``keep`` stores each
+    each component is one star; rounds grow with the logarithm of the graph. ``keep`` stores each
     round. Edges with a null end, loops and repeated edges change nothing.
     """
     stars = edges.where("a is not null and b is not null and a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before, step = None, 0
+    step = 0
     while True:
         stars = keep(stars, f"{name}-{step}")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
+        if _are_stars(stars):
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before, step = now, step + 1
+        step += 1
         near = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = near.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
