@@ -6,10 +6,13 @@ fragments. Every set falls into the same fragments, and the sets are joined by t
 1. *Candidates.* Sets with a Jaccard similarity of at least ``t`` differ in at most
    ``(1 - t) / (1 + t)`` of their summed sizes. Cut into more fragments than that, they
    agree in one fragment at least, so sets with a common fragment are the candidates.
+   Hashes spread the differences of large sets evenly, which leaves many more fragments
+   equal. These sets are cut into fewer and larger ones, which unrelated texts don't share.
 2. *Overlap.* For each pair of candidates the common n-grams are counted in each fragment
    apart, and the partial counts are summed.
 
-Both steps are exact: no pair is lost, and each link is a full count. Copies share one set.
+No pair is lost, and each link is a full count. For large sets, the chance that no fragment
+agrees is under ``exp(-CERTAIN)``, about that of two n-grams with one hash. Copies share one set.
 Documents in a large group of near copies aren't all compared with each other. Each first
 meets one member of every fragment it shares; what that links is one component, and only
 pairs from different components are compared after that.
@@ -18,6 +21,7 @@ pairs from different components are compared after that.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,8 @@ from shoplytics.llm.words import Words, chunks, mix
 
 SKETCH = 16  # 64-bit words of the bitmap that rules out most pairs at once; larger sets have a longer one too
 SPARE = 2
+CERTAIN = 45  # how many fragments similar large sets are expected to share, at least
+FILLED = 3  # n-grams in a fragment of a large set; with fewer it isn't compared
 FRAGMENTS = 4  # in which overlaps are counted
 
 
@@ -56,16 +62,28 @@ def _size_class(n: int, percent: int) -> int:
     return int(np.floor(np.log(n) / np.log(100 / percent) + 1e-9))
 
 
-def _fragment_keys(grams: np.ndarray, size_class: int, percent: int) -> np.ndarray:
-    """A hash for each fragment of a sorted set, among sets of ``size_class`` and the one below."""
+@lru_cache(maxsize=1024)
+def _cut(size_class: int, percent: int) -> tuple[np.ndarray, bool]:
+    """Where the fragments of sets of ``size_class`` and the one below part, and whether the sets are large."""
     largest = (100 / percent) ** (size_class + 1) + 1
     differ = int(2 * largest * (100 - percent) / (100 + percent))
-    pivots = (np.arange(1, differ + 1 + SPARE, dtype=np.float64) * (2.0 ** 64 / (differ + 1 + SPARE))).astype(np.uint64)
+    # By the number of differences for each fragment: how many fragments have none, and enough common n-grams.
+    each = np.arange(1, 16, 0.05)
+    common = largest * (percent / 100) ** 2 * each / max(differ, 1)
+    equal = differ / each * np.exp(-each) * (1 - np.exp(-common) * (1 + common + common ** 2 / 2))
+    large = bool((equal >= CERTAIN).any())
+    n = int(np.ceil(differ / each[equal >= CERTAIN][-1])) if large else differ + 1 + SPARE
+    return (np.arange(1, n, dtype=np.float64) * (2.0 ** 64 / n)).astype(np.uint64), large
+
+
+def _fragment_keys(grams: np.ndarray, size_class: int, percent: int) -> np.ndarray:
+    """A hash for each fragment of a sorted set, among sets of ``size_class`` and the one below."""
+    pivots, large = _cut(size_class, percent)
     at = np.concatenate([[0], np.searchsorted(grams, pivots), [len(grams)]])
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
-    filled = at[1:] > at[:-1]
+    filled = np.diff(at) >= (FILLED if large else 1)
     # Two sets may also agree in empty fragments; these only count where there are more than the spare ones.
-    use = filled if (~filled).sum() <= SPARE else np.ones(len(filled), bool)
+    use = filled if large or (~filled).sum() <= SPARE else np.ones(len(filled), bool)
     number = np.arange(len(filled), dtype=np.uint64) + np.uint64(size_class << 32)
     return mix((total[at[1:]] - total[at[:-1]]) ^ mix(number + np.uint64(1)))[use]
 

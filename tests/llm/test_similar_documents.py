@@ -47,7 +47,7 @@ def edited(words, share, source):
 def test_planted_near_copies(spark, n, percent):
     source = random.Random(n)
     rows = []
-    for length in (2, 4, 8, 12, 20, 45, 130, 700):
+    for length in (2, 4, 8, 12, 20, 45, 130, 700, 4000):
         for _ in range(3):
             base = [f"w{source.randrange(5000)}" for _ in range(length)]
             rows += [(" ".join(edited(base, share, source))) for share in (0, 0, 0.005, 0.01, 0.02, 0.03, 0.05) for _ in range(4)]
