@@ -51,7 +51,7 @@ class Codec:
         self._model, self._names = build_model(tokens), byte_characters()
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
-        self._table = TokenTable(self._units, max_ids=4_000_000)
+        self._table = TokenTable(self._units, max_ids=1_000_000)
 
     def _units(self, text: str) -> list[int]:
         tokenize, names = self._model.tokenize, self._names
