@@ -72,7 +72,10 @@ def _repeated_stretches(places: DataFrame, keep: Callable[[DataFrame, str], Data
         # The interval of a stretch of m lines, from length to four times that: the ranks that cover it, the last of them ending with it.
         ends = places.select("doc", F.col("pos").alias("end"), F.col("rank").alias("end_rank"))
         own = places.where((F.col("stretch") >= length) & (F.col("stretch") < 4 * length))
-        covers = [F.when(F.col("stretch") >= (i + 1) * length, F.coalesce(f"rank_{i}", F.lit(0))).alias(f"rank_{i}") for i in (1, 2)]
+        # Without one of these ranks, a part of the stretch occurs once, and so does the stretch.
+        for i in (1, 2):
+            own = own.where((F.col("stretch") < (i + 1) * length) | F.col(f"rank_{i}").isNotNull())
+        covers = [F.when(F.col("stretch") >= (i + 1) * length, F.col(f"rank_{i}")).alias(f"rank_{i}") for i in (1, 2)]
         due.append(own.withColumn("end", F.col("pos") + F.col("stretch") - length).join(ends, ["doc", "end"]).select(
             "doc", "doc_id", "pos", "stretch", "rank", *covers, "end_rank"))
         if 4 * length > min_words or places.where(F.col("stretch") >= 4 * length).isEmpty():

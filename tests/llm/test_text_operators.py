@@ -55,6 +55,15 @@ def test_repeated_passages_lose_their_later_copies(spark, min_words):
             assert len([x for x in r.text.split("\n") if x.strip()]) == len([x for x in texts[r.doc_id].split("\n") if x.strip()]) - r.removed_lines
 
 
+@pytest.mark.parametrize("outer", [1, 4])
+def test_unique_lines_between_repeated_ones_stay(spark, outer):
+    line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
+    header, footer = [line(f"h{i}x", 1) for i in range(outer)], [line(f"f{i}x", 40 // outer) for i in range(outer)]
+    texts = ["\n".join([*header, line(own, 10), *footer]) for own in "abc"]
+    got = line_dedup.remove_repeated_lines(_docs(spark, texts), keeper(spark, "t")).collect()
+    assert {r.doc_id: (r.removed_lines, r.text) for r in got} == {i: (0, t) for i, t in enumerate(texts)}
+
+
 def test_lines_of_nothing(spark):
     assert line_dedup.remove_repeated_lines(_docs(spark, []), keeper(spark, "t")).collect() == []
 
