@@ -20,23 +20,22 @@ def _docs(spark, texts):
 # ---- line dedup
 
 def cut_by_hand(rows, min_words):
-    """Documents in order: a stretch of lines with enough words goes if an earlier place has it."""
-    split = [(i, [x for x in (t or "").split("\n") if x.strip()]) for i, t in rows]
-    seen, gone = set(), Counter()
+    """Documents in order: every run of lines with enough words, however long, goes if an earlier place has it."""
+    split = [(i, [x.strip() for x in (t or "").split("\n") if x.strip()]) for i, t in rows]
+    seen, gone = set(), {}
     for i, lines in split:
         own = set()
         for at in range(len(lines)):
-            words, end = 0, at
-            while end < len(lines) and words < min_words:
+            words = 0
+            for end in range(at, len(lines)):
                 words += len(lines[end].split())
-                end += 1
-            if words >= min_words:
-                key = tuple(x.strip() for x in lines[at:end])
-                if key in seen:
-                    own |= set(range(at, end))
-                seen.add(key)
+                if words >= min_words:
+                    key = tuple(lines[at:end + 1])
+                    if key in seen:
+                        own |= set(range(at, end + 1))
+                    seen.add(key)
         gone[i] = len(own)
-    return dict(gone)
+    return gone
 
 
 @pytest.mark.parametrize("min_words", [6, 20])
@@ -64,6 +63,13 @@ def test_unique_lines_between_repeated_ones_stay(spark, outer):
     assert {r.doc_id: (r.removed_lines, r.text) for r in got} == {i: (0, t) for i, t in enumerate(texts)}
 
 
+def test_short_lines_at_either_end_of_a_repeated_run_go(spark):
+    line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
+    runs = ["\n".join(line(f"{words}x{i}x", n) for i, n in enumerate(words)) for words in ([60, 10, 10], [10, 10, 60], [5, 60, 5], [30, 10, 30])]
+    got = line_dedup.remove_repeated_lines(_docs(spark, runs + [f"{run}\nown" for run in runs]), keeper(spark, "t")).collect()
+    assert {r.doc_id: (r.removed_lines, r.text) for r in got} == {**{i: (0, run) for i, run in enumerate(runs)}, **{i: (3, "own") for i in range(4, 8)}}
+
+
 def test_lines_of_nothing(spark):
     assert line_dedup.remove_repeated_lines(_docs(spark, []), keeper(spark, "t")).collect() == []
 
