@@ -4,64 +4,116 @@ The model holds two multinomials over hashed words and word pairs: one of truste
 documents, one of the whole corpus. A document's score is the mean, over its words and
 pairs, of the logarithm of their ratio: below zero for text that trusted documents don't
 contain. The same threshold decides every document, so a run repeats exactly.
+
+The more words and pairs share a bucket, the closer all ratios come to zero. The number of
+buckets therefore follows the number of distinct words and pairs, and one threshold suits a
+corpus of any size. The ratios of common buckets are held in memory, those of all others are
+joined to the documents as a table.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm.words import Words, chunks, flat, mix, sums
 
-BUCKETS = 1 << 16
+PER_BUCKET = 16
+MIN_BUCKETS = 1 << 10
+SKETCH = 1024
+UNIT = 2.0 ** -32  # log ratios are whole multiples of this, so their sums don't depend on the order
 WINDOW = 5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of all words, of all pairs, and the text of each pair."""
-    hashed = words.hashed(zlib.crc32)
+def _hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, of all pairs, and the text of each pair."""
+    hashed = words.hashed(xxhash.xxh3_64_intdigest)
     owner = words.owner()
     inside = owner[1:] == owner[:-1]
-    pairs = mix(hashed[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashed[1:])[inside]
-    return (mix(hashed) % np.uint64(BUCKETS)).astype(np.int64), (pairs % np.uint64(BUCKETS)).astype(np.int64), owner[1:][inside]
+    return mix(hashed), mix(hashed[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashed[1:])[inside], owner[1:][inside]
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, BUCKETS), np.int64)
+def _lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``SKETCH`` lowest distinct hashes, halved to fit a long."""
+    lowest = np.empty(0, np.int64)
     for chunk in chunks(batches):
-        words = Words(chunk["text"])
-        single, pairs, owner = _buckets(words)
-        trusted = chunk["trusted"].to_numpy(zero_copy_only=False)
-        total[0] += np.bincount(single, minlength=BUCKETS) + np.bincount(pairs, minlength=BUCKETS)
-        total[1] += np.bincount(single[trusted[words.owner()]], minlength=BUCKETS) + np.bincount(pairs[trusted[owner]], minlength=BUCKETS)
-    at = np.flatnonzero(total[0])
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0][at]), pa.array(total[1][at])], ["bucket", "corpus", "trusted"])
+        found = np.concatenate(_hashes(Words(chunk["text"]))[:2]) >> np.uint64(1)
+        found = found.astype(np.int64)
+        lowest = np.unique(np.concatenate([lowest, found[found < lowest[-1]] if len(lowest) == SKETCH else found]))[:SKETCH]
+    yield pa.RecordBatch.from_arrays([pa.array(lowest)], ["hash"])
+
+
+def count_buckets(docs: DataFrame) -> int:
+    """One bucket for ``PER_BUCKET`` distinct words and pairs, whose number the lowest hashes tell to a few percent."""
+    lowest = [r.hash for r in docs.select("text").mapInArrow(_lowest, "hash long").distinct().orderBy("hash").limit(SKETCH).collect()]
+    distinct = len(lowest) if len(lowest) < SKETCH else (SKETCH - 1) * 2 ** 63 // lowest[-1]
+    return max(distinct // PER_BUCKET, MIN_BUCKETS)
+
+
+def _counts(n_buckets: int) -> Callable:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = Words(chunk["text"])
+            single, pairs, owner = _hashes(words)
+            trusted = chunk["trusted"].to_numpy(zero_copy_only=False)[np.concatenate([words.owner(), owner])]
+            bucket = (np.concatenate([single, pairs]) % np.uint64(n_buckets)).astype(np.int64)
+            found, n = np.unique(2 * bucket + trusted, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(n), pa.array(n * (found & 1))], ["bucket", "corpus", "trusted"])
 
+    return rows
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> np.ndarray:
+
+@dataclass
+class Ratios:
+    """The log ratio of a bucket's share in trusted documents and in all: ``base``, plus its own part in ``UNIT``.
+
+    ``buckets`` (in order) and ``values`` hold the own parts of common buckets, and the table
+    ``others`` has ``bucket, value`` of all others (None: there are none). A bucket without
+    text has no own part.
+    """
+
+    n_buckets: int
+    base: float
+    buckets: np.ndarray
+    values: np.ndarray
+    others: DataFrame | None
+
+
+def fit_ratios(docs: DataFrame, trusted: DataFrame, keep: Callable[[DataFrame, str], DataFrame], smoothing: float = 1.0, max_common: int = 1 << 20) -> Ratios:
     """For each bucket, the log ratio of its share in trusted documents and in all documents.
 
     ``trusted`` holds the ``doc_id`` of trusted documents; ids it repeats count once, null
     ones not at all. All documents are counted. Without trusted text every ratio is 0.
-    The result has a fixed size, whatever the corpus.
+    Up to ``max_common`` ratios are held in memory, which changes no score. ``keep`` stores
+    intermediate tables.
     """
     ids = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    rows = marked.mapInArrow(_counts, "bucket long, corpus long, trusted long").groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted")).collect()
-    counts = np.zeros((2, BUCKETS))
-    for bucket, corpus, good in rows:
-        counts[:, bucket] = corpus, good
-    if not counts[1].sum():
-        return np.zeros(BUCKETS, np.float32)
-    shares = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0]).astype(np.float32)
+    n_buckets = count_buckets(docs)
+    counts = marked.mapInArrow(_counts(n_buckets), "bucket long, corpus long, trusted long").groupBy("bucket").agg(
+        F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
+    counts = keep(counts, "bucket-counts")
+    # How many buckets have 1, 2 to 3, 4 to 7 and so on words and pairs.
+    sizes = counts.groupBy(F.length(F.bin("corpus")).alias("digits")).agg(
+        F.count("*").alias("n"), F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).orderBy(F.desc("digits")).collect()
+    everything, good = sum(r.corpus for r in sizes), sum(r.trusted for r in sizes)
+    if not good:
+        return Ratios(n_buckets, 0.0, np.empty(0, np.int64), np.empty(0, np.int64), None)
+    held = np.cumsum([r.n for r in sizes]) <= max_common
+    least = 2 ** (min((r.digits for r, h in zip(sizes, held) if h), default=63) - 1)
+    value = F.round(F.log((F.col("trusted") + smoothing) / (F.col("corpus") + smoothing)) / UNIT).cast("long").alias("value")
+    common = counts.where(F.col("corpus") >= least).select("bucket", value).toArrow().sort_by("bucket")
+    base = float(np.log((everything + smoothing * n_buckets) / (good + smoothing * n_buckets)))
+    others = None if held.all() else counts.where(F.col("corpus") < least).select("bucket", value)
+    return Ratios(n_buckets, base, common["bucket"].to_numpy(), common["value"].to_numpy(), others)
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -91,32 +143,51 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(owner, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
-def score(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def score(docs: DataFrame, ratios: Ratios, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``doc_id``, the statistics of each text, and ``score``, its mean log ratio (0 without words).
 
     Statistics: ``n_words`` (split at ASCII white space), ``word_chars``, ``n_symbols``
     (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines that equal an earlier one) and
     ``n_repeat_words`` (words in five-word runs that occur twice or more). A null text
-    counts as empty; repeated rows stay; other columns are ignored.
+    counts as empty; repeated rows stay; other columns are ignored. ``keep`` stores
+    intermediate tables.
     """
-    model = docs.sparkSession.sparkContext.broadcast(ratios)
+    model = docs.sparkSession.sparkContext.broadcast((ratios.buckets, ratios.values))
+    n_buckets, joins = ratios.n_buckets, ratios.others is not None
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratio = model.value.astype(np.float64)
+        known, values = model.value
         for chunk in chunks(batches):
             texts = pc.fill_null(chunk["text"], "")
             words = Words(texts)
-            single, pairs, owner = _buckets(words)
-            total = sums(ratio[single], words.offsets) + np.bincount(owner, ratio[pairs], minlength=len(texts))
+            single, pairs, owner = _hashes(words)
+            owner = np.concatenate([words.owner(), owner])
+            order = np.argsort(owner, kind="stable")
+            bucket = (np.concatenate([single, pairs]) % np.uint64(n_buckets)).astype(np.int64)[order]
             parts = 2 * words.counts - (words.counts > 0)
+            bounds = np.concatenate([[0], np.cumsum(parts)])
+            at = np.minimum(np.searchsorted(known, bucket), max(len(known) - 1, 0))
+            held = known[at] == bucket if len(known) else np.zeros(len(bucket), bool)
+            value = np.where(held, values[at], 0) if len(known) else np.zeros(len(bucket), np.int64)
+            missing = ~held & joins
+            ends = np.concatenate([[0], np.cumsum(missing)])[bounds].astype(np.int32)
             lengths = pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [chunk["doc_id"], *(pa.array(x, pa.int64()) for x in (
                     words.counts, sums(lengths[words.codes], words.offsets), pc.count_substring_regex(texts, r"[#*$%&|<>]"),
-                    _duplicate_lines(texts), _repeated_words(words))), pa.array(total / np.maximum(parts, 1), pa.float64())],
-                ["doc_id", *STATISTICS, "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, " + ", ".join(f"{s} long" for s in STATISTICS) + ", score double")
+                    _duplicate_lines(texts), _repeated_words(words), parts, sums(value, bounds))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket[missing]))],
+                ["doc_id", *STATISTICS, "parts", "total", "others"])
+
+    found = docs.select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, " + ", ".join(f"{s} long" for s in STATISTICS) + ", parts long, total long, others array<long>")
+    total = F.col("total")
+    if joins:
+        found = keep(found.withColumn("row", F.monotonically_increasing_id()), "scored")
+        rest = found.select("row", F.explode("others").alias("bucket")).join(ratios.others, "bucket").groupBy("row").agg(F.sum("value").alias("rest"))
+        found, total = found.join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0))
+    mean = F.when(F.col("parts") > 0, total * F.lit(UNIT) / F.col("parts") + F.lit(ratios.base)).otherwise(0.0)
+    return found.select("doc_id", *STATISTICS, mean.alias("score"))
 
 
 def fails_rules(min_words: int = 10, max_repeat_percent: int = 20):

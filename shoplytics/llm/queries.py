@@ -83,7 +83,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, whether the rules reject it, and whether it reads like trusted text."""
     docs = table(spark, folder, "documents")
     trusted = table(spark, folder, "labels").where("quality = 1 and toxic = 0")
-    scored = quality_rules.score(docs, quality_rules.fit_ratios(docs, trusted)).withColumn("base_failed", quality_rules.fails_rules())
+    keep = keeper(spark, "quality-rules")
+    scored = quality_rules.score(docs, quality_rules.fit_ratios(docs, trusted, keep), keep).withColumn("base_failed", quality_rules.fails_rules())
     return scored.select("doc_id", *quality_rules.STATISTICS, "base_failed", (~F.col("base_failed") & (F.col("score") >= MIN_LOG_RATIO)).alias("kept"), "score")
 
 

@@ -131,17 +131,34 @@ def test_quality_statistics(spark, odd):
     texts = ["".join(source.choice(["a ", "b ", "é#", "\n", "c|\t", " d", "\x0b", " "]) for _ in range(source.randint(0, 80))) for _ in range(150)] + [None, "", "a"]
     texts += [r.text for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).select("text").limit(300).collect()]
     docs = _docs(spark, texts)
-    ratios = quality_rules.fit_ratios(docs, docs.where("doc_id < 50"))
-    for r in quality_rules.score(docs, ratios).collect():
+    keep = keeper(spark, "t")
+    ratios = quality_rules.fit_ratios(docs, docs.where("doc_id < 50"), keep)
+    for r in quality_rules.score(docs, ratios, keep).collect():
         assert tuple(r[s] for s in quality_rules.STATISTICS) == statistics_by_hand(texts[r.doc_id]), texts[r.doc_id]
 
 
 def test_text_unlike_trusted_text_scores_lower(spark):
     texts = ["the cat sat on the mat and slept"] * 20 + ["BUY!! NOW!! CHEAP!! PILLS!! BUY!! NOW!!"] * 20
     docs = _docs(spark, texts)
-    scores = {r.doc_id: r.score for r in quality_rules.score(docs, quality_rules.fit_ratios(docs, docs.where("doc_id < 5"))).collect()}
+    keep = keeper(spark, "t")
+    scores = {r.doc_id: r.score for r in quality_rules.score(docs, quality_rules.fit_ratios(docs, docs.where("doc_id < 5"), keep), keep).collect()}
     assert scores[19] > scores[20]
-    assert not quality_rules.fit_ratios(docs, docs.limit(0)).any()
+    keep = keeper(spark, "t")
+    assert not any(r.score for r in quality_rules.score(docs, quality_rules.fit_ratios(docs, docs.limit(0), keep), keep).collect())
+
+
+def test_bad_text_scores_low_in_a_corpus_with_many_words(spark):
+    source = random.Random(3)
+    text = lambda kind: " ".join(f"{kind}{source.randrange(10 ** 6)}" for _ in range(1000))
+    docs = _docs(spark, [text("good") for _ in range(900)] + [text("bad") for _ in range(5)] * 4 + ["", None])
+    results = []
+    for max_common in (1 << 20, 20_000, 0):
+        keep = keeper(spark, "t")
+        ratios = quality_rules.fit_ratios(docs, docs.where("doc_id < 900"), keep, max_common=max_common)
+        assert len(ratios.buckets) <= max_common
+        results.append({r.doc_id: r.score for r in quality_rules.score(docs, ratios, keep).collect()})
+    assert results[0] == results[1] == results[2]
+    assert all(results[0][i] < -0.15 for i in range(900, 920)) and all(results[0][i] >= -0.15 for i in range(900))
 
 
 # ---- licenses
