@@ -50,18 +50,43 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+def _without_dots(url: Column) -> Column:
+    """An address whose path has no ``.`` and ``..`` folders left."""
+    parts = F.split(F.substring(path(url), 2, 1 << 30), "/")
+    left = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(part))))
+    folder = F.when(F.element_at(parts, -1).isin(".", "..") & (F.size(left) > 0), "/").otherwise("")
+    start, rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)$", 1)
+    return F.when(path(url).contains("/."), F.concat(start, F.lit("/"), F.array_join(left, "/"), folder, rest)).otherwise(url)
+
+
+def resolve(target: Column, url: Column) -> Column:
+    """The whole address of a link's target, as written in the HTML of the page ``url``; null if it names no web page."""
+    target = F.regexp_replace(target, r"(?i)&(amp|#38|#x26);", "&")
+    site = F.concat(F.lit("http://"), host(url))
+    page = F.when(path(url) == "", "/").otherwise(path(url))
+    whole = F.when(target == "", None).when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target).when(
+        target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), None).when(
+        target.startswith("//"), F.concat(F.lit("http:"), target)).when(
+        ~url.contains("://"), None).when(
+        target.startswith("/"), F.concat(site, target)).when(
+        target.startswith("#"), url).when(
+        target.startswith("?"), F.concat(site, page, target)).otherwise(
+        F.concat(site, F.regexp_extract(page, r"(?s)^.*/", 0), target))
+    return _without_dots(whole)
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Addresses ``a, b`` that a page of ``url, html`` ties together by a canonical link or a redirect.
 
-    Targets may be whole addresses, or start with ``//`` or ``/``; others are ignored.
+    Targets may be whole addresses or relative to the page's.
     """
     html = F.col("html")
     targets = F.array(F.regexp_extract(F.regexp_extract(html, _LINK, 0), _HREF, 1), F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _TARGET, 1))
     # Most pages have neither tag; a plain search is much cheaper than the patterns.
     tagged = pages.where(F.lower(html).contains("canonical") | F.lower(html).contains("refresh"))
-    target = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), host(F.col("url")), "target")).otherwise(F.col("target"))
-    return tagged.select("url", F.explode(targets).alias("target")).select(address(F.col("url")).alias("a"), address(target).alias("b"))
+    return tagged.select("url", F.explode(targets).alias("target")).select(
+        "url", resolve(F.col("target"), F.col("url")).alias("target")).select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
 
 
 def judge(pages: DataFrame, keep: Callable[[DataFrame, str], DataFrame], rules: dict[str, str] = RULES, edges: DataFrame | None = None) -> DataFrame:

@@ -192,6 +192,15 @@ def test_page_rules_and_aliases(spark):
         (10, "http://example.com/elsewhere", "", "example.com", "/elsewhere", None, "block"),
         (11, "http://net", "", "net", "", None, "allow"),
         (11, "http://net", "", "net", "", None, "allow"),
+        (12, "http://example.com/", move("de/index.html"), "example.com", "/", None, "block"),
+        (13, "http://example.com/fr/a/b?x", link("../../de/./"), "example.com", "/fr/a/b", None, "block"),
+        (14, "http://example.com/fr/c", move("../../../de/.."), "example.com", "/fr/c", None, "block"),
+        (15, "http://example.com/q", move("?p=2&amp;q=/../"), "example.com", "/q", None, "block"),
+        (16, "http://example.com/q?p=2&q=/../", link("http://bad.net/?a=1&amp;b=2"), "example.com", "/q", None, "block"),
+        (17, "http://example.com", link("login?next=http://bad.net/"), "example.com", "", None, "block"),
+        (18, "http://example.com/login?next=http://bad.net/", link("de/"), "example.com", "/login", None, "block"),
+        (19, "http://fine.com/a", link("#top"), "fine.com", "/a", None, "allow"),
+        (20, "http://fine.com/b", link("mailto:a@bad.net"), "fine.com", "/b", None, "allow"),
     ]
     table = spark.createDataFrame([(*p[:3], "x") for p in pages], "page_id long, url string, html string, host string")
     assert sorted(map(tuple, url_filters.judge(table, keeper(spark, "t")).collect())) == sorted((p[0], *p[3:]) for p in pages)
