@@ -55,66 +55,63 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.index.to_numpy()), pa.array(found.to_numpy())], ["lang", "gram", "n"])
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number lies among the sorted ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 @dataclass
 class Model:
-    """Bits of each byte after each known context, for every language.
+    """The code lengths of every language, by length of context.
 
-    ``bits[node, symbol, language]``; ``node`` finds a context's node by the symbols of
-    its three bytes, or the node of its longest known ending.
+    ``orders[k]`` has four arrays: the bytes seen after contexts of ``k`` bytes, in order, and
+    their bits; these contexts, in order, and the bits to escape from them. A byte with its
+    context, or a context, is one number, above it the number of its language.
     """
 
     languages: list[str]
-    symbol: np.ndarray
-    node: np.ndarray
-    bits: np.ndarray
+    orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+    def bits(self, grams: np.ndarray, lang: int) -> np.ndarray:
+        """For each four bytes in a row, what the last one costs after the others."""
+        cost = np.full(len(grams), 8.0)  # before any statistics, every byte costs eight bits
+        for order, (seen, seen_bits, contexts, escape_bits) in enumerate(self.orders):
+            gram = grams & ((1 << 8 * (order + 1)) - 1)
+            at, known = _find(contexts, (lang << 32) | (gram >> 8))
+            cost = np.where(known, escape_bits[at] + cost, cost)
+            at, known = _find(seen, (lang << 32) | gram)
+            cost = np.where(known, seen_bits[at], cost)
+        return cost
 
 
 def build_model(counts: pd.DataFrame) -> Model:
     """The code lengths for counts ``lang, gram, n`` of four bytes in a row."""
     languages = sorted(counts["lang"].unique())
-    lang = np.searchsorted(languages, counts["lang"]) if languages else np.empty(0, int)
+    if not languages:
+        return Model([], [])
+    lang = pd.Categorical(counts["lang"], categories=languages).codes.astype(np.int64) << 32
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-    seen = np.unique((gram[:, None] >> np.array([24, 16, 8, 0])) & 255)
-    symbol = np.zeros(256, np.int64)  # 0: a byte that no language has
-    symbol[seen] = np.arange(1, len(seen) + 1)
-    size = len(seen) + 1
-    parts = symbol[(gram[:, None] >> np.array([24, 16, 8, 0])) & 255]
-    below = np.full((1, size, len(languages)), 8.0)  # before any statistics, every byte costs eight bits
-    lookup = np.zeros(1, np.int64)  # by context of this order, its row in below
-    tables, nodes = [], np.zeros(1, np.int64)
+    orders = []
     for order in range(ORDER + 1):
-        context = np.zeros(len(gram), np.int64)
-        for i in range(ORDER - order, ORDER):
-            context = context * size + parts[:, i]
-        known, row = np.unique(context, return_inverse=True)
-        seen_n = np.zeros((len(known), size, len(languages)), np.float32)
-        np.add.at(seen_n, (row, parts[:, ORDER], lang), n)
-        total, kinds = seen_n.sum(axis=1, keepdims=True), (seen_n > 0).sum(axis=1, keepdims=True)
-        shorter = below[lookup[known % size ** max(order - 1, 0)]] if order else np.repeat(below, len(known), axis=0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            bits = np.where(seen_n > 0, np.log2((total + kinds) / seen_n), np.log2((total + kinds) / kinds) + shorter)
-        bits = np.where(total > 0, bits, shorter).astype(np.float32)
-        base = sum(map(len, tables))
-        # A context that no language has seen goes on with its ending.
-        nodes = np.tile(nodes, size) if order else np.zeros(1, np.int64)
-        nodes[known] = base + np.arange(len(known))
-        lookup = np.zeros(size ** order, np.int64)
-        lookup[known] = np.arange(len(known))
-        tables.append(bits)
-        below = bits
-    return Model(languages, symbol, nodes, np.concatenate(tables))
-
-
-def fit(docs: DataFrame, max_grams: int = 1_000_000) -> Model:
+        seen, row = np.unique(lang | (gram & ((1 << 8 * (order + 1)) - 1)), return_inverse=True)
+        times = np.bincount(row, n)
+        contexts, row = np.unique((seen >> 32 << 32) | ((seen & 0xFFFFFFFF) >> 8), return_inverse=True)
+        kinds = np.bincount(row)
+        total = np.bincount(row, times) + kinds
+        orders.append((seen, np.log2(total[row] / times), contexts, np.log2(total / kinds)))
+    return Model(languages, orders)
+
+
+def fit(docs: DataFrame) -> Model:
     """Statistics of all documents with a text and a ``lang``.
 
-    Counts are summed by Spark; the model keeps the ``max_grams`` most frequent of them
-    (four bytes in a row, by language), which bounds its size.
+    Counts are summed by Spark, and the model keeps all of them (four bytes in a row, by
+    language). Its size follows the languages and their scripts, not the number of documents.
     """
     known = docs.where("text is not null and lang is not null").select(F.col("text").cast("binary").alias("text"), "lang")
     counts = known.mapInArrow(_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    kept = counts.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow().to_pandas()
-    return build_model(kept)
+    return build_model(counts.toArrow().to_pandas())
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -128,17 +125,15 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        size = int(m.symbol.max()) + 1
         for chunk in chunks(batches, max_bytes=4 << 20):
             texts = chunk["text"].to_pylist()
             data, starts = _stream([(t or "").encode() for t in texts])
-            s = m.symbol[data]
-            cost = np.zeros((len(data) + 1, len(m.languages)))
-            if m.languages:
-                node = m.node[(s[:-3] * size + s[1:-2]) * size + s[2:-1]]
-                np.cumsum(m.bits[node, s[ORDER:]], axis=0, dtype=np.float64, out=cost[ORDER + 1:])
+            codes, distinct = pd.factorize(_grams(data))
+            total = np.empty((len(texts), len(m.languages)))
+            for lang in range(len(m.languages)):
+                cost = np.concatenate([[0], np.cumsum(m.bits(distinct, lang)[codes])])
+                total[:, lang] = cost[starts[1:] - ORDER] - cost[starts[:-1]]
             known = np.array([bool(t and m.languages and _LETTER.search(t)) for t in texts])
-            total = cost[starts[1:]] - cost[starts[:-1] + ORDER]
             best = total.argmin(axis=1) if m.languages else np.zeros(len(texts), int)
             odds = np.exp2(total.min(axis=1, keepdims=True, initial=np.inf) - total).sum(axis=1)
             yield pa.RecordBatch.from_arrays(

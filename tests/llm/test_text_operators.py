@@ -227,11 +227,18 @@ def test_code_lengths_follow_the_escape_rule():
     # Made up: after "aaa" came "b" three times and "c" once.
     gram = lambda text: int.from_bytes(text.encode(), "big")
     model = languages.build_model(pd.DataFrame({"lang": ["x", "x"], "gram": [gram("aaab"), gram("aaac")], "n": [3, 1]}))
-    symbol = model.symbol[np.frombuffer(b"abc", np.uint8)]
-    size = len(model.symbol[model.symbol > 0]) + 1
-    bits = model.bits[model.node[(symbol[0] * size + symbol[0]) * size + symbol[0]], :, 0]
-    assert bits[symbol[1]] == pytest.approx(np.log2(6 / 3)) and bits[symbol[2]] == pytest.approx(np.log2(6 / 1))
-    assert bits[symbol[0]] == pytest.approx(4 * np.log2(6 / 2) + 8)
+    bits = model.bits(np.array([gram("aaab"), gram("aaac"), gram("aaaa")]), 0)
+    assert bits == pytest.approx([np.log2(6 / 3), np.log2(6 / 1), 4 * np.log2(6 / 2) + 8])
+
+
+def test_a_small_language_beside_large_ones(spark):
+    # Made up: two languages of random letters, with over a million different runs of four, and a few words of a third.
+    source = random.Random(4)
+    text = lambda letters: "".join(source.choices(letters, k=100_000))
+    rows = [(text(letters), lang) for lang, letters in (("x", "abcdefghijklmnopqrstuvwxyz "), ("y", "abcdefghijklmnopqrstuvwxyzé")) for _ in range(50)]
+    model = languages.fit(spark.createDataFrame([*rows, ("øre åre ære", "z")], "text string, lang string"))
+    assert model.languages == ["x", "y", "z"]
+    assert [r.lang_pred for r in languages.predict(_docs(spark, ["øre åre", "qwxk jvbz"]), model).collect()] == ["z", "x"]
 
 
 def test_quality_of_documents_held_out(spark, sf001):
