@@ -183,9 +183,11 @@ def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFram
 
     # Members of each fragment that different sets share. Exclusive or with the fragment's
     # key puts its members in an order of its own, so fragments have different hubs.
+    # Copies are merged first, and lowest and highest combine before the shuffle, so no task takes a whole group.
     turned, fragment = F.col("node").bitwiseXOR(F.col("key")), Window.partitionBy("key")
-    shared = sets.select("node", F.explode("keys").alias("key")).withColumns({"low": F.min(turned).over(fragment), "high": F.max(turned).over(fragment)})
-    members = keep(shared.where("low != high").select("node", "key", F.col("low").bitwiseXOR(F.col("key")).alias("hub")).distinct(), "members")
+    placed = sets.select("node", F.explode("keys").alias("key")).distinct()
+    shared = placed.groupBy("key").agg(F.min(turned).alias("low"), F.max(turned).alias("high")).where("low != high")
+    members = keep(placed.join(shared, "key").select("node", "key", F.col("low").bitwiseXOR(F.col("key")).alias("hub")), "members")
     live = members.select("node").distinct()
     facts = keep(sets.join(live, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), "sketch", "long_sketch", "doc").dropDuplicates(["node"]), "facts")
 

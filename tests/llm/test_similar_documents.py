@@ -83,6 +83,19 @@ def test_repeated_and_nameless_rows_of_long_texts(spark):
         (3, 5996, 3), (None, len(shingles(rows[1][1], 5)), 3), (7, 5996, 7), (7, 5996, 7), (8, 2000, 8), (9, 2400, 8)]))
 
 
+def test_copies_are_merged_before_their_groups_are_formed(spark):
+    plans, stored = {}, keeper(spark, "t")
+
+    def keep(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, text + " end" * (i % 2)) for i in range(20)], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents(docs, keep).collect()} == {0}
+    assert "Window" not in plans["members"]
+
+
 def test_components_of_chains_and_stars(spark):
     source = random.Random(5)
     names = source.sample(range(1000), 400)
