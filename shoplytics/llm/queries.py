@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each function takes the session and the folder and returns a DataFrame. Tokenizer files are
 read from the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shoplytics.llm import (
-    byte_bpe, decontamination, languages, licenses, line_dedup, quality_classifier, quality_rules, similar_documents, token_files, url_filters,
+    byte_bpe, decontamination, languages, licenses, line_dedup, neighbours, quality_classifier, quality_rules, similar_documents, source_vocabulary, token_files,
+    url_filters,
 )
 from shoplytics.llm.storage import keeper
 from shoplytics.llm.words import flat
@@ -124,3 +125,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = languages.fit(docs.where(_remainder(4) != 2))
     return languages.predict(docs, model).select("doc_id", F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets the vocabulary of each source apart from its language and from other sources."""
+    return source_vocabulary.compare_vocabularies(table(spark, folder, "documents"), keeper(spark, "source-vocabularies"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest_neighbours(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
