@@ -1,11 +1,12 @@
 """Run one job from the command line.
 
-    python -m shoplytics JOB TABLES_DIR [--output PATH] [--show N]
+    python -m shoplytics JOB TABLES_DIR [--warehouse PATH] [--until DAY] [--output PATH] [--show N]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``. With ``--output``
 the result is written there as Parquet; otherwise its first rows are shown.
 Jobs that write tables put them under the folder named by
-``spark.checkpoint.dir``, which the session must set.
+``spark.checkpoint.dir``, which the session must set. With ``--warehouse`` they keep
+them there, and the next run goes on from its tables and cursors.
 """
 
 from __future__ import annotations
@@ -32,11 +33,17 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("job", choices=job_names(), metavar="JOB")
     parser.add_argument("tables_dir")
+    parser.add_argument("--warehouse", help="folder whose tables the job keeps between runs")
+    parser.add_argument("--until", help="last day to run, such as 2026-01-31")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    options = {name: value for name in ("warehouse", "until") if (value := getattr(args, name))}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{name}")
     spark = build_session(app_name=f"shoplytics-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -5,14 +5,18 @@ tables as ``<name>.parquet``. Read-only queries return their lazy result. Jobs
 that write (loads, marts, rewrites, streams) write into a fresh run folder under
 the shared folder named by ``spark.checkpoint.dir``, seeded with the input
 folder's tables without copying them, and return what they wrote, read back.
+With ``warehouse``, a folder on shared storage, they write there instead, and later
+runs go on from its tables and cursors.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.cursors import read_cursor
-from shoplytics.plans import audits, customers, estimates, loads, marts, reports
+from shoplytics.plans import audits, customers, daily, estimates, loads, marts, reports
 from shoplytics.plans import messages as message_plans
 from shoplytics.schemas import (
     LOAD_CURSORS,
@@ -134,8 +138,8 @@ def multi_category_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- landing and loads -------------------------------------------------------
-def _warehouse(spark: SparkSession, tables_dir: str, job: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, job), seed=_tables(spark, tables_dir))
+def _warehouse(spark: SparkSession, tables_dir: str, job: str, root: str | None = None) -> Warehouse:
+    return Warehouse(spark, root or new_run_dir(spark, job), seed=_tables(spark, tables_dir))
 
 
 def _landing(spark, tables_dir, feed: loads.Feed) -> DataFrame:
@@ -193,39 +197,39 @@ def next_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_feed[0].unionByName(per_feed[1])
 
 
-def _load(spark, tables_dir, feed: loads.Feed, job: str) -> DataFrame:
-    wh = _warehouse(spark, tables_dir, job)
+def _load(spark, tables_dir, feed: loads.Feed, job: str, root: str | None) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, job, root)
     result = loads.incremental_load(wh, _landing(spark, tables_dir, feed), feed)
     appended = wh.read_batches(feed.facts, feed.fact_schema, result.batch)
     return appended if appended is not None else spark.createDataFrame([], feed.fact_schema)
 
 
-def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_orders(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Incremental order load: appends lines above the cursor, advances it, returns the appended lines."""
-    return _load(spark, tables_dir, loads.ORDERS, "load_orders")
+    return _load(spark, tables_dir, loads.ORDERS, "load_orders", warehouse)
 
 
-def load_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_views(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Incremental view load: appends rows above the cursor, advances it, returns the appended rows."""
-    return _load(spark, tables_dir, loads.VIEWS, "load_views")
+    return _load(spark, tables_dir, loads.VIEWS, "load_views", warehouse)
 
 
-def replay_loads_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_loads_orders(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Catch-up of the order feed one UTC day at a time; one row per run."""
-    wh = _warehouse(spark, tables_dir, "replay_loads_orders")
+    wh = _warehouse(spark, tables_dir, "replay_loads_orders", warehouse)
     runs = loads.replay_load(wh, _landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
     return runs.withColumnRenamed("rows", "lines")
 
 
-def replay_loads_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_loads_views(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Catch-up of the view feed one UTC day at a time; one row per run."""
-    wh = _warehouse(spark, tables_dir, "replay_loads_views")
+    wh = _warehouse(spark, tables_dir, "replay_loads_views", warehouse)
     return loads.replay_load(wh, _landing(spark, tables_dir, loads.VIEWS), loads.VIEWS)
 
 
-def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_marts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Daily refresh: load both feeds, then rebuild both marts and publish their ranked views."""
-    wh = _warehouse(spark, tables_dir, "refresh_marts")
+    wh = _warehouse(spark, tables_dir, "refresh_marts", warehouse)
     t = _tables(spark, tables_dir)
     return loads.refresh_marts(
         wh, _landing(spark, tables_dir, loads.ORDERS), _landing(spark, tables_dir, loads.VIEWS),
@@ -233,14 +237,37 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dedupe_order_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_daily_loads(spark: SparkSession, tables_dir: str, warehouse: str | None = None, until: str | None = None) -> DataFrame:
+    """Daily runs of both feeds from the broker's records, up to the day ``until`` (``2026-01-31``); one row per run.
+
+    The warehouse starts empty. With ``warehouse`` the next call goes on after the last day that was run.
+    """
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "run_daily_loads"))
+    last = dt.date.fromisoformat(until) if until else None
+    orders, views = (daily.run_daily(wh, _messages(spark, tables_dir), feed, last) for feed in (loads.ORDERS, loads.VIEWS))
+    return orders.unionByName(views)
+
+
+def messages_to_marts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The whole run from broker to marts: land both topics, load what was landed above the cursors, rebuild both marts.
+
+    Landing tables start empty; fact tables and cursors go on from the input folder's.
+    """
+    root = warehouse or new_run_dir(spark, "messages_to_marts")
+    wh = Warehouse(spark, root, seed=TableFolder(spark, tables_dir, ("order_data", "view_data", "load_cursors")))
+    for feed in ("orders", "views"):
+        stream_ingest.ingest_feed(spark, _tables(spark, tables_dir).path("messages"), feed, wh, f"{root}/checkpoints/{feed}")
+    return loads.refresh_marts(wh, *(stream_ingest.landed(wh, feed) for feed in ("orders", "views")), _tables(spark, tables_dir).read("product_category", PRODUCT_CATEGORY))
+
+
+def dedupe_order_data(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the order fact table by its distinct rows."""
-    return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_order_data"), loads.ORDERS)
+    return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_order_data", warehouse), loads.ORDERS)
 
 
-def dedupe_view_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_view_data(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the view fact table by its distinct rows."""
-    return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_view_data"), loads.VIEWS)
+    return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_view_data", warehouse), loads.VIEWS)
 
 
 # -- reports ---------------------------------------------------------------

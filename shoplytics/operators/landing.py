@@ -10,7 +10,7 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.epoch import epoch_seconds
@@ -21,9 +21,9 @@ VIEW_VERSION_ORDER = ["properties", "context", "userid", "event", "timestamp"]
 
 EPOCH = "_epoch"
 
-# Landing tables written by ingest carry the UTC day of the stamp (days since
-# 1970-01-01, NULL for an invalid stamp) as a partition column.
-STAMP_DAY = "stamp_day"
+# Landing tables written by ingest carry the stamp as a number (NULL for an invalid one), and
+# their files are in its order, so Parquet's statistics tell which ones a load can skip.
+STAMP = "stamp"
 
 
 def latest_versions(landing: DataFrame, version_order: list[str], key: str = "messageid",
@@ -56,15 +56,26 @@ def versions_after(landing: DataFrame, version_order: list[str], cursor: int | N
     above the cursor exactly when one of its rows does, and then every row that
     could win is above it too, so filtering first changes no result.
     """
-    stamp = epoch_seconds("timestamp")
+    stamp = _stamp(landing)
     rows = landing.where(stamp.isNotNull() if cursor is None else stamp > F.lit(cursor))
-    if STAMP_DAY in landing.columns:
-        # Prunes landing partitions: only days at or after the cursor's day are read.
-        rows = rows.where(F.col(STAMP_DAY).isNotNull() if cursor is None else F.col(STAMP_DAY) >= cursor // 86400)
-        rows = rows.drop(STAMP_DAY)
     return latest_versions(rows, version_order, keep_epoch=True)
 
 
+def _stamp(landing: DataFrame) -> Column:
+    return F.col(STAMP) if STAMP in landing.columns else epoch_seconds("timestamp")
+
+
+def never_stamped(landing: DataFrame, version_order: list[str], key: str = "messageid") -> DataFrame:
+    """Visible rows without a valid stamp: no row of their message id has one.
+
+    These are few, so the landing table is searched for their ids only.
+    """
+    stamp = _stamp(landing)
+    found = latest_versions(landing.where(stamp.isNull()), version_order, keep_epoch=True)
+    stamped = landing.where(stamp.isNotNull()).select(key).join(found.select(key), key, "left_semi")
+    return found.join(stamped.distinct(), key, "left_anti")
+
+
 def duplicate_messages(landing: DataFrame, feed: str, key: str = "messageid") -> DataFrame:
     """Message ids stored in more than one row: copies, distinct versions, stamps.
 

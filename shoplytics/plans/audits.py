@@ -18,6 +18,7 @@ from shoplytics.plans.loads import (
     epoch_sql,
     flatten_all,
     order_lines_sql,
+    version_order,
     view_rows_sql,
     visible_above_sql,
 )
@@ -149,7 +150,7 @@ def load_backlog_by_day(landing: DataFrame, feed: Feed, cursor: int | None) -> D
     envelopes, the fact rows they give and the envelopes that give none. Sizes a
     catch-up before it runs; stamps outside years 1 to 9999 share a NULL day.
     """
-    visible = versions_after(landing, feed.version_order, cursor)
+    visible = versions_after(landing, version_order(landing, feed), cursor)
     per_envelope = visible.select(EPOCH, feed.row_count().alias("_rows"))
     day = F.when(within_calendar(EPOCH), utc_day(EPOCH))
     return (

@@ -28,10 +28,11 @@ from shoplytics.operators.landing import (
     ORDER_VERSION_ORDER,
     VIEW_VERSION_ORDER,
     latest_versions,
+    never_stamped,
     versions_after,
 )
 from shoplytics.plans import marts
-from shoplytics.schemas import LOAD_CURSORS, MOST_BOUGHT, MOST_VIEWED, ORDER_DATA, VIEW_DATA
+from shoplytics.schemas import LOAD_CURSORS, MOST_BOUGHT, MOST_VIEWED, ORDER_DATA, ORDER_ENVELOPE, VIEW_DATA, VIEW_ENVELOPE
 from shoplytics.session import work_root
 from shoplytics.sources.tables import Warehouse
 
@@ -45,6 +46,7 @@ class Feed:
     facts: str
     rejects: str
     version_order: list
+    envelope: StructType
     fact_schema: StructType
     rows: Callable[..., DataFrame]
     reject_rows: Callable[[DataFrame], DataFrame]
@@ -52,31 +54,40 @@ class Feed:
 
 
 ORDERS = Feed("orders", "order_landing", "order_data", "order_load_rejects", ORDER_VERSION_ORDER,
-              ORDER_DATA, flatten.order_lines, flatten.order_rejects, flatten.order_row_count)
+              ORDER_ENVELOPE, ORDER_DATA, flatten.order_lines, flatten.order_rejects, flatten.order_row_count)
 VIEWS = Feed("views", "view_landing", "view_data", "view_load_rejects", VIEW_VERSION_ORDER,
-             VIEW_DATA, flatten.view_rows, flatten.view_rejects, flatten.view_row_count)
+             VIEW_ENVELOPE, VIEW_DATA, flatten.view_rows, flatten.view_rejects, flatten.view_row_count)
 FEEDS = {f.name: f for f in (ORDERS, VIEWS)}
 
 
+# Where a record lay in its topic, kept by landing tables that ingest writes.
+BROKER_ORDER = ["broker_ts", "msg_offset", "partition_id"]
+
+
+def version_order(landing: DataFrame, feed: Feed) -> list[str]:
+    """What decides between versions of a message with one stamp: the place in the topic, where it is known."""
+    return [c for c in BROKER_ORDER if c in landing.columns] + feed.version_order
+
+
 # -- read-only views of landing ---------------------------------------------
 def latest_landing(landing: DataFrame, feed: Feed) -> DataFrame:
     """The landing table as an upserting store shows it: one row per message id."""
-    return latest_versions(landing, feed.version_order)
+    return latest_versions(landing, version_order(landing, feed))
 
 
 def flatten_all(landing: DataFrame, feed: Feed) -> DataFrame:
     """Every visible landing row flattened, no cursor: the full rebuild of the facts."""
-    return feed.rows(versions_after(landing, feed.version_order, None))
+    return feed.rows(versions_after(landing, version_order(landing, feed), None))
 
 
 def load_rejects(landing: DataFrame, feed: Feed) -> DataFrame:
     """Visible landing rows that give no fact row, with the reason."""
-    return feed.reject_rows(latest_versions(landing, feed.version_order, keep_epoch=True))
+    return feed.reject_rows(latest_versions(landing, version_order(landing, feed), keep_epoch=True))
 
 
 def pending_rows(landing: DataFrame, feed: Feed, cursor: int | None) -> DataFrame:
     """The fact rows a load from ``cursor`` would append, with ``_epoch``."""
-    return feed.rows(versions_after(landing, feed.version_order, cursor), keep_epoch=True)
+    return feed.rows(versions_after(landing, version_order(landing, feed), cursor), keep_epoch=True)
 
 
 def next_cursor(spark: SparkSession, landing: DataFrame, cursors: DataFrame, feed: Feed) -> DataFrame:
@@ -104,7 +115,7 @@ def _batch_key(feed: Feed, lo: int | None) -> str:
     return f"{feed.name}-from-{'none' if lo is None else lo}"
 
 
-def _new_rejects(warehouse: Warehouse, feed: Feed, rejects: DataFrame, key: str) -> DataFrame:
+def new_rejects(warehouse: Warehouse, feed: Feed, rejects: DataFrame, key: str) -> DataFrame:
     """Rejects not recorded by an earlier batch.
 
     An envelope that yields no row never moves the cursor, so later loads meet
@@ -121,6 +132,19 @@ def _new_rejects(warehouse: Warehouse, feed: Feed, rejects: DataFrame, key: str)
     return rejects.join(seen, condition, "left_anti")
 
 
+def _batch_rejects(warehouse: Warehouse, landing: DataFrame, feed: Feed, batch: DataFrame, key: str) -> DataFrame:
+    """What a load of ``batch`` leaves out: its rows without a fact, and messages that never had a valid stamp."""
+    unstamped = never_stamped(landing, version_order(landing, feed))
+    return new_rejects(warehouse, feed, feed.reject_rows(batch.unionByName(unstamped)), key)
+
+
+def open_rejects(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Stored rejects of messages that have no fact row yet: a corrected message is no longer listed."""
+    schema = load_rejects(warehouse.spark.createDataFrame([], feed.envelope), feed).schema
+    loaded = warehouse.read(feed.facts, feed.fact_schema).select("messageid")
+    return warehouse.read(feed.rejects, schema).join(loaded, "messageid", "left_anti")
+
+
 def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> LoadResult:
     """Append the rows stamped above the feed's cursor, then advance the cursor."""
     spark = warehouse.spark
@@ -129,9 +153,9 @@ def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> Lo
     key = _batch_key(feed, lo)
     # One reliable checkpoint of the visible batch feeds both writes without
     # rescanning and re-shuffling the landing table.
-    batch = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
+    batch = versions_after(landing, version_order(landing, feed), lo).checkpoint(eager=True)
     warehouse.append(feed.facts, feed.rows(batch), key)
-    warehouse.append(feed.rejects, _new_rejects(warehouse, feed, feed.reject_rows(batch), key), key)
+    warehouse.append(feed.rejects, _batch_rejects(warehouse, landing, feed, batch, key), key)
     written = warehouse.read_batches(feed.facts, feed.fact_schema, key)
     hi = None
     if written is not None:
@@ -170,7 +194,7 @@ def replay_runs(landing: DataFrame, feed: Feed, cursor: int | None) -> DataFrame
     far (unchanged by a day whose rows all fail). Per-day totals are computed in
     one distributed pass; only the per-day rows meet in the final running max.
     """
-    return _runs_from(versions_after(landing, feed.version_order, cursor), feed, cursor)[1]
+    return _runs_from(versions_after(landing, version_order(landing, feed), cursor), feed, cursor)[1]
 
 
 def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFrame:
@@ -184,12 +208,12 @@ def replay_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFra
     """
     work_root(warehouse.spark)
     lo = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
-    visible = versions_after(landing, feed.version_order, lo).checkpoint(eager=True)
+    visible = versions_after(landing, version_order(landing, feed), lo).checkpoint(eager=True)
     rows, runs = _runs_from(visible, feed, lo)
     runs = runs.checkpoint(eager=True)
     key = _batch_key(feed, lo)
     warehouse.append(feed.facts, rows, key, columns=feed.fact_schema.fieldNames())
-    warehouse.append(feed.rejects, _new_rejects(warehouse, feed, feed.reject_rows(visible), key), key)
+    warehouse.append(feed.rejects, _batch_rejects(warehouse, landing, feed, visible, key), key)
     # One cursor row per run, stamped in run order (a microsecond apart).
     marks = runs.where(F.col("high_water").isNotNull()).select(
         F.lit(feed.name).alias("feed"),

@@ -11,8 +11,8 @@ snapshots, each followed by appended batches:
     partial snapshot;
 ``<root>/<name>/v=<version>/batches/batch=<key>``
     rows appended on top of that snapshot by :meth:`Warehouse.append`. Writing
-    the same key again replaces that batch only (dynamic partition overwrite),
-    which makes a retried load repeatable.
+    the same key again replaces that batch only, also by no rows at all, which
+    makes a retried load repeatable.
 
 Version 0 is the seed: a read-only table of a :class:`TableFolder` (existing
 history) that is never copied.
@@ -23,7 +23,7 @@ from __future__ import annotations
 import threading
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,18 +57,19 @@ class Files:
 
 
 class TableFolder:
-    """Read-only named Parquet tables in one folder."""
+    """Read-only named Parquet tables in one folder; only those in ``names`` when given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.names = names
         self._files = Files(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self.path(name))
+        return (self.names is None or name in self.names) and self._files.exists(self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -144,9 +145,9 @@ class Warehouse:
             df = df.where(F.col(BATCH_COLUMN) != F.lit(str(exclude)))
         return df.select(*schema.fieldNames())
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The current table: its base (snapshot or seed) and every batch appended since."""
-        parts = [p for p in (self.read_base(name, schema), self.read_batches(name, schema)) if p is not None]
+    def read(self, name: str, schema: StructType, exclude: str | None = None) -> DataFrame:
+        """The current table: its base (snapshot or seed) and every batch appended since, but ``exclude``."""
+        parts = [p for p in (self.read_base(name, schema), self.read_batches(name, schema, exclude=exclude)) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -155,26 +156,15 @@ class Warehouse:
         return out
 
     # -- writes -----------------------------------------------------------
-    def append(self, name: str, df: DataFrame, batch, columns: list[str] | None = None,
-               partition_by: tuple[str, ...] = ()) -> None:
+    def append(self, name: str, df: DataFrame, batch: str, columns: list[str] | None = None) -> None:
         """Append ``df`` as batch ``batch``; writing the same batch again replaces it.
 
-        ``batch`` is a key, or a string Column over ``df`` giving each row's
-        batch, which writes several batches in one job. ``columns`` limits what
-        is stored; ``partition_by`` adds folder levels under each batch that
-        readers can prune on.
+        ``columns`` limits what is stored.
         """
-        key = batch if isinstance(batch, Column) else F.lit(str(batch))
-        out = df.withColumn(BATCH_COLUMN, key)
-        if columns is not None:
-            out = out.select(*[c for c in columns if c not in partition_by], *partition_by, BATCH_COLUMN)
+        out = df if columns is None else df.select(*columns)
         with self.lock(name):
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN, *partition_by)
-                .parquet(self._batches_dir(name, self.version(name)))
-            )
+            folder = self._batches_dir(name, self.version(name))
+            out.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch}")
 
     def compact(self, name: str, schema: StructType) -> int:
         """Fold the base and every appended batch into one new snapshot (fewer, larger files)."""

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoplytics.functions.epoch import day_index, epoch_seconds
-from shoplytics.operators.landing import STAMP_DAY
+from shoplytics.functions.epoch import epoch_seconds
+from shoplytics.operators.landing import STAMP
 from shoplytics.operators.messages import decode, judge, latest_per_message
 from shoplytics.plans.messages import TOPICS, decoded_orders_sql, decoded_views_sql
 from shoplytics.schemas import MESSAGE, ORDER_ENVELOPE, VIEW_ENVELOPE
@@ -32,19 +32,24 @@ _POSITION = ["partition_id", "msg_offset", "broker_ts"]
 
 
 def landed_schema(feed: str) -> StructType:
-    """Envelope columns, the broker position of the record, and the stamp's UTC day."""
+    """Envelope columns, the broker position of the record, and the stamp as a number."""
     envelope = ORDER_ENVELOPE if feed == "orders" else VIEW_ENVELOPE
     position = [f for f in MESSAGE.fields if f.name in _POSITION]
     return StructType(
         list(envelope.fields)
         + [StructField(f.name, f.dataType, True) for f in position]
-        + [StructField(STAMP_DAY, LongType(), True)]
+        + [StructField(STAMP, LongType(), True)]
     )
 
 
 QUARANTINE = StructType(list(MESSAGE.fields) + [StructField("reason", MESSAGE["topic"].dataType, True)])
 
 
+def by_stamp(decoded: DataFrame) -> DataFrame:
+    """Decoded records with their stamp as a number, in its order: few files, each for a stretch of time."""
+    return decoded.withColumn(STAMP, epoch_seconds("timestamp")).sort(STAMP)
+
+
 def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, checkpoint: str,
                 timeout: float | None = None, max_per_trigger: int | None = None) -> RunReport:
     """Consume the feed's topic from the earliest offset into landing and quarantine.
@@ -57,13 +62,7 @@ def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, ch
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = judge(batch, feed).persist()
         accepted = decode(judged, feed, keep=tuple(_POSITION))
-        accepted = accepted.withColumn(STAMP_DAY, day_index(epoch_seconds("timestamp")).cast("long"))
-        # Gather each stamp day's rows into few tasks before the partitioned write,
-        # so late records do not leave one small file per task and day; adaptive
-        # execution splits a day that is too large and merges small ones.
-        accepted = accepted.hint("rebalance", STAMP_DAY)
-        warehouse.append(LANDING_TABLES[feed], accepted, f"{feed}-{batch_id}", columns=schema.fieldNames(),
-                         partition_by=(STAMP_DAY,))
+        warehouse.append(LANDING_TABLES[feed], by_stamp(accepted), f"{feed}-{batch_id}", columns=schema.fieldNames())
         rejected = judged.where(~F.col("valid"))
         warehouse.append(QUARANTINE_TABLES[feed], rejected, f"{feed}-{batch_id}", columns=QUARANTINE.fieldNames())
         judged.unpersist()
@@ -79,7 +78,7 @@ def ingest_feed(spark: SparkSession, source, feed: str, warehouse: Warehouse, ch
 
 
 def landed(warehouse: Warehouse, feed: str) -> DataFrame:
-    """Every landed row, with its broker position and stamp day."""
+    """Every landed row, with its broker position and stamp."""
     return warehouse.read(LANDING_TABLES[feed], landed_schema(feed))
 
 

@@ -100,18 +100,18 @@ def test_ingest_restart_and_quarantine(spark, tables, tmp_path):
     assert landed + quarantined.count() == total
 
 
-def test_loads_prune_ingested_landing_by_stamp_day(spark, tables, tmp_path):
+def test_loads_skip_ingested_files_by_stamp(spark, tables, tmp_path):
     ingested = Warehouse(spark, str(tmp_path / "ingested"))
     ingest.ingest_feed(spark, tables.path("messages"), "orders", ingested, str(tmp_path / "c"))
     landed = ingest.landed(ingested, "orders")
     pruned = Warehouse(spark, str(tmp_path / "pruned"), seed=tables)
     plain = Warehouse(spark, str(tmp_path / "plain"), seed=tables)
     a = loads.incremental_load(pruned, landed, loads.ORDERS)
-    b = loads.incremental_load(plain, landed.drop("stamp_day"), loads.ORDERS)
+    b = loads.incremental_load(plain, landed.drop("stamp"), loads.ORDERS)
     assert a.cursor == b.cursor and a.cursor is not None and a.high_water == b.high_water
     assert _multiset(pruned.read("order_data", ORDER_DATA)) == _multiset(plain.read("order_data", ORDER_DATA))
     plan = loads.versions_after(landed, loads.ORDERS.version_order, a.cursor)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(stamp_day" in plan and f">= {a.cursor // 86400}" in plan
+    assert f"GreaterThan(stamp,{a.cursor})" in plan
 
 
 def test_scheduled_rounds_resume_from_checkpoint(spark, tables, tmp_path):
