@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.cursors import read_cursor
-from shoplytics.plans import audits, customers, daily, estimates, loads, marts, reports
+from shoplytics.plans import audits, backfill, customers, daily, estimates, loads, marts, reports
 from shoplytics.plans import messages as message_plans
 from shoplytics.schemas import (
     LOAD_CURSORS,
@@ -260,6 +260,13 @@ def messages_to_marts(spark: SparkSession, tables_dir: str, warehouse: str | Non
     return loads.refresh_marts(wh, *(stream_ingest.landed(wh, feed) for feed in ("orders", "views")), _tables(spark, tables_dir).read("product_category", PRODUCT_CATEGORY))
 
 
+def backfill_missed_facts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append the rows of both feeds that arrived too late for the cursor; one row per message that gained some."""
+    wh = _warehouse(spark, tables_dir, "backfill_missed_facts", warehouse)
+    orders, views = (backfill.backfill_missed(wh, _landing(spark, tables_dir, feed), feed) for feed in (loads.ORDERS, loads.VIEWS))
+    return orders.unionByName(views)
+
+
 def dedupe_order_data(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the order fact table by its distinct rows."""
     return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_order_data", warehouse), loads.ORDERS)
@@ -474,6 +481,12 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(spark, tables_dir, "publish_views", events, message_plans.view_messages)
 
 
+def resend_misrouted_messages(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Send messages found on the wrong topic to the right one, each once; returns those sent now."""
+    wh = Warehouse(spark, warehouse or new_run_dir(spark, "resend_misrouted_messages"))
+    return message_plans.resend_misrouted(wh, _messages(spark, tables_dir), f"{wh.root}/topic")
+
+
 # -- streams ---------------------------------------------------------------
 def _ingest(spark, tables_dir, feed: str) -> DataFrame:
     run = new_run_dir(spark, f"ingest_{feed}")

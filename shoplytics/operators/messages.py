@@ -70,6 +70,27 @@ def judge_by_topic(records: DataFrame) -> DataFrame:
     return _judge(records, keys_present, F.col("topic").isin(ORDER_TOPIC, VIEW_TOPIC))
 
 
+def misrouted(records: DataFrame) -> DataFrame:
+    """Records that the feed of their topic rejects and the other feed accepts.
+
+    ``from_topic, partition_id, msg_offset, topic, value``: where each was found, and the topic
+    it belongs to. Each value is parsed once and judged by both feeds' rules. Records of any
+    further topic are left out.
+    """
+    def fits(o: Column, feed: str) -> Column:
+        return F.coalesce(o.isNotNull() & _all_keys(o, FEED_KEYS[feed]) & (field_type(o, "messageid") == "STRING"), F.lit(False))
+
+    def other_topic(o: Column) -> Column:
+        orders, views = fits(o, "orders"), fits(o, "views")
+        return (
+            F.when((F.col("topic") == ORDER_TOPIC) & ~orders & views, VIEW_TOPIC)
+            .when((F.col("topic") == VIEW_TOPIC) & ~views & orders, ORDER_TOPIC)
+        )
+
+    found = records.withColumn("_to", let(strict_json_object(message_text("value")), other_topic)).where(F.col("_to").isNotNull())
+    return found.select(F.col("topic").alias("from_topic"), "partition_id", "msg_offset", F.col("_to").alias("topic"), "value")
+
+
 def judged_records(records: DataFrame, feed: str) -> DataFrame:
     """``partition_id, msg_offset, valid, reason`` for every record."""
     return judge(records, feed).select("partition_id", "msg_offset", "valid", "reason")

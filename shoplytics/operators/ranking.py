@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import category_number
+from shoplytics.session import work_root
 
 
 def number_within(df: DataFrame, partition_by: list[str], order_by: list[Column], name: str = "rn") -> DataFrame:
@@ -14,6 +15,27 @@ def number_within(df: DataFrame, partition_by: list[str], order_by: list[Column]
     return df.withColumn(name, F.row_number().over(window))
 
 
+def number_large_groups(df: DataFrame, partition_by: list[str], order_by: list[Column], name: str = "rn") -> DataFrame:
+    """As :func:`number_within`, for groups too large for one task.
+
+    Rows are sorted over all tasks, by group and order. Each task numbers its own stretch of a
+    group, and adds how many rows of the group lie in the stretches before. The sorted rows
+    are checkpointed, so all steps see the same stretches.
+    """
+    stretch = Window.partitionBy("_stretch", *partition_by)
+    keys = [F.col(c).asc_nulls_first() for c in partition_by]
+    work_root(df.sparkSession)
+    placed = df.repartitionByRange(*keys, *order_by).withColumn("_stretch", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*partition_by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_stretch", *partition_by).agg(F.count("*").alias("_size"))
+    starts = sizes.select(F.col("_stretch").alias("_s"), *[F.col(c).alias(f"_{c}") for c in partition_by], F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    same = F.col("_stretch") == F.col("_s")
+    for c in partition_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    numbered = placed.withColumn("_place", F.row_number().over(stretch.orderBy(*order_by)))
+    return numbered.join(starts, same).select(*df.columns, (F.col("_place") + F.col("_start")).cast("int").alias(name))
+
+
 def top_within(df: DataFrame, partition_by: list[str], order_by: list[Column], n: int, name: str = "rn") -> DataFrame:
     """Rows numbered 1 to ``n`` in each group.
 

@@ -22,12 +22,13 @@ from shoplytics.functions.epoch import day_index
 from shoplytics.operators.cursors import read_cursor
 from shoplytics.operators.landing import EPOCH, STAMP
 from shoplytics.operators.messages import decode, judge
-from shoplytics.plans.loads import BROKER_ORDER, Feed, new_rejects
+from shoplytics.plans import marts
+from shoplytics.plans.loads import BROKER_ORDER, Feed, cursor_sql, new_rejects, order_lines_sql, view_rows_sql
 from shoplytics.plans.messages import TOPICS
 from shoplytics.schemas import LOAD_CURSORS
 from shoplytics.session import work_root
 from shoplytics.sources.tables import Warehouse
-from shoplytics.streaming.ingest import QUARANTINE, QUARANTINE_TABLES, by_stamp, landed_schema
+from shoplytics.streaming.ingest import INGEST_ORDERS_SQL, INGEST_VIEWS_SQL, QUARANTINE, QUARANTINE_TABLES, by_stamp, landed_schema
 
 RUNS = "daily_runs"
 RUN = StructType([
@@ -145,3 +146,13 @@ def daily_runs(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """
     runs = warehouse.read(RUNS, RUN).where(F.col("feed") == feed.name)
     return runs.groupBy("feed", "day").agg(*(F.sum(c).alias(c) for c in ("accepted", "loaded", "missed")), F.max("high_water").alias("high_water"))
+
+
+# -- reference SQL (DuckDB) over the raw tables, for tests ------------------
+MESSAGES_TO_MARTS_SQL = f"""
+SELECT 'most_viewed' AS mart, view_count AS amount, productid, category
+FROM ({marts.most_viewed_products_sql(f"(SELECT * FROM view_data UNION ALL {view_rows_sql(cursor_sql('views'), INGEST_VIEWS_SQL)})")})
+UNION ALL
+SELECT 'most_bought', total_bought, productid, category
+FROM ({marts.most_bought_products_sql(f"(SELECT * FROM order_data UNION ALL {order_lines_sql(cursor_sql('orders'), INGEST_ORDERS_SQL)})")})
+"""

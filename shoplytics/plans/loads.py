@@ -31,6 +31,7 @@ from shoplytics.operators.landing import (
     never_stamped,
     versions_after,
 )
+from shoplytics.operators.ranking import number_within
 from shoplytics.plans import marts
 from shoplytics.schemas import LOAD_CURSORS, MOST_BOUGHT, MOST_VIEWED, ORDER_DATA, ORDER_ENVELOPE, VIEW_DATA, VIEW_ENVELOPE
 from shoplytics.session import work_root
@@ -252,8 +253,9 @@ def refresh_marts(warehouse: Warehouse, order_landing: DataFrame, view_landing:
         list(pool.map(lambda args: incremental_load(warehouse, *args), [(order_landing, ORDERS), (view_landing, VIEWS)]))
     view_data = warehouse.read("view_data", VIEW_DATA)
     order_data = warehouse.read("order_data", ORDER_DATA)
-    marts.ranked_views(view_data, catalogue).createOrReplaceTempView("ranked_views")
-    marts.ranked_purchases(order_data, catalogue).createOrReplaceTempView("ranked_purchases")
+    # These two are computed when they are read, so their rows are numbered category by category.
+    marts.ranked_views(view_data, catalogue, number=number_within).createOrReplaceTempView("ranked_views")
+    marts.ranked_purchases(order_data, catalogue, number=number_within).createOrReplaceTempView("ranked_purchases")
     built = [
         (MART_NAMES["most_viewed"], marts.most_viewed_products(view_data, catalogue, n), MOST_VIEWED),
         (MART_NAMES["most_bought"], marts.most_bought_products(order_data, catalogue, n), MOST_BOUGHT),

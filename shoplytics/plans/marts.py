@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import category_digits, category_number
 from shoplytics.operators.enrich import category_list, with_category, with_every_category
-from shoplytics.operators.ranking import number_within, sort_by_category_number, top_within
+from shoplytics.operators.ranking import number_large_groups, sort_by_category_number, top_within
 from shoplytics.schemas import ORDER_DATA_COLUMNS, VIEW_DATA_COLUMNS
 
 ENRICHED_VIEW_COLUMNS = ["event", "messageid", "userid", "productid", "source", "categoryid", "timestamp"]
@@ -64,9 +64,9 @@ def view_counts(view_data: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_category(counts, catalogue).select("view_count", "productid", F.col("categoryid").alias("category"))
 
 
-def ranked_views(view_data: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every product of every category with its view count and rank, uncut."""
-    return number_within(view_counts(view_data, catalogue), ["category"], _by_views())
+def ranked_views(view_data: DataFrame, catalogue: DataFrame, number=number_large_groups) -> DataFrame:
+    """Every product of every category with its view count and rank, uncut; ``number`` numbers the rows of a category."""
+    return number(view_counts(view_data, catalogue), ["category"], _by_views())
 
 
 def most_viewed_products(view_data: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:
@@ -101,10 +101,10 @@ def _ranking(by: str):
     raise ValueError(f"rank purchases by 'lines' or 'units', not {by!r}")
 
 
-def ranked_purchases(order_data: DataFrame, catalogue: DataFrame, by: str = "lines") -> DataFrame:
-    """Units of every product in every category with their rank, uncut."""
+def ranked_purchases(order_data: DataFrame, catalogue: DataFrame, by: str = "lines", number=number_large_groups) -> DataFrame:
+    """Units of every product in every category with their rank, uncut; ``number`` numbers the rows of a category."""
     totals = _purchase_totals(order_data, catalogue)
-    return number_within(totals, ["category"], _ranking(by)).select("total_bought", "productid", "category", "rn")
+    return number(totals, ["category"], _ranking(by)).select("total_bought", "productid", "category", "rn")
 
 
 def most_bought_products(order_data: DataFrame, catalogue: DataFrame, n: int = 10, by: str = "lines") -> DataFrame:
@@ -130,7 +130,7 @@ def _spread_over_categories(products: DataFrame, catalogue: DataFrame) -> DataFr
 def ranked_purchases_as_written(order_data: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The ranked purchases view when every order line meets every category."""
     spread = _spread_over_categories(_product_totals(order_data), catalogue)
-    return number_within(spread, ["category"], _by_lines()).select("total_bought", "productid", "category", "rn")
+    return number_large_groups(spread, ["category"], _by_lines()).select("total_bought", "productid", "category", "rn")
 
 
 def most_bought_products_as_written(order_data: DataFrame, catalogue: DataFrame, n: int = 10) -> DataFrame:

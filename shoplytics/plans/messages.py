@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shoplytics.functions.messages import encode_json
-from shoplytics.operators.messages import decode, judge, judged_records
-from shoplytics.schemas import ORDER_TOPIC, VIEW_TOPIC
+from shoplytics.operators.messages import decode, judge, judged_records, misrouted
+from shoplytics.schemas import MESSAGE, ORDER_TOPIC, VIEW_TOPIC
+from shoplytics.session import work_root
+from shoplytics.sources.tables import Warehouse
+from shoplytics.sources.topics import write_messages
 
 TOPICS = {"orders": ORDER_TOPIC, "views": VIEW_TOPIC}
 
@@ -65,6 +71,27 @@ def decode_messages(messages: DataFrame, feed: str) -> DataFrame:
     return decode(judge(messages.where(F.col("topic") == TOPICS[feed]), feed), feed)
 
 
+RESENT = "resent_messages"
+
+
+def resend_misrouted(warehouse: Warehouse, messages: DataFrame, target) -> DataFrame:
+    """Send messages of the wrong topic to the right one, unchanged; returns those sent now.
+
+    The warehouse keeps the place where each was found, so a later run doesn't send it again.
+    A run that fails between sending and noting it sends its messages twice, as brokers may
+    do; landing shows one row per message id all the same. See
+    :func:`shoplytics.operators.messages.misrouted` for the columns.
+    """
+    work_root(warehouse.spark)
+    place = StructType([StructField("from_topic", MESSAGE["topic"].dataType), MESSAGE["partition_id"], MESSAGE["msg_offset"]])
+    sent = warehouse.read(RESENT, place)
+    found = misrouted(messages).join(sent, place.fieldNames(), "left_anti").checkpoint(eager=True)
+    if not found.isEmpty():
+        write_messages(found.select("topic", "value"), target)
+        warehouse.append(RESENT, found, f"resent-{uuid.uuid4().hex[:12]}", columns=place.fieldNames())
+    return found
+
+
 # -- reference SQL (DuckDB) over the raw tables, for tests ------------------
 _ORDER_KEYS = ["event", "messageid", "userid", "lineitems", "orderid", "timestamp"]
 _VIEW_KEYS = ["event", "messageid", "userid", "properties", "context", "timestamp"]
@@ -130,3 +157,16 @@ FROM ({judged_messages_sql(VIEW_TOPIC)}) WHERE reason IS NULL
 
 DECODE_ORDER_MESSAGES_SQL = decoded_orders_sql()
 DECODE_VIEW_MESSAGES_SQL = decoded_views_sql()
+
+
+def _misrouted_sql(topic: str, other: str) -> str:
+    """SQL of a topic's rejected records that the other topic's rules accept."""
+    there = judged_messages_sql(other).replace(f"WHERE topic = '{other}'", f"WHERE topic = '{topic}'")
+    return f"""
+SELECT own.topic AS from_topic, partition_id, msg_offset, '{other}' AS topic, own.value
+FROM ({judged_messages_sql(topic)}) own JOIN ({there}) there USING (partition_id, msg_offset)
+WHERE own.reason IS NOT NULL AND there.reason IS NULL
+"""
+
+
+RESEND_MISROUTED_MESSAGES_SQL = f"{_misrouted_sql(ORDER_TOPIC, VIEW_TOPIC)} UNION ALL {_misrouted_sql(VIEW_TOPIC, ORDER_TOPIC)}"
