@@ -10,7 +10,7 @@ tokens becomes whole again, since only complete byte strings are turned into tex
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 from tokenizers.models import BPE
 
 from shoplytics.llm.token_files import byte_characters
@@ -27,6 +28,7 @@ from shoplytics.llm.words import TokenTable, chunks, flat, sums
 # The split pattern published with the rank files of this kind of tokenizer.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PIECES = regex.compile(PATTERN)
+CHUNK_BYTES = 2 << 20  # of text that are encoded at once
 
 
 def read_ranks(text: str) -> list[bytes]:
@@ -125,7 +127,7 @@ def encode(docs: DataFrame, ranks: str, with_offsets: bool = False) -> DataFrame
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        parts = [codec(source.value).encode(c["text"]) for c in chunks([pa.RecordBatch.from_arrays([texts], ["text"])])]
+        parts = [codec(source.value).encode(c["text"]) for c in chunks([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=CHUNK_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
@@ -146,3 +148,25 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
         return codec(source.value).decode(lists)
 
     return encoded.withColumn("decoded", data("token_ids"))
+
+
+def round_trip(docs: DataFrame, ranks: str, digest: Callable[[bytes], str]) -> DataFrame:
+    """``docs`` with ``token_ids``, ``ids_digest`` and ``decoded``, all from one pass over each text.
+
+    As :func:`encode` and then :func:`decode`, with one worker a task instead of two.
+    ``digest`` is taken of the ids as little-endian 32-bit numbers.
+    """
+    source = docs.sparkSession.sparkContext.broadcast(ranks)
+    new = [StructField("token_ids", ArrayType(IntegerType())), StructField("ids_digest", StringType()), StructField("decoded", BinaryType())]
+    docs = docs.drop(*(f.name for f in new))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(source.value)
+        for chunk in chunks(batches, max_bytes=CHUNK_BYTES):
+            ids = known.encode(chunk["text"])
+            values, offsets = flat(ids)
+            data = memoryview(values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
+            digests = pa.array([digest(data[4 * a:4 * b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+            yield pa.RecordBatch.from_arrays([*chunk.columns, ids, digests, known.decode(ids)], [*chunk.schema.names, *(f.name for f in new)])
+
+    return docs.mapInArrow(rows, StructType([*docs.schema.fields, *new]))

@@ -10,17 +10,14 @@ import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from shoplytics.llm import (
     byte_bpe, decontamination, languages, licenses, line_dedup, neighbours, quality_classifier, quality_rules, similar_documents, source_vocabulary, token_files,
     url_filters,
 )
 from shoplytics.llm.storage import keeper
-from shoplytics.llm.words import flat
 from shoplytics.session import new_run_dir
 
 END_ID = 1
@@ -54,19 +51,15 @@ def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_tokens(spark, path).withColumnRenamed("digest", "ids_crc32")
 
 
-@F.arrow_udf(StringType())
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian 32-bit numbers."""
-    values, offsets = flat(ids)
-    data = memoryview(values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
-    return pa.array([hashlib.sha256(data[4 * a:4 * b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a byte-level tokenizer and decode it again; checksums of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), _ids_sha256("token_ids").alias("ids_sha256"),
+    decoded = byte_bpe.round_trip(table(spark, folder, "documents").select("doc_id", "text"), ranks, _sha256)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.col("ids_digest").alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -85,3 +85,15 @@ def test_decoding_null_ids_gives_null(spark):
     ids = spark.createDataFrame([([1, 2],), (None,), ([],)], "token_ids array<int>")
     decoded = [r.decoded for r in byte_bpe.decode(ids, tokenizer_file("byte_bpe_multi_50k.tiktoken")).collect()]
     assert decoded[1] is None and bytes(decoded[2]) == b"" and len(decoded[0]) > 0
+
+
+def test_one_pass_gives_the_same_ids_and_bytes(spark):
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    texts = ["", None, " a  b", "naïve 日本語 😀\n\n x", "long " * 300_000, " tail "]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, decoded string").repartition(2)
+    apart = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
+    together = {r.doc_id: r for r in byte_bpe.round_trip(docs, ranks, lambda data: str(zlib.crc32(data))).collect()}
+    for r in apart:
+        got = together[r.doc_id]
+        assert (got.token_ids, bytes(got.decoded), got.text) == (r.token_ids, bytes(r.decoded), r.text)
+        assert got.ids_digest == str(zlib.crc32(np.array(r.token_ids, "<u4").tobytes()))
