@@ -27,6 +27,7 @@ from shoplytics.llm.words import Words, chunks, flat, mix, sums
 
 PER_BUCKET = 16
 MIN_BUCKETS = 1 << 10
+STRETCH = 1 << 16
 SKETCH = 1024
 UNIT = 2.0 ** -32  # log ratios are whole multiples of this, so their sums don't depend on the order
 WINDOW = 5
@@ -59,18 +60,42 @@ def count_buckets(docs: DataFrame) -> int:
 
 
 def _counts(n_buckets: int) -> Callable:
+    """Counts of each chunk of texts, packed by stretches of ``STRETCH`` buckets: places in the stretch, and how often each was met."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"])
             single, pairs, owner = _hashes(words)
             trusted = chunk["trusted"].to_numpy(zero_copy_only=False)[np.concatenate([words.owner(), owner])]
             bucket = (np.concatenate([single, pairs]) % np.uint64(n_buckets)).astype(np.int64)
-            found, n = np.unique(2 * bucket + trusted, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(n), pa.array(n * (found & 1))], ["bucket", "corpus", "trusted"])
+            for kind in (False, True):
+                found, n = np.unique(bucket[trusted == kind], return_counts=True)
+                stretches, starts = np.unique(found // STRETCH, return_index=True)
+                places, times = (np.split(x, starts[1:]) for x in ((found % STRETCH).astype("<u2"), n.astype("<u4")))
+                yield pa.RecordBatch.from_pydict({
+                    "stretch": pa.array(stretches, pa.int64()), "trusted": pa.repeat(kind, len(stretches)),
+                    "places": pa.array([x.tobytes() for x in places[:len(stretches)]], pa.binary()), "times": pa.array([x.tobytes() for x in times[:len(stretches)]], pa.binary())})
 
     return rows
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of packed counts that come in order of their stretch; one stretch is held at a time."""
+    def filled(stretch: int, total: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(total.sum(axis=0))
+        return pa.RecordBatch.from_arrays([pa.array(stretch * STRETCH + at), pa.array(total[:, at].sum(axis=0)), pa.array(total[1, at])], ["bucket", "corpus", "trusted"])
+
+    current, total = None, np.zeros((2, STRETCH), np.int64)
+    for batch in batches:
+        for stretch, trusted, places, times in zip(*(batch[c].to_pylist() for c in ("stretch", "trusted", "places", "times"))):
+            if current not in (None, stretch):
+                yield filled(current, total)
+                total[:] = 0
+            current = stretch
+            total[int(trusted), np.frombuffer(places, "<u2")] += np.frombuffer(times, "<u4")
+    if current is not None:
+        yield filled(current, total)
+
+
 @dataclass
 class Ratios:
     """The log ratio of a bucket's share in trusted documents and in all: ``base``, plus its own part in ``UNIT``.
@@ -95,11 +120,12 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, keep: Callable[[DataFrame, s
     Up to ``max_common`` ratios are held in memory, which changes no score. ``keep`` stores
     intermediate tables.
     """
-    ids = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # Written first, so that Spark knows its size: a small table goes to the texts, which then needn't be shuffled.
+    ids = keep(trusted.where("doc_id is not null").select("doc_id").distinct(), "trusted-ids").withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     n_buckets = count_buckets(docs)
-    counts = marked.mapInArrow(_counts(n_buckets), "bucket long, corpus long, trusted long").groupBy("bucket").agg(
-        F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
+    packed = marked.mapInArrow(_counts(n_buckets), "stretch long, trusted boolean, places binary, times binary")
+    counts = packed.repartition("stretch").sortWithinPartitions("stretch").mapInArrow(_merge, "bucket long, corpus long, trusted long")
     counts = keep(counts, "bucket-counts")
     # How many buckets have 1, 2 to 3, 4 to 7 and so on words and pairs.
     sizes = counts.groupBy(F.length(F.bin("corpus")).alias("digits")).agg(
