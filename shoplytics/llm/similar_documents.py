@@ -39,6 +39,7 @@ SPARE = 2
 CERTAIN = 45  # how many fragments similar large sets are expected to share, at least
 FILLED = 3  # n-grams in a fragment of a large set; with fewer it isn't compared
 FRAGMENTS = 4  # in which overlaps are counted
+SAMPLE, COMMON = 4096, 8  # sets looked at for very common fragments, and how many of them share one
 
 
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +167,18 @@ def _links(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     return total.where(100 * F.col("common") >= percent * (F.col("n_sum") - F.col("common"))).select("a", "b")
 
 
+def _common_keys(sets: DataFrame) -> DataFrame:
+    """``key, common``: fragments that ``COMMON`` of about ``SAMPLE`` distinct sets share.
+
+    So many sets may have such a fragment that one task couldn't take them all. There are at
+    most as many of these keys as the sample has fragments.
+    """
+    nodes = sets.where("node is not null")
+    one_in = max(nodes.count() // SAMPLE, 1)
+    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0).select("node", "keys").dropDuplicates(["node"])
+    return sample.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).select("key", F.lit(True).alias("common"))
+
+
 def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFrame], n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -185,9 +198,14 @@ def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFram
     # key puts its members in an order of its own, so fragments have different hubs.
     # Copies are merged first, and lowest and highest combine before the shuffle, so no task takes a whole group.
     turned, fragment = F.col("node").bitwiseXOR(F.col("key")), Window.partitionBy("key")
-    placed = sets.select("node", F.explode("keys").alias("key")).distinct()
-    shared = placed.groupBy("key").agg(F.min(turned).alias("low"), F.max(turned).alias("high")).where("low != high")
-    members = keep(placed.join(shared, "key").select("node", "key", F.col("low").bitwiseXOR(F.col("key")).alias("hub")), "members")
+    placed = sets.select("node", "keys").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
+    placed = placed.join(F.broadcast(_common_keys(sets)), "key", "left")
+    # Most fragments are in one set only. They are told apart where the keys meet, in one shuffle; common keys are known already.
+    rare = placed.where("common is null").select("node", "key", F.count("*").over(fragment).alias("n"))
+    shared = rare.where("n > 1").select("node", "key")
+    shared = keep(shared.unionByName(placed.where("common").select("node", "key")), "shared")
+    hubs = shared.groupBy("key").agg(F.min(turned).alias("low"))
+    members = keep(shared.join(hubs, "key").select("node", "key", F.col("low").bitwiseXOR(F.col("key")).alias("hub")), "members")
     live = members.select("node").distinct()
     facts = keep(sets.join(live, "node", "left_semi").select("node", F.col("n_shingles").alias("n"), "sketch", "long_sketch", "doc").dropDuplicates(["node"]), "facts")
 
