@@ -55,6 +55,11 @@ class Codec:
         self._ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
         self._table = TokenTable(self._units, max_ids=1_000_000)
 
+    def forget(self) -> None:
+        """Give back the memory of pieces encoded so far, which a worker would hold through later stages."""
+        self._table.clear()
+        pa.default_memory_pool().release_unused()
+
     def _units(self, text: str) -> list[int]:
         tokenize, names = self._model.tokenize, self._names
         return [t.id for piece in _PIECES.findall(text) for t in tokenize(piece.encode().decode("latin-1").translate(names))]
@@ -168,5 +173,6 @@ def round_trip(docs: DataFrame, ranks: str, digest: Callable[[bytes], str]) -> D
             data = memoryview(values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
             digests = pa.array([digest(data[4 * a:4 * b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*chunk.columns, ids, digests, known.decode(ids)], [*chunk.schema.names, *(f.name for f in new)])
+        known.forget()
 
     return docs.mapInArrow(rows, StructType([*docs.schema.fields, *new]))

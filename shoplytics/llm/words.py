@@ -86,16 +86,16 @@ class TokenTable:
 
     def __init__(self, encode: Callable[[str], list[int]], max_ids: int = 4_000_000):
         self._encode, self._max = encode, max_ids
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self._rows: dict[str, int] = {}
         self._ids, self._ends = array("I"), array("q", [0])
 
     def encode(self, codes: np.ndarray, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces ``distinct[codes]``, one after the other, and how many each piece gives."""
         if len(self._ids) > self._max:
-            self._clear()
+            self.clear()
         rows, known = np.empty(len(distinct), np.int64), self._rows
         for i, piece in enumerate(distinct):
             row = known.get(piece)
