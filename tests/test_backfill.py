@@ -1,7 +1,6 @@
 """Stores of other formats, rows that the cursor passed over, misrouted messages, and ranking in many tasks."""
 
 import collections
-import os
 
 import duckdb
 import pytest
