@@ -24,3 +24,22 @@ def payload_items(text, item_schema: StructType) -> Column:
     """Parse payload text into ``array<item_schema>``; NULL when unreadable."""
     c = F.col(text) if isinstance(text, str) else text
     return F.from_json(c, ArrayType(item_schema), _READ_OPTIONS)
+
+
+# Quoted text, a truth value given to a key, a word, or what lies between.
+_TOKENS = r"""(?s)'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|:\s*(?:[Tt]rue|[Ff]alse)\b|\w+|[^\w'":]+|."""
+
+
+def python_words_as_json(text) -> Column:
+    """Payload text with Python's ``None``, ``True`` and ``False`` outside quotes as JSON has them.
+
+    A truth value given to a key becomes null: no field of a payload holds one, and a text
+    field would take it as its text.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+
+    def as_json(token: Column) -> Column:
+        return (F.when(token.rlike(r"^:\s*\w"), ":null").when(token == "None", "null")
+                .when(token == "True", "true").when(token == "False", "false").otherwise(token))
+
+    return F.array_join(F.transform(F.regexp_extract_all(c, F.lit(_TOKENS), F.lit(0)), as_json), "")

@@ -12,11 +12,12 @@ runs go on from its tables and cursors.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators.cursors import read_cursor
-from shoplytics.plans import audits, backfill, customers, daily, estimates, loads, marts, reports
+from shoplytics.plans import audits, backfill, changes, customers, daily, erasure, estimates, forecast, loads, marts, reports
 from shoplytics.plans import messages as message_plans
 from shoplytics.schemas import (
     LOAD_CURSORS,
@@ -31,6 +32,7 @@ from shoplytics.schemas import (
     VIEW_EVENT,
 )
 from shoplytics.session import new_run_dir
+from shoplytics.sources.events import read_order_events, read_view_events
 from shoplytics.sources.tables import TableFolder, Warehouse
 from shoplytics.sources.topics import write_messages
 from shoplytics.streaming import aggregates as stream_aggregates
@@ -147,6 +149,11 @@ def _landing(spark, tables_dir, feed: loads.Feed) -> DataFrame:
     return _tables(spark, tables_dir).read(feed.landing, schema)
 
 
+def _landed(wh: Warehouse, feed: loads.Feed) -> DataFrame:
+    """The landing table that a job with a lasting warehouse loads from: without the users erased there."""
+    return wh.read(feed.landing, feed.envelope)
+
+
 def latest_order_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order landing table as an upserting store shows it: one row per message id."""
     return loads.latest_landing(_landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
@@ -199,7 +206,7 @@ def next_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _load(spark, tables_dir, feed: loads.Feed, job: str, root: str | None) -> DataFrame:
     wh = _warehouse(spark, tables_dir, job, root)
-    result = loads.incremental_load(wh, _landing(spark, tables_dir, feed), feed)
+    result = loads.incremental_load(wh, _landed(wh, feed), feed)
     appended = wh.read_batches(feed.facts, feed.fact_schema, result.batch)
     return appended if appended is not None else spark.createDataFrame([], feed.fact_schema)
 
@@ -217,14 +224,14 @@ def load_views(spark: SparkSession, tables_dir: str, warehouse: str | None = Non
 def replay_loads_orders(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Catch-up of the order feed one UTC day at a time; one row per run."""
     wh = _warehouse(spark, tables_dir, "replay_loads_orders", warehouse)
-    runs = loads.replay_load(wh, _landing(spark, tables_dir, loads.ORDERS), loads.ORDERS)
+    runs = loads.replay_load(wh, _landed(wh, loads.ORDERS), loads.ORDERS)
     return runs.withColumnRenamed("rows", "lines")
 
 
 def replay_loads_views(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Catch-up of the view feed one UTC day at a time; one row per run."""
     wh = _warehouse(spark, tables_dir, "replay_loads_views", warehouse)
-    return loads.replay_load(wh, _landing(spark, tables_dir, loads.VIEWS), loads.VIEWS)
+    return loads.replay_load(wh, _landed(wh, loads.VIEWS), loads.VIEWS)
 
 
 def refresh_marts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -232,7 +239,7 @@ def refresh_marts(spark: SparkSession, tables_dir: str, warehouse: str | None =
     wh = _warehouse(spark, tables_dir, "refresh_marts", warehouse)
     t = _tables(spark, tables_dir)
     return loads.refresh_marts(
-        wh, _landing(spark, tables_dir, loads.ORDERS), _landing(spark, tables_dir, loads.VIEWS),
+        wh, _landed(wh, loads.ORDERS), _landed(wh, loads.VIEWS),
         t.read("product_category", PRODUCT_CATEGORY),
     )
 
@@ -263,10 +270,44 @@ def messages_to_marts(spark: SparkSession, tables_dir: str, warehouse: str | Non
 def backfill_missed_facts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Append the rows of both feeds that arrived too late for the cursor; one row per message that gained some."""
     wh = _warehouse(spark, tables_dir, "backfill_missed_facts", warehouse)
-    orders, views = (backfill.backfill_missed(wh, _landing(spark, tables_dir, feed), feed) for feed in (loads.ORDERS, loads.VIEWS))
+    orders, views = (backfill.backfill_missed(wh, _landed(wh, feed), feed) for feed in (loads.ORDERS, loads.VIEWS))
     return orders.unionByName(views)
 
 
+def recover_unreadable_events(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append the rows of orders and views that loads reject only for None, True or False in their payload; returns them."""
+    wh = _warehouse(spark, tables_dir, "recover_unreadable_events", warehouse)
+    return backfill.both_feeds(*(backfill.recover_unreadable(wh, _landed(wh, feed), feed) for feed in (loads.ORDERS, loads.VIEWS)))
+
+
+def publish_mart_changes(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Refresh both marts and publish only the products added, removed or with a new amount."""
+    wh = _warehouse(spark, tables_dir, "publish_mart_changes", warehouse)
+    catalogue = _tables(spark, tables_dir).read("product_category", PRODUCT_CATEGORY)
+    return changes.publish_changes(wh, _landed(wh, loads.ORDERS), _landed(wh, loads.VIEWS), catalogue)
+
+
+def erase_users(spark: SparkSession, tables_dir: str, warehouse: str | None = None, users: tuple[str, ...] = ("900000001",)) -> DataFrame:
+    """Erase users, by default the crawler account, from landing and fact tables; rows removed and kept per table."""
+    return erasure.erase_users(_warehouse(spark, tables_dir, "erase_users", warehouse), users)
+
+
+def event_files_to_facts(spark: SparkSession, events_dir: str, warehouse: str | None = None, clock: int | None = None) -> DataFrame:
+    """Send the JSON lines in ``order_events`` and ``view_events`` as messages, land these and load them; returns all facts.
+
+    Every message is stamped with ``clock`` (epoch seconds, by default now). A later call with
+    the same warehouse and clock adds nothing. Of different events with one message id, one counts.
+    """
+    root = warehouse or new_run_dir(spark, "event_files_to_facts")
+    wh, clock = Warehouse(spark, root), int(time.time()) if clock is None else clock
+    write_messages(message_plans.order_messages(read_order_events(spark, f"{events_dir}/order_events"), clock), f"{root}/topic")
+    write_messages(message_plans.view_messages(read_view_events(spark, f"{events_dir}/view_events"), clock), f"{root}/topic")
+    for feed in loads.FEEDS.values():
+        stream_ingest.ingest_feed(spark, f"{root}/topic", feed.name, wh, f"{root}/checkpoints/{feed.name}")
+        loads.incremental_load(wh, stream_ingest.landed(wh, feed.name), feed)
+    return backfill.both_feeds(*(wh.read(feed.facts, feed.fact_schema) for feed in (loads.ORDERS, loads.VIEWS)))
+
+
 def dedupe_order_data(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the order fact table by its distinct rows."""
     return loads.dedupe_facts(_warehouse(spark, tables_dir, "dedupe_order_data", warehouse), loads.ORDERS)
@@ -299,6 +340,12 @@ def category_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.category_sales_daily(*_orders_and_catalogue(spark, tables_dir))
 
 
+def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected units of each product in the coming week, and in four past weeks beside what was ordered."""
+    t = _tables(spark, tables_dir)
+    return forecast.forecast_demand(t.read("order_data", ORDER_DATA), read_cursor(t.read("load_cursors", LOAD_CURSORS), "orders"))
+
+
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: views, viewed products, orders, lines, units, first and last activity."""
     views, orders, _ = _facts(spark, tables_dir)

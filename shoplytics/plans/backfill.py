@@ -1,4 +1,4 @@
-"""Loads beside the daily ones: from one store into another, and of rows that a cursor passed over."""
+"""Loads beside the daily ones: from one store into another, of rows that a cursor passed over, and of payloads no load can read."""
 
 from __future__ import annotations
 
@@ -8,9 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.epoch import epoch_seconds
+from shoplytics.functions.payloads import python_words_as_json
 from shoplytics.operators.cursors import cursor_rows, read_cursor
-from shoplytics.operators.landing import EPOCH
-from shoplytics.plans.loads import FLATTEN_ORDERS_SQL, FLATTEN_VIEWS_SQL, LOAD_ORDERS_SQL, LOAD_VIEWS_SQL, ORDERS, VIEWS, Feed, cursor_sql, epoch_sql, flatten_all, pending_rows
+from shoplytics.operators.landing import EPOCH, versions_after
+from shoplytics.plans.loads import (
+    FLATTEN_ORDERS_SQL,
+    FLATTEN_VIEWS_SQL,
+    LATEST_ORDER_LANDING_SQL,
+    LATEST_VIEW_LANDING_SQL,
+    LOAD_ORDERS_SQL,
+    LOAD_VIEWS_SQL,
+    ORDERS,
+    VIEWS,
+    Feed,
+    cursor_sql,
+    epoch_sql,
+    flatten_all,
+    order_lines_sql,
+    pending_rows,
+    stored_rejects,
+    version_order,
+    view_rows_sql,
+)
 from shoplytics.schemas import LOAD_CURSORS
 from shoplytics.session import work_root
 from shoplytics.sources.stores import Store
@@ -39,7 +58,12 @@ def load_from_store(source: Store, target: Store, feed: Feed) -> int | None:
 
 def stored_facts(store: Store) -> DataFrame:
     """All fact rows of both feeds in a store, in one table; columns that a feed lacks are null."""
-    orders, views = (store.read(feed.facts, feed.fact_schema).withColumn("feed", F.lit(feed.name)) for feed in (ORDERS, VIEWS))
+    return both_feeds(*(store.read(feed.facts, feed.fact_schema) for feed in (ORDERS, VIEWS)))
+
+
+def both_feeds(orders: DataFrame, views: DataFrame) -> DataFrame:
+    """Order lines and view rows in one table, with their ``feed``; columns that a feed lacks are null."""
+    orders, views = orders.withColumn("feed", F.lit(ORDERS.name)), views.withColumn("feed", F.lit(VIEWS.name))
     return orders.unionByName(views, allowMissingColumns=True).select(
         "feed", "event", "messageid", "userid", "orderid", "productid", "quantity", "source", "timestamp")
 
@@ -72,6 +96,38 @@ def backfill_missed(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> Dat
     return missed.groupBy(F.lit(feed.name).alias("feed"), "messageid", epoch_seconds("timestamp").alias("stamp")).agg(F.count("*").alias("appended"))
 
 
+def recover_unreadable(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFrame:
+    """Append the rows of envelopes that loads reject only for Python's None, True or False; returns these rows.
+
+    Stamps above and below the cursor count alike, and the cursor stays. Envelopes whose message
+    has a fact row with the same stamp are left out, so repeating this adds nothing. Recovered
+    envelopes leave the stored rejects.
+    """
+    work_root(warehouse.spark)
+    visible = versions_after(landing, version_order(landing, feed), None)
+    payloads = [c for c in feed.envelope.fieldNames() if c in ("lineitems", "properties", "context")]
+    unreadable = visible.where(feed.row_count() == 0)
+    readable = unreadable.withColumns({c: python_words_as_json(c) for c in payloads} | {f"_{c}": F.col(c) for c in payloads}).where(feed.row_count() > 0)
+    stamp = epoch_seconds("timestamp")
+    # Few envelopes are found, so the facts are searched for their messages only.
+    found = readable.checkpoint(eager=True)
+    facts = warehouse.read(feed.facts, feed.fact_schema).select("messageid", stamp.alias(EPOCH))
+    known = facts.join(found.select("messageid", EPOCH), ["messageid", EPOCH], "left_semi").distinct()
+    new = found.join(known, ["messageid", EPOCH], "left_anti").checkpoint(eager=True)
+    if not new.isEmpty():
+        warehouse.append(feed.facts, feed.rows(new), f"{feed.name}-recovered-{uuid.uuid4().hex[:12]}")
+    # Also those that an earlier attempt appended before it failed.
+    done = found.select("messageid", "timestamp", *(F.col(f"_{c}").alias(c) for c in payloads))
+
+    def without(rows: DataFrame) -> DataFrame:
+        return rows.join(done, done.columns, "left_anti").select(rows.columns)
+
+    rejects = stored_rejects(warehouse, feed)
+    if not rejects.join(done, done.columns, "left_semi").isEmpty():
+        warehouse.rewrite(feed.rejects, without)
+    return feed.rows(new)
+
+
 # -- reference SQL (DuckDB) over the raw tables, for tests ------------------
 def _missed_sql(feed: str, flattened: str, facts: str) -> str:
     return f"""
@@ -89,3 +145,25 @@ SELECT 'orders' AS feed, event, messageid, userid, orderid, productid, quantity,
 UNION ALL
 SELECT 'views', event, messageid, userid, NULL, productid, NULL, source, timestamp FROM ({LOAD_VIEWS_SQL})
 """
+
+
+def _python_words_sql(c: str) -> str:
+    """SQL of payload text whose values None, True and False are null; enough where quotes hold no such value."""
+    return f"regexp_replace({c}, '([:\\[,]\\s*)(None|True|False)\\b', '\\1null', 'g')"
+
+
+def _recovered_sql(rows_sql, latest: str, payloads: list[str], facts: str) -> str:
+    read = rows_sql(None, latest)
+    again = rows_sql(None, f"SELECT * REPLACE ({', '.join(f'{_python_words_sql(c)} AS {c}' for c in payloads)}) FROM ({latest})")
+    return f"""SELECT * FROM ({again}) WHERE messageid NOT IN (SELECT messageid FROM ({read}))
+AND (messageid, timestamp) NOT IN (SELECT (messageid, CAST({epoch_sql('timestamp')} AS VARCHAR)) FROM {facts}
+                                   WHERE messageid IS NOT NULL AND {epoch_sql('timestamp')} IS NOT NULL)"""
+
+
+RECOVER_UNREADABLE_EVENTS_SQL = f"""
+SELECT 'orders' AS feed, event, messageid, userid, orderid, productid, quantity, NULL AS source, timestamp
+FROM ({_recovered_sql(order_lines_sql, LATEST_ORDER_LANDING_SQL, ['lineitems'], 'order_data')})
+UNION ALL
+SELECT 'views', event, messageid, userid, NULL, productid, NULL, source, timestamp
+FROM ({_recovered_sql(view_rows_sql, LATEST_VIEW_LANDING_SQL, ['properties', 'context'], 'view_data')})
+"""

@@ -139,11 +139,16 @@ def _batch_rejects(warehouse: Warehouse, landing: DataFrame, feed: Feed, batch:
     return new_rejects(warehouse, feed, feed.reject_rows(batch.unionByName(unstamped)), key)
 
 
+def stored_rejects(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Every reject that loads have recorded."""
+    schema = load_rejects(warehouse.spark.createDataFrame([], feed.envelope), feed).schema
+    return warehouse.read(feed.rejects, schema)
+
+
 def open_rejects(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Stored rejects of messages that have no fact row yet: a corrected message is no longer listed."""
-    schema = load_rejects(warehouse.spark.createDataFrame([], feed.envelope), feed).schema
     loaded = warehouse.read(feed.facts, feed.fact_schema).select("messageid")
-    return warehouse.read(feed.rejects, schema).join(loaded, "messageid", "left_anti")
+    return stored_rejects(warehouse, feed).join(loaded, "messageid", "left_anti")
 
 
 def incremental_load(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> LoadResult:
@@ -264,6 +269,11 @@ def refresh_marts(warehouse: Warehouse, order_landing: DataFrame, view_landing:
         list(pool.map(lambda item: _publish_if_changed(warehouse, *item), built))
     viewed = warehouse.read(MART_NAMES["most_viewed"], MOST_VIEWED)
     bought = warehouse.read(MART_NAMES["most_bought"], MOST_BOUGHT)
+    return both_marts(viewed, bought)
+
+
+def both_marts(viewed: DataFrame, bought: DataFrame) -> DataFrame:
+    """Both marts in one table: ``mart, amount, productid, category``."""
     return viewed.select(F.lit("most_viewed").alias("mart"), F.col("view_count").alias("amount"),
                          "productid", "category").unionByName(
         bought.select(F.lit("most_bought").alias("mart"), F.col("total_bought").alias("amount"),

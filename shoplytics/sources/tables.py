@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import threading
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,3 +178,29 @@ class Warehouse:
             version = max(self.version(name) + 1, int(time.time() * 1000))
             df.write.mode("errorifexists").parquet(f"{self._table(name)}/v={version}/data")
         return version
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by what ``change`` keeps of its rows, with every column that is stored.
+
+        Appended batches stay batches under their names, so a load that is tried again still
+        replaces its own. ``change`` gets the base and the batches separately. Older snapshots stay
+        on disk until whoever runs the storage removes them.
+        """
+        with self.lock(name):
+            old, stored = self.version(name), None
+            new = max(old + 1, int(time.time() * 1000))
+            folder = self._batches_dir(name, old)
+            if any(child.startswith(f"{BATCH_COLUMN}=") for child in self._files.children(folder)):
+                stored = self.spark.read.option("mergeSchema", "true").parquet(folder)
+                change(stored).write.partitionBy(BATCH_COLUMN).parquet(self._batches_dir(name, new))
+            path = self.snapshot_path(name)
+            if path is None and self.seed is not None and self.seed.has(name):
+                path = self.seed.path(name)
+            if path is not None:
+                base = change(self.spark.read.parquet(path))
+            elif stored is not None:
+                base = stored.drop(BATCH_COLUMN).limit(0)
+            else:
+                return
+            # The new version counts from here on, with its batches.
+            base.write.mode("errorifexists").parquet(f"{self._table(name)}/v={new}/data")
