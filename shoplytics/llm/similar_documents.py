@@ -40,6 +40,7 @@ CERTAIN = 45  # how many fragments similar large sets are expected to share, at
 FILLED = 3  # n-grams in a fragment of a large set; with fewer it isn't compared
 FRAGMENTS = 4  # in which overlaps are counted
 SAMPLE, COMMON = 4096, 8  # sets looked at for very common fragments, and how many of them share one
+PLACES, PIECE = 1 << 26, 1 << 15  # bits that tell which texts are needed (8 MB), and how many of them bitmap_construct_agg packs into one value
 
 
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,6 +180,19 @@ def _common_keys(sets: DataFrame) -> DataFrame:
     return sample.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON).select("key", F.lit(True).alias("common"))
 
 
+def _only_needed(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``doc`` isn't in ``needed``, so that few texts go through the join that follows.
+
+    Every task gets one bit for each of ``PLACES`` remainders of ``doc``. The more documents are
+    needed, the more others stay, but none that is needed goes.
+    """
+    place = F.pmod("doc", F.lit(PLACES))
+    piece, bit = F.floor(place / PIECE).alias("piece"), place % PIECE
+    bits = needed.groupBy(piece).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return texts.withColumn("piece", piece).join(F.broadcast(bits), "piece").where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(texts.columns)
+
+
 def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFrame], n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -221,7 +235,8 @@ def similar_documents(docs: DataFrame, keep: Callable[[DataFrame, str], DataFram
         pairs = keep(pairs.join(a, "a", "left").join(b, "b", "left").where(near).select("a", "b", "n_sum"), f"{name}-pairs")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         # Repeated rows have one set, which counts once.
-        texts = named.select("doc", "text").join(facts.select("doc", "node").join(nodes, "node", "left_semi"), "doc").dropDuplicates(["doc", "node"])
+        needed = facts.select("doc", "node").join(nodes, "node", "left_semi")
+        texts = _only_needed(named.select("doc", "text"), needed).join(needed, "doc").dropDuplicates(["doc", "node"])
         grams = keep(texts.select("node", "text").mapInArrow(_fragments(n), "node long, fragment int, grams array<long>"), f"{name}-grams")
         return keep(_links(pairs, grams, percent), f"{name}-links")
 

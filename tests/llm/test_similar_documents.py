@@ -5,9 +5,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.similar_documents import similar_documents
+from shoplytics.llm.similar_documents import _only_needed, similar_documents
 from shoplytics.llm.storage import keeper
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -103,3 +104,12 @@ def test_components_of_chains_and_stars(spark):
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges + edges[:9], "a long, b long"), keeper(spark, "t")).collect()))
     chain, star = names[:151], names[200:300]
     assert got == {x: min(chain) for x in chain} | {x: min(star) for x in star}
+
+
+def test_no_needed_text_is_left_out_and_most_others_are(spark):
+    texts = spark.range(-20_000, 20_000).select(F.xxhash64("id").alias("doc"), F.col("id").cast("string").alias("text"))
+    needed = texts.where("text % 40 = 0").select("doc")
+    found = {r.text for r in _only_needed(texts, needed).collect()}
+    assert {str(i) for i in range(-20_000, 20_000, 40)} <= found
+    assert len(found) < 1_100
+    assert _only_needed(texts, needed.limit(0)).isEmpty()
