@@ -95,7 +95,7 @@ def _scan(docs: DataFrame, items: list, window: int) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         scanner = _scanner(source.value, window)
         parts = [_found([scanner.scan(text or b"") for text in chunk["text"].to_pylist()])
-                 for chunk in chunks([pa.RecordBatch.from_arrays([texts], ["text"])])]
+                 for chunk in chunks([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=2 << 20)]
         return pa.concat_arrays(parts) if parts else _found([])
 
     return scan(F.col("text").cast("binary"))
