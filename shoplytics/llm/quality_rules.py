@@ -112,17 +112,19 @@ class Ratios:
     others: DataFrame | None
 
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame, keep: Callable[[DataFrame, str], DataFrame], smoothing: float = 1.0, max_common: int = 1 << 20) -> Ratios:
+def fit_ratios(docs: DataFrame, trusted: DataFrame, keep: Callable[[DataFrame, str], DataFrame], smoothing: float = 1.0, max_common: int = 1 << 20,
+               max_trusted: int = 1 << 20) -> Ratios:
     """For each bucket, the log ratio of its share in trusted documents and in all documents.
 
     ``trusted`` holds the ``doc_id`` of trusted documents; ids it repeats count once, null
-    ones not at all. All documents are counted. Without trusted text every ratio is 0.
+    ones not at all. Of more than ``max_trusted`` those with the lowest hash count as trusted. All
+    documents are counted. Without trusted text every ratio is 0.
     Up to ``max_common`` ratios are held in memory, which changes no score. ``keep`` stores
     intermediate tables.
     """
-    # Written first, so that Spark knows its size: a small table goes to the texts, which then needn't be shuffled.
-    ids = keep(trusted.where("doc_id is not null").select("doc_id").distinct(), "trusted-ids").withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    # Their number is bounded, so the ids can go to the texts, which then needn't be shuffled.
+    ids = trusted.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     n_buckets = count_buckets(docs)
     packed = marked.mapInArrow(_counts(n_buckets), "stretch long, trusted boolean, places binary, times binary")
     counts = packed.repartition("stretch").sortWithinPartitions("stretch").mapInArrow(_merge, "bucket long, corpus long, trusted long")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplytics.llm import decontamination, languages, licenses, line_dedup, quality_classifier, quality_rules, url_filters
 from shoplytics.llm.storage import keeper
@@ -161,6 +162,16 @@ def test_bad_text_scores_low_in_a_corpus_with_many_words(spark):
     assert all(results[0][i] < -0.15 for i in range(900, 920)) and all(results[0][i] >= -0.15 for i in range(900))
 
 
+def test_trusted_ids_beyond_the_bound_count_as_other_text(spark):
+    docs = _docs(spark, [f"word{i} thing{i}" for i in range(40)])
+    first = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(7).select("doc_id")
+    keep = keeper(spark, "t")
+    bounded = quality_rules.fit_ratios(docs, docs.unionByName(docs), keep, max_trusted=7)
+    keep = keeper(spark, "t")
+    chosen = quality_rules.fit_ratios(docs, first, keep)
+    assert bounded.base == chosen.base and (bounded.values == chosen.values).all() and (bounded.buckets == chosen.buckets).all()
+
+
 # ---- licenses
 
 def test_license_statements(spark):
