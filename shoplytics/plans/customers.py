@@ -6,17 +6,24 @@ invalid stamp where time matters, don't count. Repeated rows count once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.epoch import day_index, epoch_seconds, utc_day, within_calendar
-from shoplytics.operators.ranking import top_within
+from shoplytics.operators.ranking import number_large_groups, top_within
 from shoplytics.plans.reports import _IN_CALENDAR, _day_sql, _epoch_sql, bought_together_pairs
 from shoplytics.schemas import VIEW_DATA_COLUMNS
 from shoplytics.session import work_root
 
 SESSION_GAP_SECONDS = 1800
 _LAST_STAMP = 2 ** 63 - 1
+LARGEST_BASKET = 1 << 12  # products of one buyer that are scored in one place
+BLOCK = 1 << 14  # products of all buyers in a block
+_BEST = pa.schema([("userid", pa.string()), ("product", pa.int32()), ("score", pa.int64()), ("rank", pa.int32())])
 
 
 def user_retention(view_data: DataFrame, order_data: DataFrame) -> DataFrame:
@@ -86,19 +93,69 @@ def user_sessions(view_data: DataFrame, order_data: DataFrame, gap: int = SESSIO
         "userid", "session_start", "session_end", "views", "products", F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"))
 
 
-def recommend_products(order_data: DataFrame, n: int = 10) -> DataFrame:
-    """For each buyer the ``n`` products not yet bought that most orders combine with the buyer's products."""
-    pairs = bought_together_pairs(order_data)
-    partners = pairs.select(F.col("product_a").alias("productid"), F.col("product_b").alias("candidate"), "orders").unionByName(
-        pairs.select(F.col("product_b").alias("productid"), F.col("product_a").alias("candidate"), "orders"))
-    owned = order_data.where(F.col("userid").isNotNull() & F.col("productid").isNotNull()).select("userid", "productid").distinct()
+def _best_partners(n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For each user of a block, the ``n`` products that go best with the user's own, summed over all of these."""
+    def best(baskets: pa.Table, lists: pa.Table) -> pa.Table:
+        found = {"userid": [], "product": [], "score": [], "rank": []}
+        of = {product: i for i, product in enumerate(lists["product"].to_pylist())}
+        partners = lists["partners"].combine_chunks()
+        ends = partners.offsets.to_numpy()
+        codes, orders = (x.to_numpy() for x in partners.values.flatten())
+        names, places = np.unique(codes, return_inverse=True)
+        known = {}  # Many users have the same few products.
+        for user, basket in zip(baskets["userid"].to_pylist(), baskets["basket"].to_pylist()):
+            key = tuple(basket)
+            if key not in known:
+                parts = [slice(ends[of[p]], ends[of[p] + 1]) for p in basket]
+                score = np.bincount(np.concatenate([places[s] for s in parts]), np.concatenate([orders[s] for s in parts]), len(names))
+                score[np.searchsorted(names, basket)[np.isin(basket, names)]] = 0
+                least = np.partition(score, -n)[-n] if len(score) > n else 0
+                at = np.flatnonzero(score >= max(least, 1))
+                at = at[np.argsort(-score[at], kind="stable")][:n]
+                known[key] = names[at].tolist(), score[at].astype(np.int64).tolist()
+            products, scores = known[key]
+            found["userid"] += [user] * len(products)
+            found["product"] += products
+            found["score"] += scores
+            found["rank"] += range(1, len(products) + 1)
+        return pa.table(found, _BEST)
+
+    return best
+
+
+def recommend_products(order_data: DataFrame, n: int = 10, largest: int = LARGEST_BASKET) -> DataFrame:
+    """For each buyer the ``n`` products not yet bought that most orders combine with the buyer's products.
+
+    Buyers are dealt into blocks, and each block gets the partners of its products. So the
+    scores of a buyer are summed in one place, and only the best leave it. Buyers of more than
+    ``largest`` products are few; their scores are summed over all tasks.
+    """
+    pairs = bought_together_pairs(order_data).checkpoint(eager=True)
+    # Numbers in the order of the product ids take their place until the end.
+    ids = number_large_groups(pairs.select(F.explode(F.array("product_a", "product_b")).alias("productid")).distinct(), [], [F.col("productid").asc()], "product").checkpoint(eager=True)
+    a, b = (ids.select(F.col("productid").alias(f"product_{side}"), F.col("product").alias(side)) for side in "ab")
+    numbered = pairs.join(a, "product_a").join(b, "product_b")
+    partners = numbered.select(F.col("a").alias("product"), F.col("b").alias("partner"), "orders").unionByName(
+        numbered.select(F.col("b").alias("product"), F.col("a").alias("partner"), "orders")).checkpoint(eager=True)
+    owned = order_data.where(F.col("userid").isNotNull()).join(ids, "productid").select("userid", "product").distinct()
+    owned = owned.withColumn("_n", F.count("*").over(Window.partitionBy("userid"))).checkpoint(eager=True)
+
+    baskets = owned.where(F.col("_n") <= largest)
+    blocks = baskets.count() // BLOCK + 1
+    baskets = baskets.groupBy("userid").agg(F.array_sort(F.collect_list("product")).alias("basket")).withColumn(
+        "block", F.pmod(F.xxhash64("basket"), F.lit(blocks))).repartition(blocks, "block")  # Scores take long, however few bytes a block has.
+    lists = partners.groupBy("product").agg(F.collect_list(F.struct("partner", "orders")).alias("partners"))
+    needed = baskets.select("block", F.explode("basket").alias("product")).distinct().join(lists, "product").select(F.col("block").alias("for_block"), "product", "partners")
+    best = baskets.groupBy("block").cogroup(needed.groupBy("for_block")).applyInArrow(_best_partners(n), "userid string, product int, score long, rank int")
+
+    many = owned.where(F.col("_n") > largest).select("userid", "product")
     scores = (
-        owned.join(partners, "productid")
-        .groupBy("userid", F.col("candidate").alias("productid")).agg(F.sum("orders").alias("score"))
-        .join(owned, ["userid", "productid"], "left_anti")
+        many.join(partners, "product")
+        .groupBy("userid", F.col("partner").alias("product")).agg(F.sum("orders").alias("score"))
+        .join(many, ["userid", "product"], "left_anti")
     )
-    return top_within(scores, ["userid"], [F.col("score").desc(), F.col("productid").asc()], n, name="rank").select(
-        "userid", "productid", "score", "rank")
+    of_many = top_within(scores, ["userid"], [F.col("score").desc(), F.col("product").asc()], n, name="rank")
+    return best.unionByName(of_many).join(ids, "product").select("userid", "productid", "score", "rank")
 
 
 # -- reference SQL (DuckDB) over the raw tables, for tests ------------------
