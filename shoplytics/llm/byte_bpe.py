@@ -28,7 +28,7 @@ from shoplytics.llm.words import TokenTable, chunks, flat, sums
 # The split pattern published with the rank files of this kind of tokenizer.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PIECES = regex.compile(PATTERN)
-CHUNK_BYTES = 2 << 20  # of text that are encoded at once
+CHUNK_BYTES = 512 << 10  # of text that are encoded at once
 
 
 def read_ranks(text: str) -> list[bytes]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -12,10 +13,19 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 8 << 20
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a worker would hold while it waits and while other steps run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text, one whole row at least.
 
-    Bounds what one step holds in memory, however long the texts of a batch are.
+    Bounds what one step holds in memory, however long the texts of a batch are. What the steps
+    before have freed goes back to the system with each chunk and at the end.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -27,6 +37,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
             end = max(at + 1, int(np.searchsorted(size, done + max_bytes, side="right")))
             yield batch.slice(at, end - at)
             at = end
+            give_back_memory()
 
 
 def flat(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:

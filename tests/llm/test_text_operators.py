@@ -3,7 +3,10 @@
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +21,31 @@ def _docs(spark, texts):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
 
 
+def test_memory_freed_between_chunks_goes_back_to_the_system():
+    code = """
+import re
+import subprocess
+import sys
+import numpy as np
+import pyarrow as pa
+from shoplytics.llm.words import chunks
+
+def held():
+    return int(re.search(r"RssAnon:\\s+(\\d+)", open("/proc/self/status").read())[1]) >> 10
+
+texts = pa.RecordBatch.from_pydict({"text": ["a text", None]})
+before = held()
+for chunk in chunks(iter([texts, texts])):
+    work = np.ones(30 << 17)
+    del work
+    work, after = np.ones(28 << 17), [bytes(2000) for _ in range(100)]
+    del work
+print(held() - before)
+"""
+    grown = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2]).stdout
+    assert int(grown.split()[-1]) < 10
+
+
 # ---- line dedup
 
 def cut_by_hand(rows, min_words):
