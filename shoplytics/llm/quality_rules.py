@@ -7,12 +7,13 @@ contain. The same threshold decides every document, so a run repeats exactly.
 
 The more words and pairs share a bucket, the closer all ratios come to zero. The number of
 buckets therefore follows the number of distinct words and pairs, and one threshold suits a
-corpus of any size. The ratios of common buckets are held in memory, those of all others are
-joined to the documents as a table.
+corpus of any size. The ratios of common buckets are held in memory. All others meet the
+documents' buckets stretch by stretch, packed, and return one sum for each document.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -59,8 +60,24 @@ def count_buckets(docs: DataFrame) -> int:
     return max(distinct // PER_BUCKET, MIN_BUCKETS)
 
 
+def _pack(numbers: np.ndarray, kind: str) -> bytes:
+    return zlib.compress(numbers.astype(kind).tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), kind)
+
+
+def _stretches(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stretch of ``STRETCH`` buckets, and where its own are among ``bucket``, in their order."""
+    stretch = bucket // STRETCH
+    order = np.argsort(stretch, kind="stable")
+    found, starts = np.unique(stretch[order], return_index=True)
+    return zip(found.tolist(), np.split(order, starts[1:]))
+
+
 def _counts(n_buckets: int) -> Callable:
-    """Counts of each chunk of texts, packed by stretches of ``STRETCH`` buckets: places in the stretch, and how often each was met."""
+    """Counts of each chunk of texts, packed by stretches of ``STRETCH`` buckets: gaps between places in the stretch, and how often each was met."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"])
@@ -69,15 +86,19 @@ def _counts(n_buckets: int) -> Callable:
             bucket = (np.concatenate([single, pairs]) % np.uint64(n_buckets)).astype(np.int64)
             for kind in (False, True):
                 found, n = np.unique(bucket[trusted == kind], return_counts=True)
-                stretches, starts = np.unique(found // STRETCH, return_index=True)
-                places, times = (np.split(x, starts[1:]) for x in ((found % STRETCH).astype("<u2"), n.astype("<u4")))
-                yield pa.RecordBatch.from_pydict({
-                    "stretch": pa.array(stretches, pa.int64()), "trusted": pa.repeat(kind, len(stretches)),
-                    "places": pa.array([x.tobytes() for x in places[:len(stretches)]], pa.binary()), "times": pa.array([x.tobytes() for x in times[:len(stretches)]], pa.binary())})
+                out = [(stretch, kind, _pack(np.diff(found[at] % STRETCH, prepend=0), "<u2"), _pack(n[at], "<u4")) for stretch, at in _stretches(found)] if len(found) else []
+                yield _batch(out, _COUNTS)
 
     return rows
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(schema)], schema=schema)
+
+
+_COUNTS = pa.schema([("stretch", pa.int64()), ("trusted", pa.bool_()), ("places", pa.binary()), ("times", pa.binary())])
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sums of packed counts that come in order of their stretch; one stretch is held at a time."""
     def filled(stretch: int, total: np.ndarray) -> pa.RecordBatch:
@@ -91,7 +112,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield filled(current, total)
                 total[:] = 0
             current = stretch
-            total[int(trusted), np.frombuffer(places, "<u2")] += np.frombuffer(times, "<u4")
+            total[int(trusted), np.cumsum(_unpack(places, "<u2"), dtype=np.int64)] += _unpack(times, "<u4")
     if current is not None:
         yield filled(current, total)
 
@@ -171,6 +192,45 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(owner, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
+def _packed_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``bucket, value`` packed by stretch, as :func:`_look_up` takes them."""
+    for batch in batches:
+        bucket, value = (batch[c].to_numpy() for c in ("bucket", "value"))
+        if len(bucket):
+            yield _batch([(stretch, None, _pack(bucket[at] % STRETCH, "<u2"), _pack(value[at], "<i8")) for stretch, at in _stretches(bucket)], _PACKED)
+
+
+_PACKED = pa.schema([("stretch", pa.int64()), ("row", pa.int64()), ("places", pa.binary()), ("numbers", pa.binary())])
+_PACKED_DDL = "stretch long, row long, places binary, numbers binary"
+
+
+def _filled(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """``batch`` with all columns of ``schema``; those it lacks are null."""
+    return pa.RecordBatch.from_arrays([batch[f.name] if f.name in batch.schema.names else pa.nulls(batch.num_rows, f.type) for f in schema], schema=schema)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, the sum of its ratios in a stretch.
+
+    Rows come in order of their stretch; one stretch is held at a time. First come its ratios,
+    which have no ``row``, then places in texts, whose ``numbers`` are the gaps between the
+    rows they belong to, from ``row`` on.
+    """
+    current, values = None, np.zeros(STRETCH, np.int64)
+    for batch in batches:
+        for stretch, row, places, numbers in zip(*(batch[c] for c in _PACKED.names)):
+            if current != stretch.as_py():
+                current = stretch.as_py()
+                values[:] = 0
+            at = _unpack(places.as_py(), "<u2")
+            if not row.is_valid:
+                values[at] = _unpack(numbers.as_py(), "<i8")
+                continue
+            gaps = _unpack(numbers.as_py(), "<u4").astype(np.int64)
+            starts = np.flatnonzero(np.concatenate([[True], gaps[1:] > 0]))
+            yield pa.RecordBatch.from_arrays([pa.array(row.as_py() + np.cumsum(gaps)[starts]), pa.array(np.add.reduceat(values[at], starts))], ["row", "rest"])
+
+
 def score(docs: DataFrame, ratios: Ratios, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``doc_id``, the statistics of each text, and ``score``, its mean log ratio (0 without words).
 
@@ -182,6 +242,7 @@ def score(docs: DataFrame, ratios: Ratios, keep: Callable[[DataFrame, str], Data
     """
     model = docs.sparkSession.sparkContext.broadcast((ratios.buckets, ratios.values))
     n_buckets, joins = ratios.n_buckets, ratios.others is not None
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", *STATISTICS, "parts", "total")] + list(_PACKED))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = model.value
@@ -198,22 +259,28 @@ def score(docs: DataFrame, ratios: Ratios, keep: Callable[[DataFrame, str], Data
             held = known[at] == bucket if len(known) else np.zeros(len(bucket), bool)
             value = np.where(held, values[at], 0) if len(known) else np.zeros(len(bucket), np.int64)
             missing = ~held & joins
-            ends = np.concatenate([[0], np.cumsum(missing)])[bounds].astype(np.int32)
             lengths = pc.utf8_length(words.distinct).to_numpy(zero_copy_only=False).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [chunk["doc_id"], *(pa.array(x, pa.int64()) for x in (
+            statistics = pa.RecordBatch.from_arrays(
+                [chunk["row"], chunk["doc_id"], *(pa.array(x, pa.int64()) for x in (
                     words.counts, sums(lengths[words.codes], words.offsets), pc.count_substring_regex(texts, r"[#*$%&|<>]"),
-                    _duplicate_lines(texts), _repeated_words(words), parts, sums(value, bounds))),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bucket[missing]))],
-                ["doc_id", *STATISTICS, "parts", "total", "others"])
-
-    found = docs.select("doc_id", "text").mapInArrow(
-        rows, "doc_id long, " + ", ".join(f"{s} long" for s in STATISTICS) + ", parts long, total long, others array<long>")
+                    _duplicate_lines(texts), _repeated_words(words), parts, sums(value, bounds)))],
+                ["row", "doc_id", *STATISTICS, "parts", "total"])
+            yield _filled(statistics, schema)
+            if missing.any():
+                row, bucket = chunk["row"].to_numpy()[owner[order][missing]], bucket[missing]
+                yield _filled(_batch([(stretch, int(row[at[0]]), _pack(bucket[at] % STRETCH, "<u2"), _pack(np.diff(row[at], prepend=row[at[0]]), "<u4"))
+                                      for stretch, at in _stretches(bucket)], _PACKED), schema)
+
+    # A row has either the statistics of a text or, with a stretch, places of several texts.
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        rows, "doc_id long, " + ", ".join(f"{s} long" for s in STATISTICS) + f", parts long, total long, {_PACKED_DDL}")
     total = F.col("total")
     if joins:
-        found = keep(found.withColumn("row", F.monotonically_increasing_id()), "scored")
-        rest = found.select("row", F.explode("others").alias("bucket")).join(ratios.others, "bucket").groupBy("row").agg(F.sum("value").alias("rest"))
-        found, total = found.join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0))
+        found = keep(found, "scored")
+        asked = found.where("stretch is not null").select(*_PACKED.names)
+        met = ratios.others.mapInArrow(_packed_ratios, _PACKED_DDL).unionByName(asked).repartition("stretch")
+        rest = met.sortWithinPartitions("stretch", F.asc_nulls_first("row")).mapInArrow(_look_up, "row long, rest long").groupBy("row").agg(F.sum("rest").alias("rest"))
+        found, total = found.where("stretch is null").join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0))
     mean = F.when(F.col("parts") > 0, total * F.lit(UNIT) / F.col("parts") + F.lit(ratios.base)).otherwise(0.0)
     return found.select("doc_id", *STATISTICS, mean.alias("score"))
 

@@ -190,6 +190,14 @@ def test_bad_text_scores_low_in_a_corpus_with_many_words(spark):
     assert all(results[0][i] < -0.15 for i in range(900, 920)) and all(results[0][i] >= -0.15 for i in range(900))
 
 
+def test_rare_words_travel_packed_not_as_one_row_each(spark):
+    docs = _docs(spark, [" ".join(f"word{i}x{j}" for j in range(200)) for i in range(20)] + [None])
+    keep = keeper(spark, "t")
+    scored = quality_rules.score(docs, quality_rules.fit_ratios(docs, docs.where("doc_id < 5"), keep, max_common=0), keep)
+    assert "Generate" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 21
+
+
 def test_trusted_ids_beyond_the_bound_count_as_other_text(spark):
     docs = _docs(spark, [f"word{i} thing{i}" for i in range(40)])
     first = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(7).select("doc_id")
