@@ -138,8 +138,9 @@ def remove_repeated_lines(docs: DataFrame, keep: Callable[[DataFrame, str], Data
     places = keep(placed.select("doc", "doc_id", "pos", F.col("line.lines").alias("rank"), "line.stretches"), "lines")
     cuts = _repeated_stretches(places, keep, min_words).groupBy("doc").agg(F.collect_set(F.struct("pos", "stretch")).alias("_cuts"))
     joined = docs.withColumn("_doc", key).join(cuts.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    # Only texts that lose lines go through Python.
-    cut = joined.withColumn("_cut", _cut(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts"))
+    # Only texts that lose lines go through Python. Spark would cut them again for a filter on the
+    # result, in a second worker of the same task; what isn't deterministic is computed once.
+    cut = joined.withColumn("_cut", _cut.asNondeterministic()(F.when(F.col("_cuts").isNotNull(), F.col("text")), "_cuts"))
     changed = F.col("_cut").isNotNull()
     return cut.withColumns({
         "text": F.when(changed, F.col("_cut.text")).otherwise(F.col("text")),

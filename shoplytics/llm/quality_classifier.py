@@ -44,7 +44,7 @@ def terms(texts: pa.Array) -> np.ndarray:
             common = np.bincount(own - own.min()).max() / len(own) if len(own) > 20 else 0.0
             for j, share in enumerate((again, common)):
                 out[i, _N * _N + j * 2 + (share > 0.2)] = share
-    return np.sqrt(out)
+    return np.sqrt(out, out=out)
 
 
 @dataclass
@@ -97,7 +97,9 @@ def vote(latent: np.ndarray, model: Model, neighbours: int = 15, sharpness: int
     """Share of label 1 among the nearest labelled vectors, by a power of their cosine."""
     similarity = latent @ model.vectors.T
     k = min(neighbours, similarity.shape[1])
-    near = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
+    near = np.empty((len(similarity), k), np.intp)
+    for at in range(0, len(near), 64):  # the order of all labelled vectors takes more memory than their similarity
+        near[at:at + 64] = np.argpartition(-similarity[at:at + 64], k - 1, axis=1)[:, :k]
     weight = np.clip(np.take_along_axis(similarity, near, axis=1), 1e-6, 1) ** sharpness
     return (weight * model.votes[near]).sum(axis=1) / weight.sum(axis=1)
 

@@ -5,9 +5,11 @@ import random
 import re
 import subprocess
 import sys
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,13 @@ def test_repeated_passages_lose_their_later_copies(spark, min_words):
             assert len([x for x in r.text.split("\n") if x.strip()]) == len([x for x in texts[r.doc_id].split("\n") if x.strip()]) - r.removed_lines
 
 
+def test_a_filter_on_cut_texts_does_not_cut_them_again(spark):
+    cut = line_dedup.remove_repeated_lines(_docs(spark, ["a b\nc d", "a b\ne f"]), keeper(spark, "t"), min_words=2)
+    left = cut.where("removed_lines > 0 and text like 'e%'")
+    assert left._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.text, r.removed_lines) for r in left.collect()] == [(1, "e f", 1)]
+
+
 @pytest.mark.parametrize("outer", [1, 4])
 def test_unique_lines_between_repeated_ones_stay(spark, outer):
     line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
@@ -288,6 +297,21 @@ def test_a_small_language_beside_large_ones(spark):
     assert [r.lang_pred for r in languages.predict(_docs(spark, ["øre åre", "qwxk jvbz"]), model).collect()] == ["z", "x"]
 
 
+def test_votes_take_little_more_memory_than_the_similarities():
+    rng = np.random.default_rng(5)
+    latent, vectors = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rng.random((n, 32), np.float32) for n in (1024, 4096)))
+    model = quality_classifier.Model(np.empty(0), np.empty(0), vectors, rng.integers(0, 2, 4096).astype(np.float32))
+    tracemalloc.start()
+    votes = quality_classifier.vote(latent, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * 1024 * 4096 * 4
+    similarity = latent @ vectors.T
+    near = np.argsort(-similarity, axis=1)[:, :15]
+    weight = np.take_along_axis(similarity, near, axis=1) ** 8
+    assert np.allclose(votes, (weight * model.votes[near]).sum(axis=1) / weight.sum(axis=1), atol=1e-3)
+
+
 def test_quality_of_documents_held_out(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).selectExpr("doc_id", "quality as label")
