@@ -9,6 +9,7 @@ nearest ones vote with the weight of their similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.words import Words, chunks
+from shoplytics.llm.words import Words, chunks, give_back_memory
 
 # Character classes: 0 white space, 1 control, 2 digits, 3 capitals, 4 letters, 5 outside ASCII, then each mark.
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -76,20 +77,24 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 2048, dimensions: int
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["label"].cast(pa.int32()), pa.array(list(terms(chunk["text"])), pa.list_(pa.float32()))],
-                                             ["doc_id", "label", "terms"])
+            packed = [zlib.compress(row.tobytes(), 1) for row in terms(chunk["text"])]  # most terms are zero
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["label"].cast(pa.int32()), pa.array(packed, pa.binary())], ["doc_id", "label", "terms"])
 
     # The chosen labels are at most two samples, so they can go to every task.
     labelled = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = labelled.mapInArrow(rows, "doc_id long, label int, terms array<float>").orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample).toArrow()
+    found = labelled.mapInArrow(rows, "doc_id long, label int, terms binary").orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample).toArrow()
     if not found.num_rows:
         return None
-    x = found["terms"].combine_chunks().flatten().to_numpy().reshape(found.num_rows, TERMS)
+    x = np.empty((found.num_rows, TERMS), np.float32)
+    for i, packed in enumerate(found["terms"].to_pylist()):
+        x[i] = np.frombuffer(zlib.decompress(packed), np.float32)
     weights = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))).astype(np.float32) + 1
     own, directions = np.linalg.eigh((x * weights).T @ (x * weights))
     projection = directions[:, np.argsort(own)[::-1][:dimensions]].astype(np.float32)
     model = Model(weights, projection, np.empty(0), np.array(found["label"], np.float32))
     model.vectors = model.latent(x)
+    del x, own, directions
+    give_back_memory()  # else the program that plans the job holds it through all later steps
     return model
 
 
