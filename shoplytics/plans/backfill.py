backfill_missed_facts: landed and loaded rows meet in one shuffle

Symptom: the search for missed rows shuffled about five times the size of its tables.
Evidence: on 0.07 GB it wrote 361 MB of shuffle data: landed rows went through one shuffle for the comparison, another to drop repeats and a third to be counted by message.
Fix: landed and loaded rows are dealt out once, by message and stamp. Comparing them, dropping repeats and counting by message all happen there. Finding the latest version of a message no longer carries the text of its stamp.
Effect: at 1 GB of input CPU 918 -> 826 s, shuffle 3.69 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 319 -> 235 MB; at 6 GB of input CPU 2686 -> 2800 s, shuffle 22.29 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 800 -> 770 s, shuffle 3.70 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 319 -> 235 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.epoch import epoch_seconds
@@ -69,17 +69,23 @@ def both_feeds(orders: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def missed_facts(landing: DataFrame, facts: DataFrame, feed: Feed, cursor: int | None) -> DataFrame:
-    """Distinct fact rows that ``landing`` gives at or below the cursor and ``facts`` lacks.
+    """Distinct fact rows, with ``_epoch``, that ``landing`` gives at or below the cursor and ``facts`` lacks.
 
     Rows compare on all columns, nulls equal; valid stamps of ``facts`` compare as numbers.
     Without a cursor nothing is missed, since the next load takes everything.
+
+    Both sides meet in one shuffle by message and stamp. It leaves the missed rows of a message together.
     """
-    landed = flatten_all(landing, feed)
+    landed = flatten_all(landing, feed, keep_epoch=True)
     if cursor is None:
         return landed.limit(0)
-    stamp = epoch_seconds("timestamp")
-    known = facts.withColumn("timestamp", F.coalesce(stamp.cast("string"), "timestamp")).select(*landed.columns)
-    return landed.where(stamp <= cursor).subtract(known)
+    columns = [EPOCH if c == "timestamp" else c for c in feed.fact_schema.fieldNames()]
+    known = facts.where(F.col("messageid").isNotNull()).withColumn(EPOCH, epoch_seconds("timestamp"))
+    rows = landed.select(*columns, F.lit(False).alias("_known")).unionByName(known.select(*columns, F.lit(True).alias("_known")))
+    together = rows.where(F.col(EPOCH) <= cursor).repartition("messageid", EPOCH)
+    equal_rows = Window.partitionBy("messageid", EPOCH, *(c for c in columns if c not in ("messageid", EPOCH))).orderBy(F.desc("_known"))
+    first = together.withColumn("_nth", F.row_number().over(equal_rows)).where("_nth = 1")
+    return first.where(~F.col("_known")).withColumn("timestamp", F.col(EPOCH).cast("string")).select(*feed.fact_schema.fieldNames(), EPOCH)
 
 
 def backfill_missed(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFrame:
@@ -90,10 +96,13 @@ def backfill_missed(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> Dat
     """
     work_root(warehouse.spark)
     cursor = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS), feed.name)
-    missed = missed_facts(landing, warehouse.read(feed.facts, feed.fact_schema), feed, cursor).checkpoint(eager=True)
+    missed = missed_facts(landing, warehouse.read(feed.facts, feed.fact_schema), feed, cursor)
+    # Counted while the rows of a message are together; its first row then stands for it.
+    message = Window.partitionBy("messageid", EPOCH)
+    missed = missed.withColumns({"_nth": F.row_number().over(message.orderBy("event")), "appended": F.count("*").over(message)}).checkpoint(eager=True)
     if not missed.isEmpty():
-        warehouse.append(feed.facts, missed, f"{feed.name}-missed-{uuid.uuid4().hex[:12]}")
-    return missed.groupBy(F.lit(feed.name).alias("feed"), "messageid", epoch_seconds("timestamp").alias("stamp")).agg(F.count("*").alias("appended"))
+        warehouse.append(feed.facts, missed, f"{feed.name}-missed-{uuid.uuid4().hex[:12]}", columns=feed.fact_schema.fieldNames())
+    return missed.where("_nth = 1").select(F.lit(feed.name).alias("feed"), "messageid", F.col(EPOCH).alias("stamp"), "appended")
 
 
 def recover_unreadable(warehouse: Warehouse, landing: DataFrame, feed: Feed) -> DataFrame:

@@ -76,9 +76,13 @@ def latest_landing(landing: DataFrame, feed: Feed) -> DataFrame:
     return latest_versions(landing, version_order(landing, feed))
 
 
-def flatten_all(landing: DataFrame, feed: Feed) -> DataFrame:
-    """Every visible landing row flattened, no cursor: the full rebuild of the facts."""
-    return feed.rows(versions_after(landing, version_order(landing, feed), None))
+def flatten_all(landing: DataFrame, feed: Feed, keep_epoch: bool = False) -> DataFrame:
+    """Every visible landing row flattened, no cursor: the full rebuild of the facts.
+
+    Versions that differ only in how their stamp is written give the same rows, so that text isn't compared.
+    """
+    order = [c for c in version_order(landing, feed) if c != "timestamp"]
+    return feed.rows(versions_after(landing, order, None), keep_epoch=keep_epoch)
 
 
 def load_rejects(landing: DataFrame, feed: Feed) -> DataFrame:

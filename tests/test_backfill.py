@@ -76,6 +76,37 @@ def test_nothing_is_missed_without_a_cursor(spark, tmp_path):
     assert backfill.backfill_missed(Warehouse(spark, str(tmp_path)), landing, loads.ORDERS).count() == 0
 
 
+def test_missed_rows_compare_on_all_columns(spark, tmp_path):
+    # Made up for the test: repeated items and copies, nulls, a stamp in another form, a newer version above the cursor.
+    item, none = "{'productid': 'p', 'quantity': 1}", "{'productid': null}"
+    landing = spark.createDataFrame([
+        ("order", "a", None, f"[{item}, {item}, {none}]", None, " +07"), ("order", "a", None, f"[{item}, {item}, {none}]", None, "7"),
+        ("order", "b", "u", f"[{item}, {none}]", 1, "8"), ("order", "c", "u", f"[{item}]", 1, "8"), ("order", "c", "u", f"[{item}]", 1, "11"),
+        ("order", "d", "u", f"[{item}]", 1, "x"), ("order", None, "u", f"[{item}]", 1, "8"), ("order", "B", "u", f"[{item}]", 1, "10")], ORDER_ENVELOPE)
+    facts = spark.createDataFrame([
+        ("order", "a", None, None, None, None, "007"), ("order", "b", "u", 1, "p", 1, "8"), ("order", "b", "u", 1, "p", 1, "8"),
+        ("order", "b", "u", 1, None, None, "x"), ("order", None, "u", 1, "p", 1, "8")], loads.ORDERS.fact_schema)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.append("order_data", facts, "earlier")
+    wh.append("load_cursors", spark.sql("SELECT 'orders' AS feed, 10L AS high_water, timestamp'2026-01-01' AS written_at"), "earlier")
+    assert _rows(backfill.backfill_missed(wh, landing, loads.ORDERS)) == {("orders", "a", 7, 1): 1, ("orders", "b", 8, 1): 1, ("orders", "B", 10, 1): 1}
+    added = _rows(wh.read("order_data", loads.ORDERS.fact_schema)) - _rows(facts)
+    assert added == {("order", "a", None, None, "p", 1, "7"): 1, ("order", "b", "u", 1, None, None, "8"): 1, ("order", "B", "u", 1, "p", 1, "10"): 1}
+    assert backfill.backfill_missed(wh, landing, loads.ORDERS).count() == 0
+
+
+@pytest.mark.parametrize("feed", loads.FEEDS.values(), ids=lambda f: f.name)
+def test_landed_and_loaded_rows_meet_in_one_shuffle(spark, odd, feed):
+    tables = TableFolder(spark, odd)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the tables are too small to be shuffled otherwise
+    try:
+        missed = backfill.missed_facts(tables.read(feed.landing, feed.envelope), tables.read(feed.facts, feed.fact_schema), feed, 2_000_000_000)
+        plan = missed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2  # the other one finds the latest version of each message
+
+
 def test_misrouted_messages_are_sent_once(spark, odd, tmp_path):
     root = str(tmp_path / "wh")
     sent = jobs.resend_misrouted_messages(spark, odd, root)
