run_daily_loads: read what has landed once, and search the history once

Symptom: a catch-up of daily runs read the rows it had just landed twice, and went over the visible versions eight times for each feed.
Evidence: on 0.02 GB it read 1,193,112 rows and shuffled 159 MB in 48 exchanges. Records were shuffled by topic partition and versions by day, only to meet tables with a row for each partition or day.
Fix: those small tables are broadcast. Earlier versions join the new ones without a search for their ids first. Messages that give no row or came too late are picked out once, and the landing history is searched once for all of them, or not at all while it is empty. The parsed form of a record is no longer kept in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 744 s, shuffle 1.60 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.94 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 75 MB; at 6 GB of input CPU 2582 -> 2140 s, shuffle 9.59 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 51.14 -> 35.66 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 922 -> 787 s, shuffle 1.60 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 5.94 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 236 -> 75 MB.

@@ -42,7 +42,8 @@ def _waiting(messages: DataFrame, runs: DataFrame, feed: Feed, until: dt.date |
     """Records of the feed that no run has taken yet, each with its day: that of the broker, or of the last run if that is later."""
     done = runs.select("day", F.explode("offsets").alias("partition_id", "offset")).groupBy("partition_id").agg(F.max("offset").alias("offset"))
     last = F.lit(runs.agg(F.max("day")).first()[0]).cast("date")
-    records = messages.where(F.col("topic") == TOPICS[feed.name]).join(done, "partition_id", "left")
+    # One row for each partition of the topic, however many records wait.
+    records = messages.where(F.col("topic") == TOPICS[feed.name]).join(F.broadcast(done), "partition_id", "left")
     records = records.where(F.col("offset").isNull() | (F.col("msg_offset") > F.col("offset"))).drop("offset")
     day = F.date_from_unix_date(day_index(F.unix_seconds("broker_ts")).cast("int"))
     if until is not None:
@@ -53,22 +54,24 @@ def _waiting(messages: DataFrame, runs: DataFrame, feed: Feed, until: dt.date |
 def _visible_by_day(new: DataFrame, earlier: DataFrame, feed: Feed) -> DataFrame:
     """For each day and message landed on it, the version visible after that day, and whether the message is ``new``.
 
-    ``earlier`` holds versions landed by runs before. Versions of one day are reduced to the
-    latest before the window, so a message that is sent over and over stays small.
+    ``earlier`` holds the few versions landed by runs before that can still be visible. Versions of
+    one day are reduced to the latest before the window, so a message that is sent over and over stays small.
     """
     fields = [f for f in feed.envelope.fieldNames() if f != "messageid"]
     version = F.struct(F.col(STAMP).alias(EPOCH), *BROKER_ORDER, *fields)
-    before = earlier.join(new.select("messageid"), "messageid", "left_semi").withColumn(_DAY, F.lit(None).cast("date"))
-    landed = new.unionByName(before).groupBy("messageid", _DAY).agg(F.max(version).alias("version"))
+    landed = new.unionByName(earlier.withColumn(_DAY, F.lit(None).cast("date"))).groupBy("messageid", _DAY).agg(F.max(version).alias("version"))
     so_far = Window.partitionBy("messageid").orderBy(F.col(_DAY).asc_nulls_first())
     seen = landed.select("messageid", _DAY, F.max("version").over(so_far).alias("version"), (F.row_number().over(so_far) == 1).alias("new"))
     return seen.where(F.col(_DAY).isNotNull()).select("messageid", _DAY, "new", "version.*").drop(*BROKER_ORDER)
 
 
-def _without(few: DataFrame, history: DataFrame) -> DataFrame:
-    """Those of a ``few`` rows whose message isn't in the ``history``, which is searched for their ids only."""
-    known = history.select("messageid").join(few.select("messageid"), "messageid", "left_semi").distinct()
-    return few.join(known, "messageid", "left_anti")
+def _with_history(few: DataFrame, history: DataFrame) -> DataFrame:
+    """A ``few`` rows with ``stamped``: whether the ``history`` has a valid stamp for their message, null if it lacks the message.
+
+    The history is searched once, for their ids only.
+    """
+    known = history.select("messageid", F.col(STAMP).isNotNull().alias("stamped")).join(few.select("messageid"), "messageid", "left_semi")
+    return few.join(known.groupBy("messageid").agg(F.max("stamped").alias("stamped")), "messageid", "left")
 
 
 def _above(cursor: str) -> Column:
@@ -86,7 +89,7 @@ def run_daily(warehouse: Warehouse, messages: DataFrame, feed: Feed, until: dt.d
     work_root(spark)
     runs = warehouse.read(RUNS, RUN).where(F.col("feed") == feed.name)
     key = f"{feed.name}-daily-{runs.count()}"
-    judged = judge(_waiting(messages, runs, feed, until), feed.name).persist()
+    judged = judge(_waiting(messages, runs, feed, until), feed.name).drop("_obj").persist()
     # Offsets and accepted records: one row per day and partition.
     arrived = judged.groupBy(_DAY, "partition_id").agg(F.count_if("valid").alias("accepted"), F.max("msg_offset").alias("offset"))
     arrived = arrived.groupBy(_DAY).agg(F.sum("accepted").alias("accepted"), F.map_from_entries(F.collect_list(F.struct("partition_id", "offset"))).alias("offsets"))
@@ -98,6 +101,8 @@ def run_daily(warehouse: Warehouse, messages: DataFrame, feed: Feed, until: dt.d
     schema = landed_schema(feed.name)
     cursor = read_cursor(warehouse.read("load_cursors", LOAD_CURSORS, exclude=f"{key}-cursor"), feed.name)
     history = warehouse.read(feed.landing, schema, exclude=key)
+    if history.isEmpty():
+        history = history.limit(0)  # so it drops out of the plans below, with what is joined to it
     decoded = by_stamp(decode(judged, feed.name, keep=(_DAY, *BROKER_ORDER)))
     warehouse.append(feed.landing, decoded, key, columns=[*schema.fieldNames(), _DAY])
     warehouse.append(QUARANTINE_TABLES[feed.name], judged.where(~F.col("valid")), key, columns=QUARANTINE.fieldNames())
@@ -116,15 +121,17 @@ def run_daily(warehouse: Warehouse, messages: DataFrame, feed: Feed, until: dt.d
         _DAY, "accepted", "offsets", F.row_number().over(days).alias("run"), F.greatest(start, F.max("high").over(days)).alias("high_water"),
         F.greatest(start, F.max("high").over(days.rowsBetween(Window.unboundedPreceding, -1))).alias("cursor")).checkpoint(eager=True)
 
-    due = visible.join(cursors.select(_DAY, "cursor"), _DAY)
-    facts = due.where((F.col("n_rows") > 0) & _above("cursor"))
+    due = visible.join(F.broadcast(cursors.select(_DAY, "cursor")), _DAY)
+    gives_rows = F.col("n_rows") > 0
+    facts = due.where(gives_rows & _above("cursor"))
     warehouse.append(feed.facts, feed.rows(facts), key)
-    unstamped = _without(due.where(F.col(EPOCH).isNull()), history.where(F.col(STAMP).isNotNull()))
-    rejects = feed.reject_rows(due.where(F.col(EPOCH).isNotNull() & _above("cursor")).unionByName(unstamped)).distinct()
+    # Few messages give no row, or are new and came too late.
+    left_out = due.where(F.when(gives_rows, F.col("new") & ~_above("cursor")).otherwise(F.col(EPOCH).isNull() | _above("cursor"))).checkpoint(eager=True)
+    left_out = _with_history(left_out, history).checkpoint(eager=True)
+    rejects = feed.reject_rows(left_out.where(~gives_rows & (F.col(EPOCH).isNotNull() | ~F.coalesce("stamped", F.lit(False))))).distinct()
     warehouse.append(feed.rejects, new_rejects(warehouse, feed, rejects, key), key)
 
-    late = _without(due.where(F.col("new") & (F.col("n_rows") > 0) & ~_above("cursor")), history)
-    missed = late.groupBy(_DAY).agg(F.count("*").alias("missed"))
+    missed = left_out.where(gives_rows & F.col("stamped").isNull()).groupBy(_DAY).agg(F.count("*").alias("missed"))
     loaded = facts.groupBy(_DAY).agg(F.sum("n_rows").alias("loaded"))
     done = cursors.join(loaded, _DAY, "left").join(missed, _DAY, "left").select(
         F.lit(feed.name).alias("feed"), F.col(_DAY).alias("day"), "accepted", F.coalesce("loaded", F.lit(0)).alias("loaded"),

@@ -15,6 +15,7 @@ from shoplytics.plans import daily, loads
 from shoplytics.plans.messages import TOPICS, decode_messages
 from shoplytics.schemas import LOAD_CURSORS, MESSAGE, MOST_VIEWED
 from shoplytics.sources.tables import TableFolder, Warehouse
+from shoplytics.streaming.ingest import landed_schema
 
 FEEDS = [loads.ORDERS, loads.VIEWS]
 
@@ -64,6 +65,23 @@ def test_runs_in_one_go_and_with_stops(spark, messages, feed, tmp_path):
         assert got == [r for r in expected if until is None or r[1] <= until]
     assert _facts(once, feed) == _facts(stopped, feed) and sum(_facts(once, feed).values()) == sum(r[3] for r in expected)
     assert read_cursor(stopped.read("load_cursors", LOAD_CURSORS), feed.name) == expected[-1][5]
+    rejects = [collections.Counter(map(tuple, loads.stored_rejects(wh, feed).collect())) for wh in (once, stopped)]
+    assert rejects[0] == rejects[1] and rejects[0]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda f: f.name)
+def test_a_run_reads_and_moves_its_records_once(spark, messages, feed, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    waiting = daily._waiting(messages, wh.read(daily.RUNS, daily.RUN), feed, None)
+    assert "FileScan" in _plan(waiting) and "hashpartitioning(partition_id" not in _plan(waiting).split("BroadcastExchange")[0]
+    wh.append(feed.landing, spark.createDataFrame([], landed_schema(feed.name)), "one")
+    landed = wh.read(feed.landing, landed_schema(feed.name))
+    visible = daily._visible_by_day(landed.withColumn("_day", F.current_date()), landed, feed)
+    assert _plan(visible).count("FileScan") == 2  # what has just landed, and what landed before
 
 
 def test_a_failed_run_is_repeated_without_duplicates(spark, messages, tmp_path, monkeypatch):
